@@ -40,6 +40,7 @@ HISTORY_LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("location", T.StringType()),
         T.StructField("switched_at", T.TimestampNTZType()),
+        T.StructField("last_snapshot", T.DateType()),
     ]
 )
 
@@ -155,13 +156,21 @@ class HistoryStore:
 
     # -- history -----------------------------------------------------------------------------
 
-    def current_location(self) -> str | None:
-        """Location the history table points at, or None before the first switch."""
+    def _last_switch(self):
         if not _exists(self.spark, self.history_log_path):
             return None
         log = self.spark.read.schema(HISTORY_LOG_SCHEMA).parquet(self.history_log_path)
-        row = log.agg(F.max_by("location", "version").alias("loc")).first()
-        return None if row is None else row["loc"]
+        return log.agg(F.max_by(F.struct("location", "last_snapshot"), "version").alias("s")).first()["s"]
+
+    def current_location(self) -> str | None:
+        """Location the history table points at, or None before the first switch."""
+        last = self._last_switch()
+        return None if last is None else last["location"]
+
+    def last_merged_snapshot(self) -> dt.date | None:
+        """Snapshot date recorded with the last switch: the latest date folded into the table."""
+        last = self._last_switch()
+        return None if last is None else last["last_snapshot"]
 
     def _next_version(self) -> int:
         if not _exists(self.spark, self.history_log_path):
@@ -182,6 +191,7 @@ class HistoryStore:
         rows: DataFrame,
         max_records_per_file: int | None = None,
         layout=None,
+        last_snapshot: dt.date | None = None,
     ) -> str:
         """Write ``rows`` to a new location, then switch the table to it; return the location.
 
@@ -194,15 +204,27 @@ class HistoryStore:
         if layout is not None:
             out = layout(out)
         write_history_dataset(out, location, max_records_per_file)
-        self.switch_history(location, version)
+        if last_snapshot is None:
+            last_snapshot = self.last_merged_snapshot()
+        self.switch_history(location, version, last_snapshot)
         return location
 
-    def switch_history(self, location: str, version: int | None = None) -> None:
-        """Make ``location`` the history table."""
+    def switch_history(self, location: str, version: int | None = None, last_snapshot: dt.date | None = None) -> None:
+        """Make ``location`` the history table, recording the latest snapshot date it holds."""
         version = self._next_version() if version is None else version
-        entry = self.spark.createDataFrame([(version, location, dt.datetime.now())], HISTORY_LOG_SCHEMA)
+        entry = self.spark.createDataFrame(
+            [(version, location, dt.datetime.now(), last_snapshot)], HISTORY_LOG_SCHEMA
+        )
         entry.coalesce(1).write.mode("append").parquet(self.history_log_path)
 
     def import_history(self, history: DataFrame) -> str:
         """Store an existing history table as the first version of this store's table."""
-        return self.replace_history(history)
+        top = history.agg(F.max("snapshot_date")).first()[0]
+        return self.replace_history(history, last_snapshot=top)
+
+    def latest_stored_snapshot(self) -> dt.date | None:
+        """Greatest snapshot date present in the history table."""
+        loc = self.current_location()
+        if loc is None:
+            return None
+        return self.read_history().agg(F.max("snapshot_date")).first()[0]
