@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import date_lit, run_timestamp
 from tidemark.operators.gmv import build_snapshot
 from tidemark.operators.scd2 import backfill_snapshots, fold_snapshots, merge_snapshot
+from tidemark.plans.logs import dates_values, islands_sql, snapshots_sql
 from tidemark.plans.quality import duplicate_current_keys
 from tidemark.session import configure, new_run_folder
 from tidemark.sources.store import HistoryStore
@@ -211,3 +212,41 @@ def history_rebuild(
         prior = store.read_history() if store.current_location() is not None else None
         store.replace_history(fold_snapshots(snaps, chunk, prior), last_snapshot=chunk[-1])
     return store.read_history()
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the default parameters
+# ---------------------------------------------------------------------------------------------
+
+BACKFILL_SQL = snapshots_sql(dates_values(default_backfill_dates()))
+
+HISTORY_FROM_SNAPSHOTS_SQL = islands_sql(BACKFILL_SQL, dates_values(default_backfill_dates()))
+
+_REBUILD_DAYS = (
+    "(SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2023-03-31', INTERVAL 1 DAY)) AS DATE) AS snapshot_date)"
+)
+REBUILD_SQL = islands_sql(snapshots_sql(_REBUILD_DAYS), _REBUILD_DAYS)
+
+MERGE_SQL = f"""
+WITH s AS ({snapshots_sql(dates_values([DEFAULT_MERGE_DATE]))}),
+c AS (SELECT * FROM gmv_history WHERE is_current),
+m AS (
+  SELECT c.*, EXISTS (
+    SELECT 1 FROM s WHERE s.reference_date IS NOT DISTINCT FROM c.reference_date AND s.subsidiary = c.subsidiary
+      AND s.gmv_daily IS NOT DISTINCT FROM c.gmv_daily AND s.gmv_accumulated IS NOT DISTINCT FROM c.gmv_accumulated
+      AND s.transaction_count IS NOT DISTINCT FROM c.transaction_count) AS keep
+  FROM c
+)
+SELECT * FROM gmv_history WHERE NOT is_current
+UNION ALL
+SELECT sk_gmv, reference_date, subsidiary, gmv_daily, gmv_accumulated, transaction_count, snapshot_date, valid_from,
+       valid_to, is_current, created_at, updated_at FROM m WHERE keep
+UNION ALL
+SELECT sk_gmv, reference_date, subsidiary, gmv_daily, gmv_accumulated, transaction_count, snapshot_date, valid_from,
+       DATE '2024-06-30', FALSE, created_at, TIMESTAMP '2024-07-01 06:00:00' FROM m WHERE NOT keep
+UNION ALL
+SELECT * FROM s WHERE NOT EXISTS (
+  SELECT 1 FROM c WHERE s.reference_date IS NOT DISTINCT FROM c.reference_date AND s.subsidiary = c.subsidiary
+    AND s.gmv_daily IS NOT DISTINCT FROM c.gmv_daily AND s.gmv_accumulated IS NOT DISTINCT FROM c.gmv_accumulated
+    AND s.transaction_count IS NOT DISTINCT FROM c.transaction_count)
+"""

@@ -204,3 +204,85 @@ def gmv_inner_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict daily GMV: released purchases with both an item and extra info."""
     t = tables_at(spark, tables_dir)
     return gmv.strict_daily_gmv(t.purchase(), t.product_item(), t.extra_info())
+
+
+def snapshots_sql(dates_relation: str) -> str:
+    """Reference SQL (DuckDB) of the stamped snapshots of every date in ``dates_relation`` (a
+    relation with one ``snapshot_date`` column), each from the log rows known by that date and
+    stamped with the scheduled run time, 06:00 on the following day."""
+    return f"""
+WITH dates AS (SELECT DISTINCT snapshot_date FROM {dates_relation}),
+p AS (
+  SELECT DISTINCT ON (d.snapshot_date, x.purchase_id) d.snapshot_date, x.*
+  FROM purchase x JOIN dates d ON x.transaction_date <= d.snapshot_date
+  ORDER BY d.snapshot_date, x.purchase_id, x.transaction_datetime DESC, x.release_date DESC NULLS LAST,
+           x.order_date DESC NULLS LAST, x.prod_item_id DESC NULLS LAST, x.purchase_status DESC NULLS LAST,
+           x.buyer_id DESC NULLS LAST, x.producer_id DESC NULLS LAST, x.purchase_total_value DESC NULLS LAST
+), i AS (
+  SELECT DISTINCT ON (d.snapshot_date, x.prod_item_id) d.snapshot_date, x.*
+  FROM product_item x JOIN dates d ON x.transaction_date <= d.snapshot_date
+  ORDER BY d.snapshot_date, x.prod_item_id, x.transaction_datetime DESC, x.purchase_value DESC NULLS LAST,
+           x.product_id DESC NULLS LAST, x.item_quantity DESC NULLS LAST
+), e AS (
+  SELECT DISTINCT ON (d.snapshot_date, x.purchase_id) d.snapshot_date, x.*
+  FROM purchase_extra_info x JOIN dates d ON x.transaction_date <= d.snapshot_date
+  ORDER BY d.snapshot_date, x.purchase_id, x.transaction_datetime DESC, x.subsidiary DESC NULLS LAST
+), g AS (
+  SELECT p.snapshot_date, p.order_date AS reference_date, COALESCE(e.subsidiary, 'nao_informado') AS subsidiary,
+         CAST(SUM(i.purchase_value) AS DECIMAL(18,2)) AS gmv_daily, CAST(COUNT(*) AS BIGINT) AS transaction_count
+  FROM p
+  LEFT JOIN i ON p.snapshot_date = i.snapshot_date AND p.prod_item_id = i.prod_item_id
+  LEFT JOIN e ON p.snapshot_date = e.snapshot_date AND p.purchase_id = e.purchase_id
+  WHERE p.release_date IS NOT NULL
+  GROUP BY p.snapshot_date, p.order_date, COALESCE(e.subsidiary, 'nao_informado')
+), a AS (
+  SELECT *, CAST(SUM(gmv_daily) OVER (PARTITION BY snapshot_date, subsidiary ORDER BY reference_date ASC NULLS FIRST
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS gmv_accumulated
+  FROM g
+)
+SELECT concat_ws('_', strftime(reference_date, '%Y-%m-%d'), subsidiary, strftime(snapshot_date, '%Y-%m-%d')) AS sk_gmv,
+       reference_date, subsidiary, gmv_daily, gmv_accumulated, transaction_count,
+       snapshot_date, snapshot_date AS valid_from, CAST(NULL AS DATE) AS valid_to, TRUE AS is_current,
+       CAST(snapshot_date + INTERVAL 1 DAY + INTERVAL 6 HOUR AS TIMESTAMP) AS created_at,
+       CAST(snapshot_date + INTERVAL 1 DAY + INTERVAL 6 HOUR AS TIMESTAMP) AS updated_at
+FROM a
+"""
+
+
+def dates_values(dates: list[dt.date]) -> str:
+    """A DuckDB relation listing ``dates`` as ``snapshot_date``."""
+    rows = ", ".join(f"(DATE '{d.isoformat()}')" for d in dates)
+    return f"(SELECT * FROM (VALUES {rows}) t(snapshot_date))"
+
+
+def islands_sql(snapshots: str, dates_relation: str) -> str:
+    """Reference SQL (DuckDB) of the type 2 history folded from ``snapshots`` taken on the dates of
+    ``dates_relation``: a version per run of consecutive dates with equal measures."""
+    return f"""
+WITH dl AS (
+  SELECT snapshot_date AS d, CAST(row_number() OVER (ORDER BY snapshot_date) - 1 AS INTEGER) AS idx
+  FROM (SELECT DISTINCT snapshot_date FROM {dates_relation})
+), x AS (
+  SELECT s.*, dl.idx FROM ({snapshots}) s JOIN dl ON s.snapshot_date = dl.d
+), f AS (
+  SELECT *, CASE WHEN lag(idx) OVER w IS NULL OR lag(idx) OVER w <> idx - 1
+                   OR lag(gmv_daily) OVER w IS DISTINCT FROM gmv_daily
+                   OR lag(gmv_accumulated) OVER w IS DISTINCT FROM gmv_accumulated
+                   OR lag(transaction_count) OVER w IS DISTINCT FROM transaction_count THEN 1 ELSE 0 END AS st
+  FROM x WINDOW w AS (PARTITION BY reference_date, subsidiary ORDER BY idx)
+), isl AS (
+  SELECT *, SUM(st) OVER (PARTITION BY reference_date, subsidiary ORDER BY idx ROWS UNBOUNDED PRECEDING) AS island FROM f
+), v AS (
+  SELECT reference_date, subsidiary, island, MIN(idx) AS first_idx, MAX(idx) AS last_idx,
+         arg_min(struct_pack(g := gmv_daily), idx).g AS gmv_daily,
+         arg_min(struct_pack(g := gmv_accumulated), idx).g AS gmv_accumulated,
+         arg_min(transaction_count, idx) AS transaction_count
+  FROM isl GROUP BY reference_date, subsidiary, island
+)
+SELECT concat_ws('_', strftime(v.reference_date, '%Y-%m-%d'), v.subsidiary, strftime(a.d, '%Y-%m-%d')) AS sk_gmv,
+       v.reference_date, v.subsidiary, v.gmv_daily, v.gmv_accumulated, v.transaction_count,
+       a.d AS snapshot_date, a.d AS valid_from, b.d AS valid_to, b.d IS NULL AS is_current,
+       CAST(a.d + INTERVAL 1 DAY + INTERVAL 6 HOUR AS TIMESTAMP) AS created_at,
+       CAST(COALESCE(b.d, a.d) + INTERVAL 1 DAY + INTERVAL 6 HOUR AS TIMESTAMP) AS updated_at
+FROM v JOIN dl a ON a.idx = v.first_idx LEFT JOIN dl b ON b.idx = v.last_idx + 1
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import date_lit, zorder_value
 from tidemark.operators.gmv import build_snapshot
 from tidemark.plans.jobs import open_store, seeded_store
+from tidemark.plans.logs import dates_values, snapshots_sql
 from tidemark.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from tidemark.sources.store import HistoryStore, read_history_dataset
 from tidemark.sources.tables import tables_at
@@ -185,3 +186,21 @@ def file_ranges(location: str, spark: SparkSession, column: Column | str) -> Dat
     return df.groupBy(F.input_file_name().alias("file")).agg(
         F.count(F.lit(1)).alias("rows"), F.min(c).alias("lo"), F.max(c).alias("hi")
     )
+
+
+# Reference SQL (DuckDB) for the default parameters.
+ALL_HISTORY_SQL = "SELECT * FROM gmv_history"
+
+RETAINED_SQL = "SELECT * FROM gmv_history WHERE valid_to IS NULL OR valid_to > DATE '2023-06-30'"
+
+SNAPSHOT_WRITE_SQL = f"""
+SELECT * FROM gmv_history WHERE snapshot_date <> DATE '2023-12-31'
+UNION ALL
+{snapshots_sql(dates_values([DEFAULT_WRITE_DATE]))}
+"""
+
+SCHEMA_EVOLUTION_SQL = f"""
+SELECT *, CAST(NULL AS VARCHAR) AS job_version FROM gmv_history
+UNION ALL
+SELECT *, 'v2' FROM ({snapshots_sql(dates_values([DEFAULT_EVOLUTION_DATE]))})
+"""

@@ -17,6 +17,7 @@ from tidemark.functions.columns import all_equal_null_safe, date_lit, run_timest
 from tidemark.operators.cdc import latest_purchases
 from tidemark.operators.gmv import build_snapshot
 from tidemark.operators.scd2 import current_versions, key_match
+from tidemark.plans.logs import dates_values, snapshots_sql
 from tidemark.schemas import EXTRA_INFO, HISTORY_KEY, HISTORY_MEASURES, LOG_KEYS, PRODUCT_ITEM, PURCHASE
 from tidemark.sources.tables import Tables, tables_at
 
@@ -368,3 +369,8 @@ WHERE NOT (s.subsidiary IS NOT NULL AND r.subsidiary IS NOT NULL
            AND s.gmv_daily IS NOT DISTINCT FROM r.gmv_daily AND s.gmv_accumulated IS NOT DISTINCT FROM r.gmv_accumulated
            AND s.transaction_count IS NOT DISTINCT FROM r.transaction_count)
 """
+
+RECONCILE_SQL = RECONCILE_SQL_TEMPLATE.format(
+    recomputed=f"SELECT reference_date, subsidiary, gmv_daily, gmv_accumulated, transaction_count "
+    f"FROM ({snapshots_sql(dates_values([DEFAULT_RECONCILE_DATE]))})"
+)
