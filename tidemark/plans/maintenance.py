@@ -196,7 +196,7 @@ RETAINED_SQL = "SELECT * FROM gmv_history WHERE valid_to IS NULL OR valid_to > D
 SNAPSHOT_WRITE_SQL = f"""
 SELECT * FROM gmv_history WHERE snapshot_date <> DATE '2023-12-31'
 UNION ALL
-{snapshots_sql(dates_values([DEFAULT_WRITE_DATE]))}
+SELECT * FROM ({snapshots_sql(dates_values([DEFAULT_WRITE_DATE]))})
 """
 
 SCHEMA_EVOLUTION_SQL = f"""
