@@ -30,7 +30,7 @@ from tidemark.functions.columns import (
 )
 from tidemark.operators.consolidate import EXTRA_COLUMNS, ITEM_COLUMNS, PURCHASE_COLUMNS
 from tidemark.operators.cdc import image_order
-from tidemark.operators.gmv import daily_gmv, with_running_gmv
+from tidemark.operators.gmv import with_running_gmv
 from tidemark.schemas import (
     DEFAULT_SUBSIDIARY,
     EXTRA_INFO,
@@ -39,6 +39,7 @@ from tidemark.schemas import (
     HISTORY_MEASURES,
     LOG_KEYS,
     LOG_TIE_BREAKS,
+    MONEY,
     PRODUCT_ITEM,
     PURCHASE,
 )
@@ -244,18 +245,17 @@ def _bucket_calendar(spark: SparkSession, dates: list[dt.date]) -> DataFrame:
     )
 
 
-def _versioned_state(
+def _image_buckets(
     log: DataFrame, name: str, columns: list[str], dates: list[dt.date], calendar: DataFrame
 ) -> DataFrame:
-    """Latest image of each key at every snapshot index where the key is known: ``_idx`` column.
+    """Newest image of each key per snapshot index ``_start`` at which the key has new images.
 
     Each row joins the first snapshot index that can see it; per key and index only the newest
-    image survives (a partial aggregate, so hot keys are reduced before the shuffle). A winner
-    stays in force until the next index where the key has a newer image, which a window over at
-    most ``len(dates)`` rows per key finds.
+    image survives, computed as a partial aggregate so that hot keys are reduced before the
+    shuffle. The image stays in force until the key's next ``_start``; a key seen once is seen at
+    every later index.
     """
     key = LOG_KEYS[name]
-    n = len(dates)
     rows = log.where(F.col("transaction_date") <= date_lit(dates[-1])).select("transaction_date", *columns)
     late = rows.where(F.col("transaction_date") > date_lit(dates[0])).join(
         F.broadcast(calendar), "transaction_date", "inner"
@@ -265,13 +265,60 @@ def _versioned_state(
     payload = [c for c in columns if c != key]
     order = image_order(bucketed.select(*columns), key, LOG_TIE_BREAKS[name], "transaction_datetime")
     winners = bucketed.groupBy(key, "_bucket").agg(F.max(F.struct(*order)).alias("_w"))
-    w = Window.partitionBy(key).orderBy("_bucket")
-    spans = winners.withColumn("_end", F.coalesce(F.lead("_bucket").over(w), F.lit(n)))
-    return spans.select(
-        key,
-        *[F.col(f"_w.{c}").alias(c) for c in payload],
-        F.explode(F.sequence(F.col("_bucket"), F.col("_end") - 1)).alias("_idx"),
+    return winners.select(key, *[F.col(f"_w.{c}").alias(c) for c in payload], F.col("_bucket").alias("_start"))
+
+
+def _released_segments(purchases: DataFrame, extra: DataFrame, n: int) -> DataFrame:
+    """Intervals ``[_start, _end)`` over which a purchase's consolidated fields (item, order date,
+    release, subsidiary) stay the same, kept where the purchase is released.
+
+    Purchase and extra-info images of one purchase are merged by a sweep over their start indexes:
+    each side's payload is carried forward to the next start of either side. When both sides start
+    at one index, the first of the two rows spans nothing and is dropped. Extra info seen before
+    its purchase yields no segment. The window holds at most two rows per purchase and index.
+    """
+    p_type = "struct<prod_item_id:bigint,order_date:date,release_date:date>"
+    e_type = "struct<subsidiary:string>"
+    p = purchases.select(
+        "purchase_id", "_start", F.lit(0).alias("_side"),
+        F.struct("prod_item_id", "order_date", "release_date").alias("_p"), F.lit(None).cast(e_type).alias("_e"),
+    )
+    e = extra.select(
+        "purchase_id", "_start", F.lit(1).alias("_side"),
+        F.lit(None).cast(p_type).alias("_p"), F.struct("subsidiary").alias("_e"),
+    )
+    w = Window.partitionBy("purchase_id").orderBy("_start", "_side")
+    carried = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    segments = p.unionByName(e).select(
+        "_start",
+        F.coalesce(F.lead("_start").over(w), F.lit(n)).alias("_end"),
+        F.last("_p", ignorenulls=True).over(carried).alias("_p"),
+        F.last("_e", ignorenulls=True).over(carried).alias("_e"),
+    )
+    return segments.where((F.col("_start") < F.col("_end")) & F.col("_p.release_date").isNotNull()).select(
+        "_start",
+        "_end",
+        F.col("_p.prod_item_id").alias("prod_item_id"),
+        F.col("_p.order_date").alias("reference_date"),
+        F.coalesce(F.col("_e.subsidiary"), F.lit(DEFAULT_SUBSIDIARY)).alias("subsidiary"),
+    )
+
+
+def _item_tiles(items: DataFrame, n: int) -> DataFrame:
+    """Item value versions ``[_start, _end)``, plus a null-value tile before each item's first
+    version, so that the tiles of an item cover every snapshot index."""
+    w = Window.partitionBy("prod_item_id").orderBy("_start")
+    versions = items.select(
+        "prod_item_id", "purchase_value", "_start",
+        F.coalesce(F.lead("_start").over(w), F.lit(n)).alias("_end"),
+        F.lag("_start").over(w).isNull().alias("_first"),
+    )
+    known = versions.select("prod_item_id", "purchase_value", "_start", "_end")
+    before = versions.where(F.col("_first") & (F.col("_start") > 0)).select(
+        "prod_item_id", F.lit(None).cast(MONEY).alias("purchase_value"), F.lit(0).alias("_start"),
+        F.col("_start").alias("_end"),
     )
+    return known.unionByName(before)
 
 
 def backfill_snapshots(
@@ -283,28 +330,76 @@ def backfill_snapshots(
     """Snapshots of every date in ``dates``, each built from log rows with ``transaction_date <= d``.
 
     Equals :func:`tidemark.operators.gmv.build_snapshot` run once per date with
-    ``run_ts = run_timestamp(d)``, in one job: every key and join carries the snapshot index. The
-    work grows with (live purchases x dates), so long date lists are best split into chunks.
+    ``run_ts = run_timestamp(d)``, in one job whose work grows with the number of versions rather
+    than with (purchases x dates):
+
+    1. each log becomes the newest image per key and snapshot index where the key changed;
+    2. purchase and subsidiary versions are swept into released segments per purchase;
+    3. segments meet the item versions of their item (an equi-join on the item id with an interval
+       overlap), giving pieces with a constant value;
+    4. a piece adds its value, its non-null count and one purchase to its (date, subsidiary) group
+       at its first index and removes them at its end; running sums of these changes per group give
+       the group's measures at every index, expanded only over indexes where the group exists.
     """
     dates = sorted(set(dates))
+    n = len(dates)
     spark = purchase.sparkSession
     calendar = _bucket_calendar(spark, dates)
     arr = _dates_array(dates)
 
-    p = _versioned_state(purchase, PURCHASE, PURCHASE_COLUMNS, dates, calendar)
-    p = p.where(F.col("release_date").isNotNull()).select("_idx", "purchase_id", "prod_item_id", "order_date", "release_date")
-    i = _versioned_state(product_item, PRODUCT_ITEM, ITEM_COLUMNS, dates, calendar).select(
-        "_idx", "prod_item_id", "purchase_value"
+    p = _image_buckets(purchase, PURCHASE, PURCHASE_COLUMNS, dates, calendar)
+    i = _image_buckets(product_item, PRODUCT_ITEM, ITEM_COLUMNS, dates, calendar)
+    e = _image_buckets(extra_info, EXTRA_INFO, EXTRA_COLUMNS, dates, calendar)
+
+    seg = _released_segments(p, e, n).alias("s")
+    tiles = _item_tiles(i, n).alias("t")
+    overlap = (
+        (F.col("s.prod_item_id") == F.col("t.prod_item_id"))
+        & (F.col("t._start") < F.col("s._end"))
+        & (F.col("s._start") < F.col("t._end"))
+    )
+    joined = seg.join(tiles, overlap, "left")
+    matched = F.col("t._start").isNotNull()
+    pieces = joined.select(
+        F.when(matched, F.greatest("s._start", "t._start")).otherwise(F.col("s._start")).alias("_from"),
+        F.when(matched, F.least("s._end", "t._end")).otherwise(F.col("s._end")).alias("_to"),
+        F.col("s.reference_date").alias("reference_date"),
+        F.col("s.subsidiary").alias("subsidiary"),
+        F.col("t.purchase_value").alias("purchase_value"),
+    )
+
+    value = F.coalesce(F.col("purchase_value"), F.lit(0)).cast(MONEY)
+    valued = F.col("purchase_value").isNotNull().cast("long")
+    added = pieces.select(
+        F.col("_from").alias("_idx"), "reference_date", "subsidiary",
+        value.alias("_v"), valued.alias("_nn"), F.lit(1).cast("long").alias("_c"),
+    )
+    removed = pieces.where(F.col("_to") < n).select(
+        F.col("_to").alias("_idx"), "reference_date", "subsidiary",
+        (-value).alias("_v"), (-valued).alias("_nn"), F.lit(-1).cast("long").alias("_c"),
     )
-    e = _versioned_state(extra_info, EXTRA_INFO, EXTRA_COLUMNS, dates, calendar).select(
-        "_idx", "purchase_id", F.col("subsidiary").alias("_sub")
+    changes = added.unionByName(removed).groupBy("reference_date", "subsidiary", "_idx").agg(
+        F.sum("_v").alias("_v"), F.sum("_nn").alias("_nn"), F.sum("_c").alias("_c")
     )
-    consolidated = (
-        p.join(e, ["_idx", "purchase_id"], "left")
-        .withColumn("subsidiary", F.coalesce("_sub", F.lit(DEFAULT_SUBSIDIARY)))
-        .join(i, ["_idx", "prod_item_id"], "left")
+    wg = Window.partitionBy("reference_date", "subsidiary").orderBy("_idx")
+    running = wg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = changes.select(
+        "reference_date",
+        "subsidiary",
+        F.col("_idx").alias("_at"),
+        F.coalesce(F.lead("_idx").over(wg), F.lit(n)).alias("_until"),
+        F.sum("_v").over(running).alias("_v"),
+        F.sum("_nn").over(running).alias("_nn"),
+        F.sum("_c").over(running).alias("_c"),
+    ).where(F.col("_c") > 0)
+    daily = levels.select(
+        F.explode(F.sequence(F.col("_at"), F.col("_until") - 1)).alias("_idx"),
+        "reference_date",
+        "subsidiary",
+        F.when(F.col("_nn") > 0, F.col("_v")).cast(MONEY).alias("gmv_daily"),
+        F.col("_c").cast("long").alias("transaction_count"),
     )
-    series = with_running_gmv(daily_gmv(consolidated, ["_idx"]), ["_idx"])
+    series = with_running_gmv(daily, ["_idx"])
     snap = F.element_at(arr, F.col("_idx") + 1)
     ts = run_timestamp_col(snap)
     return series.select(
