@@ -88,3 +88,27 @@ def test_retention_keeps_open_and_late_closed_versions(spark, sf001, tmp_path):
     hist = tables_at(spark, sf001).history()
     assert _same_rows(out, maintenance.retained(hist, h))
     assert _same_rows(maintenance.retained(out, h), out)
+
+
+def test_history_table_ddl_creates_partitioned_table(spark, sf001, tmp_path):
+    from tidemark.plans import jobs
+
+    root = str(tmp_path / "ddl")
+    table = jobs.history_table_ddl(spark, sf001, table="gmv_history_ddl_test", store_root=root)
+    assert _same_rows(table, tables_at(spark, sf001).history())
+    again = jobs.history_table_ddl(spark, sf001, table="gmv_history_ddl_test", store_root=root)
+    assert again.count() == table.count()
+    described = {r.col_name: r.comment for r in spark.sql("DESCRIBE TABLE gmv_history_ddl_test").collect()}
+    assert "partition" in (described.get("snapshot_date") or "")
+    assert "# Partition Information" in described
+
+
+def test_register_points_catalog_table_at_current_history(spark, sf001, tmp_path):
+    store = open_store(spark, "x", str(tmp_path / "reg"))
+    hist = tables_at(spark, sf001).history()
+    store.import_history(hist)
+    store.register("gmv_history_registered")
+    assert spark.table("gmv_history_registered").count() == hist.count()
+    store.replace_history(maintenance.retained(store.read_history(), dt.date(2023, 6, 30)))
+    store.register("gmv_history_registered")
+    assert spark.table("gmv_history_registered").count() == maintenance.retained(hist, dt.date(2023, 6, 30)).count()

@@ -22,7 +22,9 @@ from tidemark.operators.scd2 import backfill_snapshots, fold_snapshots, merge_sn
 from tidemark.plans.logs import dates_values, islands_sql, snapshots_sql
 from tidemark.plans.quality import duplicate_current_keys
 from tidemark.session import configure, new_run_folder
-from tidemark.sources.store import HistoryStore
+from tidemark.schemas import HISTORY_COLUMNS
+from tidemark.sources.store import HistoryStore, table_name_for
+from tidemark.sources.store import history_table_ddl as ddl_for_history
 from tidemark.sources.tables import Tables, tables_at
 
 log = logging.getLogger(__name__)
@@ -134,12 +136,33 @@ def gmv_daily_run(
     store = seeded_store(spark, tables, "daily", store_root)
     snap = store_snapshot(store, tables, snapshot_date, run_ts)
     history = merge_into_store(store, snap, snapshot_date, run_ts)
-    duplicates = duplicate_current_keys(history).count()
+    store.write_check("duplicate_current", duplicate_current_keys(history), snapshot_date)
+    duplicates = store.spark.read.parquet(f"{store.root}/checks/duplicate_current").where(
+        F.col("snapshot_date") == date_lit(snapshot_date)
+    ).count()
     if duplicates:
         log.warning("history has %d keys with more than one current version after %s", duplicates, snapshot_date)
     return history
 
 
+def history_table_ddl(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str | None = None,
+    store_root: str | None = None,
+) -> DataFrame:
+    """Create the partitioned history table with its data dictionary if missing, load the given
+    history into it when it is new, and return the table."""
+    store = open_store(spark, "table", store_root)
+    location = f"{store.root}/table"
+    table = table or table_name_for("gmv_history", location)
+    if not spark.catalog.tableExists(table):
+        spark.sql(ddl_for_history(table, location))
+        rows = tables_at(spark, tables_dir).history()
+        rows.select(*[c for c in HISTORY_COLUMNS if c != "snapshot_date"], "snapshot_date").write.insertInto(table)
+    return spark.table(table).select(*HISTORY_COLUMNS)
+
+
 # ---------------------------------------------------------------------------------------------
 # Backfill and rebuilds
 # ---------------------------------------------------------------------------------------------

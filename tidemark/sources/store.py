@@ -44,12 +44,41 @@ HISTORY_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Data dictionary of the history table, carried as column comments by its DDL.
+HISTORY_COMMENTS = {
+    "sk_gmv": "surrogate key: reference date, subsidiary and snapshot date joined by _",
+    "reference_date": "order date of the purchases, the business date of the GMV",
+    "subsidiary": "subsidiary of the purchases; nao_informado when unknown",
+    "gmv_daily": "sum of the latest item value over released purchases of the day",
+    "gmv_accumulated": "running GMV of the subsidiary up to the day, never reset",
+    "transaction_count": "released purchases of the day",
+    "snapshot_date": "day of knowledge the run captured (D-1 of the run); partition column",
+    "valid_from": "first knowledge date of the version, inclusive",
+    "valid_to": "knowledge date the version ended, exclusive; null while current",
+    "is_current": "true while the version is the latest of its key",
+    "created_at": "when a run inserted the version",
+    "updated_at": "when the version last changed (its close)",
+}
+
+
+def history_table_ddl(table: str, location: str) -> str:
+    """``CREATE TABLE IF NOT EXISTS`` for the history: Snappy Parquet partitioned by snapshot date."""
+    cols = ",\n  ".join(
+        f"`{f.name}` {f.dataType.simpleString()} COMMENT '{HISTORY_COMMENTS[f.name]}'" for f in HISTORY_SCHEMA.fields
+    )
+    return (
+        f"CREATE TABLE IF NOT EXISTS {table} (\n  {cols}\n) USING parquet OPTIONS (compression 'snappy') "
+        f"PARTITIONED BY (snapshot_date) LOCATION '{location}' "
+        f"COMMENT 'Daily GMV per subsidiary with its type 2 version history'"
+    )
+
+
 _DDL_COLUMNS = ", ".join(
     f"`{f.name}` {f.dataType.simpleString()}" for f in HISTORY_SCHEMA.fields if f.name != "snapshot_date"
 )
 
 
-def _table_name(prefix: str, location: str) -> str:
+def table_name_for(prefix: str, location: str) -> str:
     return f"{prefix}_{hashlib.sha1(location.encode()).hexdigest()[:16]}"
 
 
@@ -87,7 +116,7 @@ class HistoryStore:
     # -- snapshots ---------------------------------------------------------------------------
 
     def _snapshot_table(self) -> str:
-        name = _table_name("tidemark_snapshots", self.snapshots_path)
+        name = table_name_for("tidemark_snapshots", self.snapshots_path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({_DDL_COLUMNS}, snapshot_date date) USING parquet "
             f"OPTIONS (compression 'snappy') PARTITIONED BY (snapshot_date) LOCATION '{self.snapshots_path}'"
@@ -217,6 +246,29 @@ class HistoryStore:
         )
         entry.coalesce(1).write.mode("append").parquet(self.history_log_path)
 
+    def register(self, table: str) -> None:
+        """Point catalog table ``table`` at the current history, so that SQL users read the table
+        as of its last switch.
+
+        The table is external: its catalog entry is recreated over the new location and its
+        partitions recovered from the files; no data file is touched.
+        """
+        loc = self.current_location()
+        if loc is None:
+            raise ValueError("the history table has no version yet")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(history_table_ddl(table, loc))
+        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {table}")
+
+    def write_check(self, check: str, rows: DataFrame, snapshot_date: dt.date) -> None:
+        """Store the result of check ``check`` for a run, replacing an earlier result of that run."""
+        (
+            rows.withColumn("snapshot_date", date_lit(snapshot_date))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_date").parquet(f"{self.root}/checks/{check}")
+        )
+
     def import_history(self, history: DataFrame) -> str:
         """Store an existing history table as the first version of this store's table."""
         top = history.agg(F.max("snapshot_date")).first()[0]
