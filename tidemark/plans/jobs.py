@@ -136,10 +136,9 @@ def gmv_daily_run(
     store = seeded_store(spark, tables, "daily", store_root)
     snap = store_snapshot(store, tables, snapshot_date, run_ts)
     history = merge_into_store(store, snap, snapshot_date, run_ts)
-    store.write_check("duplicate_current", duplicate_current_keys(history), snapshot_date)
-    duplicates = store.spark.read.parquet(f"{store.root}/checks/duplicate_current").where(
-        F.col("snapshot_date") == date_lit(snapshot_date)
-    ).count()
+    report = duplicate_current_keys(history)
+    store.write_check("duplicate_current", report, snapshot_date)
+    duplicates = report.count()
     if duplicates:
         log.warning("history has %d keys with more than one current version after %s", duplicates, snapshot_date)
     return history
