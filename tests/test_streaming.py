@@ -62,7 +62,16 @@ def test_gmv_stream_equals_batch_series(spark, sf001, tmp_path):
     for name, df in [("purchase", t.purchase()), ("product_item", t.product_item()), ("purchase_extra_info", t.extra_info())]:
         _split(spark, df, str(src / name), 3, 5)
     store = str(tmp_path / "gmv")
-    gmv_stream.start_gmv_stream(spark, str(src), store, max_files_per_trigger=2).awaitTermination()
+    gmv_stream.start_gmv_stream(spark, str(src), store, max_files_per_trigger=2, compact_every=2).awaitTermination()
     got = gmv_stream.current_series(spark, store)
     assert _same(got, gmv_series(t.purchase(), t.product_item(), t.extra_info()))
     assert set(LOG_SCHEMAS) == {"purchase", "product_item", "purchase_extra_info"}
+
+
+def test_fold_with_frequent_compaction(spark, sf001, tmp_path):
+    purchase = tables_at(spark, sf001).purchase()
+    src = tmp_path / "src"
+    _split(spark, purchase, str(src / "purchase"), 5, 11)
+    store = str(tmp_path / "st")
+    cdc_fold.start_fold(spark, str(src), "purchase", store, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    assert _same(cdc_fold.state_of(spark, store, "purchase").latest(), latest_purchases(purchase))

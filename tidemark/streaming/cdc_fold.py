@@ -2,9 +2,10 @@
 
 Folding is ``latest(state ∪ batch)`` with the same ordering as the batch reduction, so the result
 never depends on arrival order or batch boundaries: an older image arriving late loses to the
-newer one already in the state, and an exact copy changes nothing. Progress lives in the stream
-checkpoint, and the state in :class:`tidemark.streaming.state.BatchState`, so a stopped fold
-resumes where it left off without losing or repeating a file.
+newer one already stored, and an exact copy changes nothing. Each micro-batch stores only its own
+reduced rows as a delta (:class:`tidemark.streaming.state.LatestState`), so its cost follows the
+batch size; the state is compacted every few batches. Progress lives in the stream checkpoint, so
+a stopped fold resumes where it left off without losing or repeating a file.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.cdc import latest_of
-from tidemark.schemas import LOG_SCHEMAS, PURCHASE
+from tidemark.schemas import PURCHASE
 from tidemark.session import configure, new_run_folder
-from tidemark.streaming.state import BatchState, log_stream
+from tidemark.streaming.state import LatestState, log_stream
+
+DEFAULT_COMPACT_EVERY = 8
 
 
 def fold_into_state(state: DataFrame | None, batch: DataFrame, name: str) -> DataFrame:
@@ -24,6 +27,10 @@ def fold_into_state(state: DataFrame | None, batch: DataFrame, name: str) -> Dat
     return latest_of(name, rows)
 
 
+def state_of(spark: SparkSession, store_root: str, name: str, compact_every: int = DEFAULT_COMPACT_EVERY) -> LatestState:
+    return LatestState(spark, f"{store_root}/state/{name}", name, compact_every)
+
+
 def start_fold(
     spark: SparkSession,
     source_dir: str,
@@ -31,12 +38,13 @@ def start_fold(
     store_root: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start folding new files of log ``name`` into its latest-state table under ``store_root``."""
-    state = BatchState(spark, f"{store_root}/state/{name}", LOG_SCHEMAS[name])
+    state = state_of(spark, store_root, name, compact_every)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        state.commit(fold_into_state(state.read(before=batch_id), batch, name), batch_id)
+        state.add(batch, batch_id)
 
     writer = (
         log_stream(spark, source_dir, name, max_files_per_trigger)
@@ -49,7 +57,7 @@ def start_fold(
 
 def latest_state(spark: SparkSession, store_root: str, name: str) -> DataFrame:
     """The folded latest state of log ``name``."""
-    return BatchState(spark, f"{store_root}/state/{name}", LOG_SCHEMAS[name]).read_or_empty()
+    return state_of(spark, store_root, name).latest()
 
 
 def cdc_incremental(

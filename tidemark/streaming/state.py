@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.cdc import latest_of
 from tidemark.schemas import LOG_SCHEMAS
 
 STATE_LOG_SCHEMA = T.StructType(
@@ -85,3 +86,73 @@ def log_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_tr
     if "://" not in source_dir and os.path.isdir(folder):
         return reader.option("recursiveFileLookup", "true").parquet(os.path.join(source_dir, name))
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+
+
+LATEST_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("committed_at", T.TimestampNTZType()),
+    ]
+)
+
+
+class LatestState:
+    """Latest images of one change log, kept as a base plus one delta per micro-batch.
+
+    A batch writes only its own rows reduced to one image per key, so its cost grows with the
+    batch, not with the state. Readers reduce the base and the later deltas together with the
+    same latest-image rule, which makes older or repeated images lose wherever they were stored.
+    Every ``compact_every`` batches the deltas are folded into a new base. Deltas and bases are
+    written to fresh folders and then logged; the log is the commit point, so a retried batch
+    just logs another attempt, and readers take the newest attempt of each batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, compact_every: int = 8):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.name = name
+        self.schema = LOG_SCHEMAS[name]
+        self.compact_every = compact_every
+        self.log_path = f"{self.root}/_log"
+
+    def _entries(self, before: int | None) -> tuple[str | None, int, list[str]]:
+        """Base location, its batch id, and delta locations after it, for batches below ``before``."""
+        if not _exists(self.spark, self.log_path):
+            return None, -1, []
+        log = self.spark.read.schema(LATEST_LOG_SCHEMA).parquet(self.log_path)
+        if before is not None:
+            log = log.where(F.col("batch_id") < F.lit(before))
+        # One row per batch and kind, the newest attempt; the log has one entry per batch.
+        newest = log.groupBy("batch_id", "kind").agg(F.max_by("location", "committed_at").alias("location"))
+        entries = newest.collect()
+        bases = [(r["batch_id"], r["location"]) for r in entries if r["kind"] == "base"]
+        base_id, base_loc = max(bases) if bases else (-1, None)
+        deltas = sorted((r["batch_id"], r["location"]) for r in entries if r["kind"] == "delta" and r["batch_id"] > base_id)
+        return base_loc, base_id, [loc for _, loc in deltas]
+
+    def rows(self, before: int | None = None) -> DataFrame:
+        """Stored images (base and deltas, not yet reduced) of batches below ``before``."""
+        base, _, deltas = self._entries(before)
+        paths = ([base] if base else []) + deltas
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """One row per key: the newest image stored by batches below ``before``."""
+        return latest_of(self.name, self.rows(before))
+
+    def _write(self, df: DataFrame, batch_id: int, kind: str) -> None:
+        loc = f"{self.root}/{kind}/batch={batch_id}/{uuid.uuid4().hex[:12]}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(loc)
+        entry = self.spark.createDataFrame([(int(batch_id), kind, loc, dt.datetime.now())], LATEST_LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's newest image per key; compact when enough deltas piled up."""
+        self._write(latest_of(self.name, batch), batch_id, "delta")
+        _, base_id, deltas = self._entries(batch_id + 1)
+        if len(deltas) >= self.compact_every:
+            self._write(self.latest(batch_id + 1), batch_id, "base")
