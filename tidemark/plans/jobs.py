@@ -22,7 +22,7 @@ from tidemark.operators.scd2 import backfill_snapshots, fold_snapshots, merge_sn
 from tidemark.plans.logs import dates_values, islands_sql, snapshots_sql
 from tidemark.plans.quality import duplicate_current_keys
 from tidemark.session import configure, new_run_folder
-from tidemark.schemas import HISTORY_COLUMNS
+from tidemark.schemas import HISTORY, HISTORY_COLUMNS
 from tidemark.sources.store import HistoryStore, table_name_for
 from tidemark.sources.store import history_table_ddl as ddl_for_history
 from tidemark.sources.tables import Tables, tables_at
@@ -47,10 +47,18 @@ def open_store(spark: SparkSession, purpose: str, store_root: str | None) -> His
 
 
 def seeded_store(spark: SparkSession, tables: Tables, purpose: str, store_root: str | None) -> HistoryStore:
-    """A store whose history table exists, seeded from the given history table when empty."""
+    """A store whose history table exists, starting from the given history table when empty.
+
+    A history stored in a folder is adopted where it lies (and never written); one read from the
+    catalog is copied in.
+    """
     store = open_store(spark, purpose, store_root)
     if store.current_location() is None:
-        store.import_history(tables.history())
+        location = tables.location(HISTORY)
+        if location is not None:
+            store.adopt_history(location)
+        else:
+            store.import_history(tables.history())
     return store
 
 

@@ -269,6 +269,14 @@ class HistoryStore:
             .partitionBy("snapshot_date").parquet(f"{self.root}/checks/{check}")
         )
 
+    def adopt_history(self, location: str) -> None:
+        """Make an existing history dataset the first version of this store's table, in place.
+
+        The dataset is only read; every later version is written to a new location.
+        """
+        top = read_history_dataset(self.spark, location).agg(F.max("snapshot_date")).first()[0]
+        self.switch_history(location, 0, top)
+
     def import_history(self, history: DataFrame) -> str:
         """Store an existing history table as the first version of this store's table."""
         top = history.agg(F.max("snapshot_date")).first()[0]

@@ -53,6 +53,10 @@ class Tables:
     root: str | None = None
     database: str | None = None
 
+    def location(self, name: str) -> str | None:
+        """Path of table ``name`` when the tables live in a folder; None for catalog tables."""
+        return None if self.root is None else _dataset_path(self.root, name)
+
     def read(self, name: str) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
         if self.root is not None:
