@@ -1,74 +1,99 @@
 """Batch-versioned state for ``foreachBatch`` folds, and file-stream sources of the change logs.
 
-A fold keeps its state as Parquet: micro-batch ``n`` writes the new state to a fresh folder
-``<root>/batch=<n>/<attempt>`` and then appends ``(n, folder)`` to a small log, which is the
-commit point. Readers take the newest logged folder, so a batch that failed half-way leaves
-nothing visible, and a retried batch simply logs another attempt of the same ``n``. Nothing is
-overwritten or deleted. The state before batch ``n`` is the newest folder logged for a batch
-below ``n``, which keeps a retried batch from folding its own earlier attempt.
+A fold keeps its state as Parquet. Micro-batch ``n`` writes to a fresh folder
+``<root>/<kind>/batch=<n>/<attempt>`` and then creates an empty marker file
+``<root>/_commits/<n>-<kind>-<time>-<attempt>``, which is the commit point (the pattern Spark's own
+checkpoints use). Readers list the markers through the Hadoop file system, without running a
+Spark job, and take the newest attempt of each batch, so a batch that failed half-way leaves
+nothing visible and a retried batch simply commits another attempt of the same ``n``. Nothing is
+overwritten or deleted. The state before batch ``n`` only reads batches below ``n``, which keeps a
+retried batch from folding its own earlier attempt.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.cdc import latest_of
 from tidemark.schemas import LOG_SCHEMAS
 
-STATE_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
-    ]
-)
 
-
-def _exists(spark: SparkSession, location: str) -> bool:
+def _path(spark: SparkSession, location: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
-    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    path, fs = _path(spark, location)
+    return bool(fs.exists(path))
+
+
+class Commits:
+    """Commit markers of one state folder: ``(batch_id, kind) -> location`` of the newest attempt."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.folder = f"{self.root}/_commits"
+
+    def entries(self, before: int | None = None) -> dict[tuple[int, str], str]:
+        path, fs = _path(self.spark, self.folder)
+        if not fs.exists(path):
+            return {}
+        newest: dict[tuple[int, str], tuple[int, str]] = {}
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            parts = name.split("-")
+            if len(parts) != 4 or not parts[0].isdigit():
+                continue
+            batch_id, kind, stamp, attempt = int(parts[0]), parts[1], int(parts[2]), parts[3]
+            if before is not None and batch_id >= before:
+                continue
+            if (batch_id, kind) not in newest or stamp > newest[(batch_id, kind)][0]:
+                newest[(batch_id, kind)] = (stamp, attempt)
+        return {
+            (b, k): f"{self.root}/{k}/batch={b}/{attempt}" for (b, k), (_, attempt) in newest.items()
+        }
+
+    def write(self, df: DataFrame, columns: list[str], batch_id: int, kind: str) -> str:
+        """Write ``df`` to a fresh folder of batch ``batch_id``, then commit it."""
+        attempt = uuid.uuid4().hex[:12]
+        loc = f"{self.root}/{kind}/batch={batch_id}/{attempt}"
+        df.select(*columns).write.mode("errorifexists").parquet(loc)
+        marker, fs = _path(self.spark, f"{self.folder}/{int(batch_id):012d}-{kind}-{time.time_ns():020d}-{attempt}")
+        fs.create(marker, False).close()
+        return loc
 
 
 class BatchState:
-    """The state of one fold, one Parquet folder per committed micro-batch."""
+    """The whole state of one fold, one Parquet folder per committed micro-batch; for small,
+    aggregate-sized states."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.schema = schema
-        self.log_path = f"{self.root}/_log"
-
-    def _location(self, before: int | None) -> str | None:
-        if not _exists(self.spark, self.log_path):
-            return None
-        log = self.spark.read.schema(STATE_LOG_SCHEMA).parquet(self.log_path)
-        if before is not None:
-            log = log.where(F.col("batch_id") < F.lit(before))
-        row = log.agg(F.max_by("location", F.struct("batch_id", "committed_at")).alias("loc")).first()
-        return None if row is None else row["loc"]
+        self.commits = Commits(spark, root)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """State as of the newest batch committed (below ``before``), or None if there is none."""
-        loc = self._location(before)
-        return None if loc is None else self.spark.read.schema(self.schema).parquet(loc)
+        entries = self.commits.entries(before)
+        if not entries:
+            return None
+        return self.spark.read.schema(self.schema).parquet(entries[max(entries)])
 
     def read_or_empty(self, before: int | None = None) -> DataFrame:
         df = self.read(before)
         return self.spark.createDataFrame([], self.schema) if df is None else df
 
     def commit(self, df: DataFrame, batch_id: int) -> None:
-        """Write the state after batch ``batch_id`` to a fresh folder, then log it."""
-        loc = f"{self.root}/batch={batch_id}/{uuid.uuid4().hex[:12]}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(loc)
-        entry = self.spark.createDataFrame([(int(batch_id), loc, dt.datetime.now())], STATE_LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        """Store the state after batch ``batch_id``."""
+        self.commits.write(df, [f.name for f in self.schema.fields], batch_id, "state")
 
 
 def log_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -88,54 +113,38 @@ def log_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_tr
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
-LATEST_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("committed_at", T.TimestampNTZType()),
-    ]
-)
-
-
 class LatestState:
     """Latest images of one change log, kept as a base plus one delta per micro-batch.
 
     A batch writes only its own rows reduced to one image per key, so its cost grows with the
     batch, not with the state. Readers reduce the base and the later deltas together with the
     same latest-image rule, which makes older or repeated images lose wherever they were stored.
-    Every ``compact_every`` batches the deltas are folded into a new base. Deltas and bases are
-    written to fresh folders and then logged; the log is the commit point, so a retried batch
-    just logs another attempt, and readers take the newest attempt of each batch.
+    Every ``compact_every`` batches the deltas are folded into a new base.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, compact_every: int = 8):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.name = name
         self.schema = LOG_SCHEMAS[name]
+        self.columns = [f.name for f in self.schema.fields]
         self.compact_every = compact_every
-        self.log_path = f"{self.root}/_log"
-
-    def _entries(self, before: int | None) -> tuple[str | None, int, list[str]]:
-        """Base location, its batch id, and delta locations after it, for batches below ``before``."""
-        if not _exists(self.spark, self.log_path):
-            return None, -1, []
-        log = self.spark.read.schema(LATEST_LOG_SCHEMA).parquet(self.log_path)
-        if before is not None:
-            log = log.where(F.col("batch_id") < F.lit(before))
-        # One row per batch and kind, the newest attempt; the log has one entry per batch.
-        newest = log.groupBy("batch_id", "kind").agg(F.max_by("location", "committed_at").alias("location"))
-        entries = newest.collect()
-        bases = [(r["batch_id"], r["location"]) for r in entries if r["kind"] == "base"]
-        base_id, base_loc = max(bases) if bases else (-1, None)
-        deltas = sorted((r["batch_id"], r["location"]) for r in entries if r["kind"] == "delta" and r["batch_id"] > base_id)
-        return base_loc, base_id, [loc for _, loc in deltas]
+        self.commits = Commits(spark, root)
+
+    def _paths(self, before: int | None) -> tuple[list[str], int]:
+        """Base and later delta locations of batches below ``before``, and the delta count."""
+        entries = self.commits.entries(before)
+        bases = sorted(b for (b, k) in entries if k == "base")
+        base_id = bases[-1] if bases else -1
+        deltas = [entries[(b, k)] for (b, k) in sorted(entries) if k == "delta" and b > base_id]
+        return ([entries[(base_id, "base")]] if bases else []) + deltas, len(deltas)
+
+    def is_empty(self, before: int | None = None) -> bool:
+        """True when no batch below ``before`` stored anything."""
+        return not self._paths(before)[0]
 
     def rows(self, before: int | None = None) -> DataFrame:
         """Stored images (base and deltas, not yet reduced) of batches below ``before``."""
-        base, _, deltas = self._entries(before)
-        paths = ([base] if base else []) + deltas
+        paths, _ = self._paths(before)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -144,15 +153,8 @@ class LatestState:
         """One row per key: the newest image stored by batches below ``before``."""
         return latest_of(self.name, self.rows(before))
 
-    def _write(self, df: DataFrame, batch_id: int, kind: str) -> None:
-        loc = f"{self.root}/{kind}/batch={batch_id}/{uuid.uuid4().hex[:12]}"
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(loc)
-        entry = self.spark.createDataFrame([(int(batch_id), kind, loc, dt.datetime.now())], LATEST_LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's newest image per key; compact when enough deltas piled up."""
-        self._write(latest_of(self.name, batch), batch_id, "delta")
-        _, base_id, deltas = self._entries(batch_id + 1)
-        if len(deltas) >= self.compact_every:
-            self._write(self.latest(batch_id + 1), batch_id, "base")
+        self.commits.write(latest_of(self.name, batch), self.columns, batch_id, "delta")
+        if self._paths(batch_id + 1)[1] >= self.compact_every:
+            self.commits.write(self.latest(batch_id + 1), self.columns, batch_id, "base")
