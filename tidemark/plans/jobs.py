@@ -208,7 +208,7 @@ def scd2_history(
     """
     dates = sorted(set(dates or default_backfill_dates()))
     store = open_store(spark, "history", store_root)
-    stored = {r[0] for r in store.recorded_snapshot_dates().collect()}
+    stored = set(store.recorded_snapshot_dates())
     missing = [d for d in dates if d not in stored]
     if missing:
         store_backfill(store, tables_at(spark, tables_dir), missing, DEFAULT_CHUNK_DAYS)

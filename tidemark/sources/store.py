@@ -4,12 +4,14 @@ Two datasets live under one store folder:
 
 * ``snapshots/``: one immutable partition per daily run, partitioned by ``snapshot_date``. Writing
   a snapshot replaces only its own partition, so rerunning a date is idempotent; an empty snapshot
-  clears its partition and no other. Every write is also recorded in ``snapshot_log/``.
+  clears its partition and no other. Every written date is also recorded in ``_snapshot_dates/``.
 * ``history/``: the type 2 table. Each rewrite goes to a new location under ``history/``; the
-  table becomes that location only when a row is appended to ``history_log/``. Until then readers
-  keep seeing the previous version, and a failed rewrite leaves no trace in the table.
+  table becomes that location only when a switch file naming it is created in ``_switches/``.
+  Until then readers keep seeing the previous version, and a failed rewrite leaves no trace in the
+  table.
 
-Plain Parquet has no transactional log, so the switch log is a tiny Parquet dataset itself. The
+Plain Parquet has no transactional log, so switches (and written snapshot dates) are small marker
+files, listed through the file system without running Spark jobs. The
 snapshot dataset is also registered as a session catalog table so that a single partition can be
 replaced with ``INSERT OVERWRITE ... PARTITION``, which clears the partition even when the new
 snapshot is empty.
@@ -19,31 +21,15 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.columns import date_lit
 from tidemark.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 
-SNAPSHOT_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("snapshot_date", T.DateType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("written_at", T.TimestampNTZType()),
-    ]
-)
-HISTORY_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("switched_at", T.TimestampNTZType()),
-        T.StructField("last_snapshot", T.DateType()),
-    ]
-)
-
 # Data dictionary of the history table, carried as column comments by its DDL.
 HISTORY_COMMENTS = {
     "sk_gmv": "surrogate key: reference date, subsidiary and snapshot date joined by _",
@@ -82,13 +68,43 @@ def table_name_for(prefix: str, location: str) -> str:
     return f"{prefix}_{hashlib.sha1(location.encode()).hexdigest()[:16]}"
 
 
-def _exists(spark: SparkSession, location: str) -> bool:
+def _path(spark: SparkSession, location: str):
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    path, fs = _path(spark, location)
     return bool(fs.exists(path))
 
 
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """File names in ``folder``, listed through the file system (no Spark job)."""
+    path, fs = _path(spark, folder)
+    if not fs.exists(path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(path)]
+
+
+def _write_text(spark: SparkSession, location: str, text: str) -> None:
+    path, fs = _path(spark, location)
+    out = fs.create(path, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, location: str) -> str:
+    path, fs = _path(spark, location)
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def write_history_dataset(df: DataFrame, location: str, max_records_per_file: int | None = None) -> None:
     """Write history rows as Snappy Parquet partitioned by ``snapshot_date`` to a new location."""
     writer = df.select(*HISTORY_COLUMNS).write.mode("errorifexists").option("compression", "snappy")
@@ -109,9 +125,9 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.snapshots_path = f"{self.root}/snapshots"
-        self.snapshot_log_path = f"{self.root}/snapshot_log"
+        self.snapshot_dates_path = f"{self.root}/_snapshot_dates"
         self.history_path = f"{self.root}/history"
-        self.history_log_path = f"{self.root}/history_log"
+        self.switches_path = f"{self.root}/_switches"
 
     # -- snapshots ---------------------------------------------------------------------------
 
@@ -173,40 +189,45 @@ class HistoryStore:
         return df if up_to is None else df.where(F.col("snapshot_date") <= date_lit(up_to))
 
     def _record_snapshots(self, dates: list[dt.date]) -> None:
-        now = dt.datetime.now()
-        log = self.spark.createDataFrame([(d, None, now) for d in dates], SNAPSHOT_LOG_SCHEMA)
-        log.write.mode("append").parquet(self.snapshot_log_path)
+        for d in dates:
+            marker = f"{self.snapshot_dates_path}/{d.isoformat()}"
+            if not _exists(self.spark, marker):
+                _write_text(self.spark, marker, "")
 
-    def recorded_snapshot_dates(self) -> DataFrame:
-        """Distinct snapshot dates ever written, empty ones included."""
-        if not _exists(self.spark, self.snapshot_log_path):
-            return self.spark.createDataFrame([], SNAPSHOT_LOG_SCHEMA).select("snapshot_date")
-        return self.spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(self.snapshot_log_path).select("snapshot_date").distinct()
+    def recorded_snapshot_dates(self) -> list[dt.date]:
+        """Snapshot dates ever written, empty ones included, ascending."""
+        return sorted(dt.date.fromisoformat(n) for n in _names(self.spark, self.snapshot_dates_path) if n[:1].isdigit())
 
     # -- history -----------------------------------------------------------------------------
 
-    def _last_switch(self):
-        if not _exists(self.spark, self.history_log_path):
+    def _switches(self) -> list[tuple[int, int, str]]:
+        out = []
+        for name in _names(self.spark, self.switches_path):
+            parts = name.split("-")
+            if len(parts) == 2 and parts[0].isdigit() and parts[1].isdigit():
+                out.append((int(parts[0]), int(parts[1]), name))
+        return sorted(out)
+
+    def _last_switch(self) -> tuple[str, dt.date | None] | None:
+        switches = self._switches()
+        if not switches:
             return None
-        log = self.spark.read.schema(HISTORY_LOG_SCHEMA).parquet(self.history_log_path)
-        return log.agg(F.max_by(F.struct("location", "last_snapshot"), "version").alias("s")).first()["s"]
+        location, last = _read_text(self.spark, f"{self.switches_path}/{switches[-1][2]}").split("\n")
+        return location, (dt.date.fromisoformat(last) if last else None)
 
     def current_location(self) -> str | None:
         """Location the history table points at, or None before the first switch."""
         last = self._last_switch()
-        return None if last is None else last["location"]
+        return None if last is None else last[0]
 
     def last_merged_snapshot(self) -> dt.date | None:
         """Snapshot date recorded with the last switch: the latest date folded into the table."""
         last = self._last_switch()
-        return None if last is None else last["last_snapshot"]
+        return None if last is None else last[1]
 
     def _next_version(self) -> int:
-        if not _exists(self.spark, self.history_log_path):
-            return 0
-        log = self.spark.read.schema(HISTORY_LOG_SCHEMA).parquet(self.history_log_path)
-        top = log.agg(F.max("version")).first()[0]
-        return 0 if top is None else int(top) + 1
+        switches = self._switches()
+        return switches[-1][0] + 1 if switches else 0
 
     def read_history(self) -> DataFrame:
         """The history table as of its last switch; empty before any."""
@@ -241,10 +262,8 @@ class HistoryStore:
     def switch_history(self, location: str, version: int | None = None, last_snapshot: dt.date | None = None) -> None:
         """Make ``location`` the history table, recording the latest snapshot date it holds."""
         version = self._next_version() if version is None else version
-        entry = self.spark.createDataFrame(
-            [(version, location, dt.datetime.now(), last_snapshot)], HISTORY_LOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.history_log_path)
+        text = f"{location}\n{'' if last_snapshot is None else last_snapshot.isoformat()}"
+        _write_text(self.spark, f"{self.switches_path}/{version:06d}-{time.time_ns():020d}", text)
 
     def register(self, table: str) -> None:
         """Point catalog table ``table`` at the current history, so that SQL users read the table
