@@ -58,3 +58,23 @@ def test_overlap_count_on_planted_faults(spark):
     h = spark.createDataFrame(rows, "reference_date date, subsidiary string, valid_from date, valid_to date")
     got = {(r.reference_date, r.versions, r.overlapping_pairs) for r in quality.overlapping_versions(h).collect()}
     assert got == {(d(2023, 1, 1), 4, 3)}
+
+
+def test_reassignments_across_days_and_ties(spark):
+    from tidemark.plans.profiling import reassignments
+    from tidemark.schemas import EXTRA_INFO_SCHEMA
+
+    T = dt.datetime
+    # Made-up images of one purchase: a tie at one instant, a null, repeats and a move across days.
+    rows = [
+        (T(2023, 1, 1, 9), dt.date(2023, 1, 1), 1, None, "nacional"),
+        (T(2023, 1, 1, 9), dt.date(2023, 1, 1), 1, None, None),
+        (T(2023, 1, 1, 10), dt.date(2023, 1, 1), 1, None, "nacional"),
+        (T(2023, 1, 1, 10), dt.date(2023, 1, 1), 1, None, "nacional"),
+        (T(2023, 1, 2, 8), dt.date(2023, 1, 2), 1, None, "internacional"),
+        (T(2023, 1, 3, 8), dt.date(2023, 1, 3), 1, None, "internacional"),
+        (T(2023, 1, 4, 8), dt.date(2023, 1, 4), 2, None, "nacional"),
+    ]
+    got = [tuple(r) for r in reassignments(spark.createDataFrame(rows, EXTRA_INFO_SCHEMA)).collect()]
+    # Order: null, nacional (09:00), nacional, nacional (10:00), internacional, internacional.
+    assert got == [(1, 6, 2, None, T(2023, 1, 1, 9), "internacional", T(2023, 1, 3, 8))]

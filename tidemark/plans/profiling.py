@@ -3,8 +3,8 @@ the trace of one purchase.
 
 Per-key questions are answered with aggregates that Spark computes partially before the shuffle,
 so a key holding a large share of a log (the recurring purchase) never lands whole on one task.
-Where an order within a key matters (consecutive subsidiary changes), exact repeats are collapsed
-by such an aggregate first.
+Where an order within a key matters (consecutive subsidiary changes), the key's images are split
+by day and the days are joined back through one summary row each.
 """
 
 from __future__ import annotations
@@ -106,25 +106,46 @@ def withdrawn_releases(purchase: DataFrame) -> DataFrame:
 def reassignments(extra_info: DataFrame) -> DataFrame:
     """Purchases whose subsidiary changed between consecutive extra-info images.
 
-    Images are ordered by time, then subsidiary ascending with null first. Exact repeats of
-    (purchase, time, subsidiary) sit next to each other in that order and never count as a
-    change, so they are collapsed by a partial aggregate before the per-purchase window.
+    Images are ordered by time, then subsidiary ascending with null first. The order never crosses
+    back over a day, so the sequence of one purchase splits into days: a window per (purchase, day)
+    counts the changes inside each day and keeps the day's first and last image, and a second
+    window over those day summaries (one row per day) adds a change wherever a day starts with a
+    different subsidiary than the previous day ended with. No task ever holds more than one day
+    of one purchase's images, however many images a recurring purchase has. Exact repeats of
+    (purchase, time, subsidiary) sit next to each other and never count as a change, so a partial
+    aggregate collapses them first.
     """
-    distinct_images = extra_info.groupBy("purchase_id", "transaction_datetime", "subsidiary").agg(
+    distinct_images = extra_info.groupBy("purchase_id", "transaction_date", "transaction_datetime", "subsidiary").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    w = Window.partitionBy("purchase_id").orderBy("transaction_datetime", F.col("subsidiary").asc_nulls_first())
-    prev = F.lag("subsidiary").over(w)
-    first_in_key = F.row_number().over(w) == 1
+    in_day = Window.partitionBy("purchase_id", "transaction_date").orderBy(
+        "transaction_datetime", F.col("subsidiary").asc_nulls_first()
+    )
     flagged = distinct_images.withColumn(
-        "_change", F.when(first_in_key, 0).when(prev.eqNullSafe(F.col("subsidiary")), 0).otherwise(1)
+        "_change",
+        F.when(F.row_number().over(in_day) == 1, 0)
+        .when(F.lag("subsidiary").over(in_day).eqNullSafe(F.col("subsidiary")), 0)
+        .otherwise(1),
     )
     order = F.struct("transaction_datetime", F.col("subsidiary").isNotNull(), "subsidiary")
-    per = flagged.groupBy("purchase_id").agg(
-        F.sum("_n").cast("long").alias("images"),
-        F.sum("_change").cast("long").alias("changes"),
-        F.min_by(F.struct("subsidiary", "transaction_datetime"), order).alias("_first"),
-        F.max_by(F.struct("subsidiary", "transaction_datetime"), order).alias("_last"),
+    image = F.struct("subsidiary", "transaction_datetime")
+    days = flagged.groupBy("purchase_id", "transaction_date").agg(
+        F.sum("_n").alias("_images"),
+        F.sum("_change").alias("_changes"),
+        F.min_by(image, order).alias("_first"),
+        F.max_by(image, order).alias("_last"),
+    )
+    across = Window.partitionBy("purchase_id").orderBy("transaction_date")
+    prev_last = F.lag("_last").over(across)
+    boundary = F.when(prev_last.isNull(), 0).when(
+        prev_last["subsidiary"].eqNullSafe(F.col("_first.subsidiary")), 0
+    ).otherwise(1)
+    per_day = days.withColumn("_changes", F.col("_changes") + boundary)
+    per = per_day.groupBy("purchase_id").agg(
+        F.sum("_images").cast("long").alias("images"),
+        F.sum("_changes").cast("long").alias("changes"),
+        F.min_by("_first", "transaction_date").alias("_first"),
+        F.max_by("_last", "transaction_date").alias("_last"),
     )
     return per.where(F.col("changes") >= 1).select(
         "purchase_id",
