@@ -31,3 +31,16 @@ def test_matches_reference_sql(spark, request, where, query, sql):
     tables_dir = request.getfixturevalue(where)
     n = assert_same(query(spark, tables_dir), duck(tables_dir), sql)
     assert n > 0
+
+
+def test_logs_read_by_table_name_match_reads_by_path(spark, sf001):
+    from tidemark.sources.tables import Tables, tables_at
+
+    by_path = tables_at(spark, sf001)
+    # Untyped columns and an extra column, as a catalog table might carry them.
+    raw = spark.read.parquet(f"{sf001}/purchase_extra_info.parquet")
+    raw.selectExpr("*", "CAST(purchase_id AS STRING) AS note").createOrReplaceTempView("purchase_extra_info")
+    by_name = Tables(spark).extra_info()
+    assert by_name.schema == by_path.extra_info().schema
+    assert by_name.exceptAll(by_path.extra_info()).count() == 0
+    spark.catalog.dropTempView("purchase_extra_info")

@@ -18,7 +18,7 @@ from tidemark.operators.cdc import latest_purchases
 from tidemark.operators.gmv import build_snapshot
 from tidemark.operators.scd2 import current_versions, key_match
 from tidemark.plans.logs import dates_values, snapshots_sql
-from tidemark.schemas import EXTRA_INFO, HISTORY_KEY, HISTORY_MEASURES, LOG_KEYS, PRODUCT_ITEM, PURCHASE
+from tidemark.schemas import EXTRA_INFO, HISTORY_KEY, HISTORY_MEASURES, PRODUCT_ITEM, PURCHASE
 from tidemark.sources.tables import Tables, tables_at
 
 DEFAULT_RECONCILE_DATE = dt.date(2023, 12, 31)

@@ -60,8 +60,7 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
         if self.root is not None:
-            df = self.spark.read.schema(schema).parquet(_dataset_path(self.root, name))
-            return df
+            return self.spark.read.schema(schema).parquet(_dataset_path(self.root, name))
         table = f"{self.database}.{name}" if self.database else name
         return conform(self.spark.table(table), name)
 
