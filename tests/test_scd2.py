@@ -132,3 +132,13 @@ def test_snapshot_rerun_replaces_only_its_partition(spark, sf001, tmp_path):
     assert a == sorted(map(tuple, again.collect()))
     store_rows = jobs.open_store(spark, "x", root).read_snapshots()
     assert sorted(map(tuple, store_rows.collect())) == sorted(a + b)
+
+
+def test_command_line_runs_a_daily_run(spark, sf001, tmp_path):
+    from tidemark.__main__ import parser, run
+
+    root = str(tmp_path / "cli")
+    args = parser().parse_args(["daily-run", "--tables", sf001, "--store", root, "--run-day", "2024-01-01"])
+    line = run(spark, args)
+    assert line.startswith("daily-run: ") and root in line
+    assert jobs.open_store(spark, "x", root).last_merged_snapshot() == D(2023, 12, 31)
