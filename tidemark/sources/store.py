@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_lit
 from tidemark.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
+from tidemark.sources.files import exists, names_in, read_text, write_text
 
 # Data dictionary of the history table, carried as column comments by its DDL.
 HISTORY_COMMENTS = {
@@ -68,43 +69,6 @@ def table_name_for(prefix: str, location: str) -> str:
     return f"{prefix}_{hashlib.sha1(location.encode()).hexdigest()[:16]}"
 
 
-def _path(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, location: str) -> bool:
-    path, fs = _path(spark, location)
-    return bool(fs.exists(path))
-
-
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    """File names in ``folder``, listed through the file system (no Spark job)."""
-    path, fs = _path(spark, folder)
-    if not fs.exists(path):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(path)]
-
-
-def _write_text(spark: SparkSession, location: str, text: str) -> None:
-    path, fs = _path(spark, location)
-    out = fs.create(path, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, location: str) -> str:
-    path, fs = _path(spark, location)
-    stream = fs.open(path)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def write_history_dataset(df: DataFrame, location: str, max_records_per_file: int | None = None) -> None:
     """Write history rows as Snappy Parquet partitioned by ``snapshot_date`` to a new location."""
     writer = df.select(*HISTORY_COLUMNS).write.mode("errorifexists").option("compression", "snappy")
@@ -183,7 +147,7 @@ class HistoryStore:
 
     def read_snapshots(self, up_to: dt.date | None = None) -> DataFrame:
         """Stored snapshot rows, optionally only partitions up to ``up_to`` (pruned at the scan)."""
-        if not _exists(self.spark, self.snapshots_path):
+        if not exists(self.spark, self.snapshots_path):
             return self.spark.createDataFrame([], HISTORY_SCHEMA)
         df = read_history_dataset(self.spark, self.snapshots_path)
         return df if up_to is None else df.where(F.col("snapshot_date") <= date_lit(up_to))
@@ -191,18 +155,18 @@ class HistoryStore:
     def _record_snapshots(self, dates: list[dt.date]) -> None:
         for d in dates:
             marker = f"{self.snapshot_dates_path}/{d.isoformat()}"
-            if not _exists(self.spark, marker):
-                _write_text(self.spark, marker, "")
+            if not exists(self.spark, marker):
+                write_text(self.spark, marker, "")
 
     def recorded_snapshot_dates(self) -> list[dt.date]:
         """Snapshot dates ever written, empty ones included, ascending."""
-        return sorted(dt.date.fromisoformat(n) for n in _names(self.spark, self.snapshot_dates_path) if n[:1].isdigit())
+        return sorted(dt.date.fromisoformat(n) for n in names_in(self.spark, self.snapshot_dates_path) if n[:1].isdigit())
 
     # -- history -----------------------------------------------------------------------------
 
     def _switches(self) -> list[tuple[int, int, str]]:
         out = []
-        for name in _names(self.spark, self.switches_path):
+        for name in names_in(self.spark, self.switches_path):
             parts = name.split("-")
             if len(parts) == 2 and parts[0].isdigit() and parts[1].isdigit():
                 out.append((int(parts[0]), int(parts[1]), name))
@@ -212,7 +176,7 @@ class HistoryStore:
         switches = self._switches()
         if not switches:
             return None
-        location, last = _read_text(self.spark, f"{self.switches_path}/{switches[-1][2]}").split("\n")
+        location, last = read_text(self.spark, f"{self.switches_path}/{switches[-1][2]}").split("\n")
         return location, (dt.date.fromisoformat(last) if last else None)
 
     def current_location(self) -> str | None:
@@ -263,7 +227,7 @@ class HistoryStore:
         """Make ``location`` the history table, recording the latest snapshot date it holds."""
         version = self._next_version() if version is None else version
         text = f"{location}\n{'' if last_snapshot is None else last_snapshot.isoformat()}"
-        _write_text(self.spark, f"{self.switches_path}/{version:06d}-{time.time_ns():020d}", text)
+        write_text(self.spark, f"{self.switches_path}/{version:06d}-{time.time_ns():020d}", text)
 
     def register(self, table: str) -> None:
         """Point catalog table ``table`` at the current history, so that SQL users read the table

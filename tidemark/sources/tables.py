@@ -8,25 +8,22 @@ schema does not name are dropped; columns it names but the data lacks read as nu
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import EXTRA_INFO, HISTORY, PRODUCT_ITEM, PURCHASE, TABLE_SCHEMAS
+from tidemark.sources.files import exists
 
 
-def _dataset_path(root: str, name: str) -> str:
-    plain = os.path.join(root, name)
-    if "://" in root and not root.startswith("file:"):
-        return plain + ".parquet"
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if os.path.exists(os.path.join(local, name + ".parquet")) or not os.path.exists(
-        os.path.join(local, name)
-    ):
-        return plain + ".parquet"
-    return plain
+def dataset_path(spark: SparkSession, root: str, name: str) -> str:
+    """``<root>/<name>.parquet`` when it exists, else ``<root>/<name>`` when that exists."""
+    root = root.rstrip("/")
+    with_suffix = f"{root}/{name}.parquet"
+    if exists(spark, with_suffix) or not exists(spark, f"{root}/{name}"):
+        return with_suffix
+    return f"{root}/{name}"
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -55,12 +52,12 @@ class Tables:
 
     def location(self, name: str) -> str | None:
         """Path of table ``name`` when the tables live in a folder; None for catalog tables."""
-        return None if self.root is None else _dataset_path(self.root, name)
+        return None if self.root is None else dataset_path(self.spark, self.root, name)
 
     def read(self, name: str) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
         if self.root is not None:
-            return self.spark.read.schema(schema).parquet(_dataset_path(self.root, name))
+            return self.spark.read.schema(schema).parquet(dataset_path(self.spark, self.root, name))
         table = f"{self.database}.{name}" if self.database else name
         return conform(self.spark.table(table), name)
 

@@ -12,7 +12,6 @@ retried batch from folding its own earlier attempt.
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
@@ -21,17 +20,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.cdc import latest_of
 from tidemark.schemas import LOG_SCHEMAS
-
-
-def _path(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _exists(spark: SparkSession, location: str) -> bool:
-    path, fs = _path(spark, location)
-    return bool(fs.exists(path))
+from tidemark.sources.files import is_folder, names_in, write_text
 
 
 class Commits:
@@ -43,12 +32,8 @@ class Commits:
         self.folder = f"{self.root}/_commits"
 
     def entries(self, before: int | None = None) -> dict[tuple[int, str], str]:
-        path, fs = _path(self.spark, self.folder)
-        if not fs.exists(path):
-            return {}
         newest: dict[tuple[int, str], tuple[int, str]] = {}
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
+        for name in names_in(self.spark, self.folder):
             parts = name.split("-")
             if len(parts) != 4 or not parts[0].isdigit():
                 continue
@@ -66,8 +51,7 @@ class Commits:
         attempt = uuid.uuid4().hex[:12]
         loc = f"{self.root}/{kind}/batch={batch_id}/{attempt}"
         df.select(*columns).write.mode("errorifexists").parquet(loc)
-        marker, fs = _path(self.spark, f"{self.folder}/{int(batch_id):012d}-{kind}-{time.time_ns():020d}-{attempt}")
-        fs.create(marker, False).close()
+        write_text(self.spark, f"{self.folder}/{int(batch_id):012d}-{kind}-{time.time_ns():020d}-{attempt}", "")
         return loc
 
 
@@ -106,10 +90,9 @@ def log_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(LOG_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    local = source_dir[len("file:"):] if source_dir.startswith("file:") else source_dir
-    folder = os.path.join(local, name)
-    if "://" not in source_dir and os.path.isdir(folder):
-        return reader.option("recursiveFileLookup", "true").parquet(os.path.join(source_dir, name))
+    folder = f"{source_dir.rstrip('/')}/{name}"
+    if is_folder(spark, folder):
+        return reader.option("recursiveFileLookup", "true").parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
