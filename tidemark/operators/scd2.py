@@ -110,19 +110,13 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date: dt.da
             [F.col(f"c.{m}") for m in HISTORY_MEASURES], [F.col(f"s.{m}") for m in HISTORY_MEASURES]
         ).alias("_keep"),
     )
-    kept = judged.where(F.col("_keep")).drop("_keep")
-    closed = judged.where(~F.col("_keep")).select(
-        *[
-            d.alias(c)
-            if c == "valid_to"
-            else F.lit(False).alias(c)
-            if c == "is_current"
-            else ts.alias(c)
-            if c == "updated_at"
-            else F.col(c)
-            for c in HISTORY_COLUMNS
-        ]
-    )
+    closing = ~F.col("_keep")
+    changed = {
+        "valid_to": F.when(closing, d).otherwise(F.col("valid_to")),
+        "is_current": F.when(closing, F.lit(False)).otherwise(F.col("is_current")),
+        "updated_at": F.when(closing, ts).otherwise(F.col("updated_at")),
+    }
+    judged_rows = judged.select(*[changed.get(c, F.col(c)).alias(c) for c in HISTORY_COLUMNS])
 
     # Snapshot rows that no current row already represents.
     full = snapshot.select(*HISTORY_COLUMNS).alias("n")
@@ -133,7 +127,7 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date: dt.da
         & all_equal_null_safe([F.col(f"n.{m}") for m in HISTORY_MEASURES], [F.col(f"c.{m}") for m in HISTORY_MEASURES]),
         "left_anti",
     )
-    return others.unionByName(kept).unionByName(closed).unionByName(inserted)
+    return others.unionByName(judged_rows).unionByName(inserted)
 
 
 # ---------------------------------------------------------------------------------------------

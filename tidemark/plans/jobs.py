@@ -99,17 +99,25 @@ def gmv_snapshot(
 # ---------------------------------------------------------------------------------------------
 
 
+def already_merged(store: HistoryStore, snapshot_date: dt.date) -> bool:
+    """True for a retry of the date merged last; raises for any other date not later than every
+    stored snapshot."""
+    if store.last_merged_snapshot() == snapshot_date:
+        return True
+    latest = store.latest_stored_snapshot()
+    if latest is not None and snapshot_date <= latest:
+        raise ValueError(f"snapshot {snapshot_date} is not later than the stored {latest}")
+    return False
+
+
 def merge_into_store(store: HistoryStore, snapshot: DataFrame, snapshot_date: dt.date, run_ts: dt.datetime) -> DataFrame:
     """Merge a snapshot into the store's history, write the result anew and switch to it.
 
     A date not later than every stored snapshot is rejected, except a retry of the date merged
     last, which leaves the table as it is.
     """
-    if store.last_merged_snapshot() == snapshot_date:
+    if already_merged(store, snapshot_date):
         return store.read_history()
-    latest = store.latest_stored_snapshot()
-    if latest is not None and snapshot_date <= latest:
-        raise ValueError(f"snapshot {snapshot_date} is not later than the stored {latest}")
     merged = merge_snapshot(store.read_history(), snapshot, snapshot_date, run_ts)
     store.replace_history(merged, last_snapshot=snapshot_date)
     return store.read_history()
@@ -122,10 +130,16 @@ def scd2_merge(
     run_ts: dt.datetime = DEFAULT_MERGE_TS,
     store_root: str | None = None,
 ) -> DataFrame:
-    """Fold the snapshot of ``snapshot_date`` into the stored history."""
+    """Fold the snapshot of ``snapshot_date`` into the stored history.
+
+    The snapshot is stored first and merged from its stored partition, so the log pipeline runs
+    once even though the merge reads the snapshot twice.
+    """
     tables = tables_at(spark, tables_dir)
     store = seeded_store(spark, tables, "merge", store_root)
-    snap = build_snapshot(tables.purchase(), tables.product_item(), tables.extra_info(), snapshot_date, run_ts)
+    if already_merged(store, snapshot_date):
+        return store.read_history()
+    snap = store_snapshot(store, tables, snapshot_date, run_ts)
     return merge_into_store(store, snap, snapshot_date, run_ts)
 
 
@@ -142,6 +156,8 @@ def gmv_daily_run(
     snapshot_date = run_day - dt.timedelta(days=1)
     tables = tables_at(spark, tables_dir)
     store = seeded_store(spark, tables, "daily", store_root)
+    if already_merged(store, snapshot_date):
+        return store.read_history()
     snap = store_snapshot(store, tables, snapshot_date, run_ts)
     history = merge_into_store(store, snap, snapshot_date, run_ts)
     report = duplicate_current_keys(history)
