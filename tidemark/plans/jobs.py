@@ -157,9 +157,10 @@ def gmv_daily_run(
     tables = tables_at(spark, tables_dir)
     store = seeded_store(spark, tables, "daily", store_root)
     if already_merged(store, snapshot_date):
-        return store.read_history()
-    snap = store_snapshot(store, tables, snapshot_date, run_ts)
-    history = merge_into_store(store, snap, snapshot_date, run_ts)
+        history = store.read_history()
+    else:
+        snap = store_snapshot(store, tables, snapshot_date, run_ts)
+        history = merge_into_store(store, snap, snapshot_date, run_ts)
     report = duplicate_current_keys(history)
     store.write_check("duplicate_current", report, snapshot_date)
     duplicates = report.count()
