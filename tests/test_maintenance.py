@@ -112,3 +112,21 @@ def test_register_points_catalog_table_at_current_history(spark, sf001, tmp_path
     store.replace_history(maintenance.retained(store.read_history(), dt.date(2023, 6, 30)))
     store.register("gmv_history_registered")
     assert spark.table("gmv_history_registered").count() == maintenance.retained(hist, dt.date(2023, 6, 30)).count()
+
+
+def test_dense_ranks_match_a_single_window(spark, sf001, tmp_path):
+    from pyspark.sql import Window
+
+    from tidemark.operators.rank import dense_ranks
+
+    hist = tables_at(spark, sf001).history()
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        for c in ["reference_date", "subsidiary", "sk_gmv"]:
+            got = dense_ranks(hist, c, str(tmp_path / c))
+            want = hist.select(F.col(c).alias("value")).distinct().select(
+                "value", (F.row_number().over(Window.orderBy(F.col("value").asc_nulls_first())) - 1).alias("rank")
+            )
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_lit, zorder_value
 from tidemark.operators.gmv import build_snapshot
+from tidemark.operators.rank import dense_ranks
 from tidemark.plans.jobs import open_store, seeded_store
 from tidemark.plans.logs import dates_values, snapshots_sql
 from tidemark.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
@@ -47,28 +49,27 @@ def by_partition(rows: DataFrame) -> DataFrame:
     return rows.repartition("snapshot_date")
 
 
-def column_ranks(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
+def column_ranks(rows: DataFrame, columns: list[str], work_path: str) -> tuple[DataFrame, int]:
     """Attach ``_rank_<c>``, the dense rank of each column's value (nulls first), and return the
-    number of bits the largest rank needs.
-
-    Ranks come from each column's distinct values, so the unpartitioned window runs over one row
-    per distinct value, not over the table.
-    """
+    number of bits the largest rank needs. Ranks are computed distributedly
+    (:func:`tidemark.operators.rank.dense_ranks`) from each column's distinct values."""
     out = rows
     widest = 1
     for c in columns:
-        values = rows.select(F.col(c).alias("_v")).distinct()
-        ranked = values.select("_v", (F.row_number().over(Window.orderBy(F.col("_v").asc_nulls_first())) - 1).alias(f"_rank_{c}"))
-        out = out.join(ranked, out[c].eqNullSafe(ranked["_v"]), "left").drop("_v")
-        widest = max(widest, values.count())
+        ranked = dense_ranks(rows, c, f"{work_path}/{c}", f"_rank_{c}")
+        out = out.join(ranked, out[c].eqNullSafe(ranked["value"]), "left").drop("value")
+        widest = max(widest, ranked.count())
     return out, max(1, math.ceil(math.log2(widest + 1)))
 
 
-def zorder_layout(columns: list[str], files_per_partition: int | None = None):
-    """A layout function ordering rows within each ``snapshot_date`` by the Z-order of ``columns``."""
+def zorder_layout(columns: list[str], work_path: str, files_per_partition: int | None = None):
+    """A layout function ordering rows within each ``snapshot_date`` by the Z-order of ``columns``.
+
+    ``work_path`` is a new folder for the sorted distinct values the ranks come from.
+    """
 
     def layout(rows: DataFrame) -> DataFrame:
-        ranked, bits = column_ranks(rows, columns)
+        ranked, bits = column_ranks(rows, columns, work_path)
         z = zorder_value([F.col(f"_rank_{c}") for c in columns], bits).alias("_z")
         with_z = ranked.withColumn("_z", z)
         n = files_per_partition or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -163,7 +164,8 @@ def cluster_zorder(
 ) -> DataFrame:
     """Rewrite the history with rows laid out by Z-order of ``columns`` within each partition."""
     store = seeded_store(spark, tables_at(spark, tables_dir), "zorder", store_root)
-    store.replace_history(store.read_history(), layout=zorder_layout(list(columns)))
+    work = f"{store.root}/zorder-ranks/{uuid.uuid4().hex[:12]}"
+    store.replace_history(store.read_history(), layout=zorder_layout(list(columns), work))
     return store.read_history()
 
 
