@@ -1,0 +1 @@
+"""The named queries and jobs, each a function of (spark, tables_dir, parameters...)."""
