@@ -13,13 +13,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for; applied by :func:`configure` where the caller has not set them.
+# Performance settings the jobs are tuned for; applied by :func:`configure` where the caller has
+# not set them. None changes a result: overwrite modes and compression are given on each write.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.parquet.compression.codec": "snappy",
 }
 
 
