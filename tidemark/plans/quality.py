@@ -346,12 +346,13 @@ WITH d AS (
   SELECT c.source, c.log_date, CAST(COALESCE(d.n, 0) AS BIGINT) AS row_count
   FROM c LEFT JOIN d ON c.source = d.source AND c.log_date = d.log_date
 ), s AS (
-  SELECT *, AVG(row_count) OVER w AS mean_prev7, STDDEV_SAMP(row_count) OVER w AS stddev_prev7,
-         CAST(COUNT(row_count) OVER w AS HUGEINT) AS n, CAST(SUM(row_count) OVER w AS HUGEINT) AS sx,
+  SELECT *, CAST(COUNT(row_count) OVER w AS HUGEINT) AS n, CAST(SUM(row_count) OVER w AS HUGEINT) AS sx,
          CAST(SUM(CAST(row_count AS HUGEINT) * row_count) OVER w AS HUGEINT) AS sq
   FROM f WINDOW w AS (PARTITION BY source ORDER BY log_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
 )
-SELECT source, log_date, row_count, CAST(mean_prev7 AS DOUBLE) AS mean_prev7, CAST(stddev_prev7 AS DOUBLE) AS stddev_prev7,
+SELECT source, log_date, row_count,
+       CASE WHEN n > 0 THEN CAST(sx AS DOUBLE) / CAST(n AS DOUBLE) END AS mean_prev7,
+       CASE WHEN n > 1 THEN sqrt(CAST(n * sq - sx * sx AS DOUBLE) / CAST(n * (n - 1) AS DOUBLE)) END AS stddev_prev7,
        COALESCE(n > 1 AND (n * row_count - sx) * (n * row_count - sx) * (n - 1) > 9 * n * (n * sq - sx * sx), FALSE) AS is_anomaly
 FROM s
 """
