@@ -142,3 +142,37 @@ def test_command_line_runs_a_daily_run(spark, sf001, tmp_path):
     line = run(spark, args)
     assert line.startswith("daily-run: ") and root in line
     assert jobs.open_store(spark, "x", root).last_merged_snapshot() == D(2023, 12, 31)
+
+
+def test_backfill_with_a_shared_item_whose_value_keeps_changing(spark):
+    from tidemark.schemas import EXTRA_INFO_SCHEMA, PRODUCT_ITEM_SCHEMA, PURCHASE_SCHEMA
+
+    # Made-up logs: forty purchases share item 7, whose value changes on six days; some releases
+    # are withdrawn later, one purchase switches to item 8, one has no item id at all.
+    t0 = dt.datetime(2023, 1, 1, 8)
+    purchases, extras = [], []
+    for k in range(40):
+        pid = 1000 + k
+        order = D(2023, 1, 1) + dt.timedelta(days=k % 3)
+        ts = t0 + dt.timedelta(hours=k)
+        item = None if k == 39 else 7
+        purchases.append((ts, ts.date(), pid, 1, item, order, order, 5, None, "approved"))
+        extras.append((ts, ts.date(), pid, None, "nacional" if k % 2 else "internacional"))
+        if k % 5 == 0:
+            later = ts + dt.timedelta(days=4)
+            purchases.append((later, later.date(), pid, 1, item, order, None, 5, None, "refunded"))
+    switch = t0 + dt.timedelta(days=6)
+    purchases.append((switch, switch.date(), 1001, 1, 8, D(2023, 1, 2), D(2023, 1, 2), 5, None, "approved"))
+    items = [(t0 + dt.timedelta(days=2 * j), (t0 + dt.timedelta(days=2 * j)).date(), 7, None, 70, 1,
+              Decimal(f"{10 + j}.25")) for j in range(6)]
+    items.append((t0 + dt.timedelta(days=3), (t0 + dt.timedelta(days=3)).date(), 8, None, 80, 1, None))
+    p = spark.createDataFrame(purchases, PURCHASE_SCHEMA)
+    i = spark.createDataFrame(items, PRODUCT_ITEM_SCHEMA)
+    e = spark.createDataFrame(extras, EXTRA_INFO_SCHEMA)
+    days = _days(D(2023, 1, 1), D(2023, 1, 12))
+    many = backfill_snapshots(p, i, e, days)
+    each = [build_snapshot(p, i, e, d, run_timestamp(d)) for d in days]
+    one_by_one = each[0]
+    for snap in each[1:]:
+        one_by_one = one_by_one.unionByName(snap)
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, one_by_one.collect()))

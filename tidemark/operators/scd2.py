@@ -298,23 +298,72 @@ def _released_segments(purchases: DataFrame, extra: DataFrame, n: int) -> DataFr
     )
 
 
-def _item_tiles(items: DataFrame, n: int) -> DataFrame:
-    """Item value versions ``[_start, _end)``, plus a null-value tile before each item's first
-    version, so that the tiles of an item cover every snapshot index."""
+def _item_values(items: DataFrame) -> DataFrame:
+    """Value changes of each item: ``(prod_item_id, _idx, _value)`` at every index where the item
+    got a newer image, plus a null value at index 0 when the item appears later, so that an item's
+    value is known at every index from its events."""
     w = Window.partitionBy("prod_item_id").orderBy("_start")
     versions = items.select(
-        "prod_item_id", "purchase_value", "_start",
-        F.coalesce(F.lead("_start").over(w), F.lit(n)).alias("_end"),
-        F.lag("_start").over(w).isNull().alias("_first"),
+        "prod_item_id", "purchase_value", "_start", F.lag("_start").over(w).isNull().alias("_first")
     )
-    known = versions.select("prod_item_id", "purchase_value", "_start", "_end")
+    known = versions.select("prod_item_id", F.col("_start").alias("_idx"), F.col("purchase_value").alias("_value"))
     before = versions.where(F.col("_first") & (F.col("_start") > 0)).select(
-        "prod_item_id", F.lit(None).cast(MONEY).alias("purchase_value"), F.lit(0).alias("_start"),
-        F.col("_start").alias("_end"),
+        "prod_item_id", F.lit(0).alias("_idx"), F.lit(None).cast(MONEY).alias("_value")
     )
     return known.unionByName(before)
 
 
+def _group_changes(segments: DataFrame, values: DataFrame, n: int) -> DataFrame:
+    """Changes of (value sum, valued count, purchases) per (date, subsidiary) group and index.
+
+    Segments are first reduced to coverage changes per (item, group, index): how many released
+    purchases of the group point at the item from that index on. That is a partial aggregate, so
+    an item shared by many purchases becomes at most one row per group and index. The item's
+    value changes then join each (item, group) it covers, and a sweep per (item, group), over at
+    most two rows per snapshot index, carries count and value forward; the group's measures from
+    that item are count x value, and only their changes are emitted. No segment is ever paired
+    with an item version.
+    """
+    g = ["prod_item_id", "reference_date", "subsidiary"]
+    starts = segments.select(*g, F.col("_start").alias("_idx"), F.lit(1).cast("long").alias("_dc"))
+    ends = segments.where(F.col("_end") < n).select(*g, F.col("_end").alias("_idx"), F.lit(-1).cast("long").alias("_dc"))
+    coverage = starts.unionByName(ends).groupBy(*g, "_idx").agg(F.sum("_dc").alias("_dc"))
+    pairs = coverage.select(*g).distinct()
+    value_type = "struct<v:decimal(18,2)>"
+    count_events = coverage.select(*g, "_idx", "_dc", F.lit(None).cast(value_type).alias("_val"), F.lit(0).alias("_kind"))
+    value_events = pairs.join(values, "prod_item_id").select(
+        *g, "_idx", F.lit(0).cast("long").alias("_dc"), F.struct(F.col("_value").alias("v")).alias("_val"), F.lit(1).alias("_kind")
+    )
+    w = Window.partitionBy(*g).orderBy("_idx", "_kind")
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = count_events.unionByName(value_events).select(
+        *g,
+        "_idx",
+        F.sum("_dc").over(so_far).alias("_count"),
+        F.last("_val", ignorenulls=True).over(so_far).alias("_val"),
+        F.coalesce(F.lead("_idx").over(w), F.lit(n)).alias("_next"),
+    )
+    # The state at the end of each index: the last event row of that index.
+    at_end = swept.where(F.col("_next") != F.col("_idx"))
+    value = F.col("_val.v")
+    levels = at_end.select(
+        *g,
+        "_idx",
+        F.when(value.isNotNull(), F.col("_count") * value).otherwise(F.lit(0)).cast("decimal(38,2)").alias("_v"),
+        F.when(value.isNotNull(), F.col("_count")).otherwise(F.lit(0)).cast("long").alias("_nn"),
+        F.col("_count").cast("long").alias("_c"),
+    )
+    wl = Window.partitionBy(*g).orderBy("_idx")
+    return levels.select(
+        "reference_date",
+        "subsidiary",
+        "_idx",
+        (F.col("_v") - F.coalesce(F.lag("_v").over(wl), F.lit(0))).cast("decimal(38,2)").alias("_v"),
+        (F.col("_nn") - F.coalesce(F.lag("_nn").over(wl), F.lit(0))).alias("_nn"),
+        (F.col("_c") - F.coalesce(F.lag("_c").over(wl), F.lit(0))).alias("_c"),
+    )
+
+
 def backfill_snapshots(
     purchase: DataFrame,
     product_item: DataFrame,
@@ -329,11 +378,10 @@ def backfill_snapshots(
 
     1. each log becomes the newest image per key and snapshot index where the key changed;
     2. purchase and subsidiary versions are swept into released segments per purchase;
-    3. segments meet the item versions of their item (an equi-join on the item id with an interval
-       overlap), giving pieces with a constant value;
-    4. a piece adds its value, its non-null count and one purchase to its (date, subsidiary) group
-       at its first index and removes them at its end; running sums of these changes per group give
-       the group's measures at every index, expanded only over indexes where the group exists.
+    3. segments become coverage changes per (item, date, subsidiary), which meet the item's value
+       changes in a sweep per (item, group) (:func:`_group_changes`);
+    4. running sums of the resulting changes per group give the group's measures at every index,
+       expanded only over indexes where the group exists.
     """
     dates = sorted(set(dates))
     n = len(dates)
@@ -345,34 +393,8 @@ def backfill_snapshots(
     i = _image_buckets(product_item, PRODUCT_ITEM, ITEM_COLUMNS, dates, calendar)
     e = _image_buckets(extra_info, EXTRA_INFO, EXTRA_COLUMNS, dates, calendar)
 
-    seg = _released_segments(p, e, n).alias("s")
-    tiles = _item_tiles(i, n).alias("t")
-    overlap = (
-        (F.col("s.prod_item_id") == F.col("t.prod_item_id"))
-        & (F.col("t._start") < F.col("s._end"))
-        & (F.col("s._start") < F.col("t._end"))
-    )
-    joined = seg.join(tiles, overlap, "left")
-    matched = F.col("t._start").isNotNull()
-    pieces = joined.select(
-        F.when(matched, F.greatest("s._start", "t._start")).otherwise(F.col("s._start")).alias("_from"),
-        F.when(matched, F.least("s._end", "t._end")).otherwise(F.col("s._end")).alias("_to"),
-        F.col("s.reference_date").alias("reference_date"),
-        F.col("s.subsidiary").alias("subsidiary"),
-        F.col("t.purchase_value").alias("purchase_value"),
-    )
-
-    value = F.coalesce(F.col("purchase_value"), F.lit(0)).cast(MONEY)
-    valued = F.col("purchase_value").isNotNull().cast("long")
-    added = pieces.select(
-        F.col("_from").alias("_idx"), "reference_date", "subsidiary",
-        value.alias("_v"), valued.alias("_nn"), F.lit(1).cast("long").alias("_c"),
-    )
-    removed = pieces.where(F.col("_to") < n).select(
-        F.col("_to").alias("_idx"), "reference_date", "subsidiary",
-        (-value).alias("_v"), (-valued).alias("_nn"), F.lit(-1).cast("long").alias("_c"),
-    )
-    changes = added.unionByName(removed).groupBy("reference_date", "subsidiary", "_idx").agg(
+    item_changes = _group_changes(_released_segments(p, e, n), _item_values(i), n)
+    changes = item_changes.groupBy("reference_date", "subsidiary", "_idx").agg(
         F.sum("_v").alias("_v"), F.sum("_nn").alias("_nn"), F.sum("_c").alias("_c")
     )
     wg = Window.partitionBy("reference_date", "subsidiary").orderBy("_idx")
