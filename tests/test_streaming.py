@@ -75,3 +75,24 @@ def test_fold_with_frequent_compaction(spark, sf001, tmp_path):
     store = str(tmp_path / "st")
     cdc_fold.start_fold(spark, str(src), "purchase", store, max_files_per_trigger=1, compact_every=2).awaitTermination()
     assert _same(cdc_fold.state_of(spark, store, "purchase").latest(), latest_purchases(purchase))
+
+
+def test_gmv_stream_resumes_after_a_stop(spark, sf001, tmp_path):
+    t = tables_at(spark, sf001)
+    staging = tmp_path / "staging"
+    for name, df in [("purchase", t.purchase()), ("product_item", t.product_item()), ("purchase_extra_info", t.extra_info())]:
+        _split(spark, df, str(staging / name), 2, 9)
+    src = tmp_path / "src"
+    store = str(tmp_path / "gmv")
+    for name in ("purchase", "product_item", "purchase_extra_info"):
+        (src / name).mkdir(parents=True)
+        first = sorted(os.listdir(staging / name))[0]
+        os.rename(staging / name / first, src / name / first)
+    gmv_stream.start_gmv_stream(spark, str(src), store).awaitTermination()
+    partial = gmv_stream.current_series(spark, store).count()
+    for name in ("purchase", "product_item", "purchase_extra_info"):
+        for rest in sorted(os.listdir(staging / name)):
+            os.rename(staging / name / rest, src / name / rest)
+    gmv_stream.start_gmv_stream(spark, str(src), store).awaitTermination()
+    assert partial > 0
+    assert _same(gmv_stream.current_series(spark, store), gmv_series(t.purchase(), t.product_item(), t.extra_info()))
