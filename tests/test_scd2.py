@@ -176,3 +176,15 @@ def test_backfill_with_a_shared_item_whose_value_keeps_changing(spark):
     for snap in each[1:]:
         one_by_one = one_by_one.unionByName(snap)
     assert sorted(map(tuple, many.collect())) == sorted(map(tuple, one_by_one.collect()))
+
+
+def test_as_of_each_snapshot_date_returns_that_snapshot(spark, sf001):
+    t = tables_at(spark, sf001)
+    dates = [D(2023, 1, 31), D(2023, 2, 28), D(2023, 3, 31), D(2023, 6, 30)]
+    snaps = backfill_snapshots(t.purchase(), t.product_item(), t.extra_info(), dates)
+    history = fold_snapshots(snaps, dates)
+    cols = ["reference_date", "subsidiary", "gmv_daily", "gmv_accumulated", "transaction_count"]
+    for d in dates:
+        seen = visible_as_of(history, d).select(*cols)
+        snap = snaps.where(F.col("snapshot_date") == F.lit(d)).select(*cols)
+        assert seen.exceptAll(snap).count() == 0 and snap.exceptAll(seen).count() == 0, d
