@@ -188,3 +188,12 @@ def test_as_of_each_snapshot_date_returns_that_snapshot(spark, sf001):
         seen = visible_as_of(history, d).select(*cols)
         snap = snaps.where(F.col("snapshot_date") == F.lit(d)).select(*cols)
         assert seen.exceptAll(snap).count() == 0 and snap.exceptAll(seen).count() == 0, d
+
+
+def test_snapshot_defaults_to_yesterday_and_the_clock(spark, sf001, tmp_path):
+    before = dt.datetime.now()
+    rows = jobs.gmv_snapshot(spark, sf001, store_root=str(tmp_path / "clock")).collect()
+    after = dt.datetime.now()
+    yesterday = dt.date.today() - dt.timedelta(days=1)
+    assert rows and all(r.snapshot_date == yesterday and r.valid_from == yesterday for r in rows)
+    assert all(before <= r.created_at <= after and r.created_at == r.updated_at for r in rows)
