@@ -56,9 +56,16 @@ def test_reports_read_only_the_columns_they_use(spark, sf001):
     assert "sk_gmv" not in schema and "created_at" not in schema
 
 
-def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001):
-    plan = _plan(rankings.top_products_per_producer(spark, sf001))
-    assert plan.count("WindowGroupLimit") >= 2
+@pytest.mark.parametrize(
+    "query", [rankings.top_products_per_producer, profiling.cdc_hot_keys, history.top_gmv_days],
+    ids=["products_per_producer", "hot_keys", "top_days"],
+)
+def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001, query):
+    plan = _plan(query(spark, sf001))
+    assert "WindowGroupLimit" in plan and ", Partial" in plan[plan.index("WindowGroupLimit"):]
+
+
+def test_global_top_k_keeps_k_rows_per_task(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(rankings.top_producers(spark, sf001))
 
 
