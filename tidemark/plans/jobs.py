@@ -32,11 +32,10 @@ log = logging.getLogger(__name__)
 DEFAULT_MERGE_DATE = dt.date(2024, 6, 30)
 DEFAULT_MERGE_TS = dt.datetime(2024, 7, 1, 6, 0)
 DEFAULT_REBUILD = (dt.date(2023, 1, 1), dt.date(2023, 3, 31))
-DEFAULT_CHUNK_DAYS = 31
-# Days folded and stored per step of a rebuild. A step's backfill costs about the same whatever
-# the number of days it covers (its work follows the log's versions), so long steps do less work
-# overall; shorter steps store the history more often, which shortens a resume.
-DEFAULT_REBUILD_CHUNK_DAYS = 92
+# Snapshot dates computed (and, in a rebuild, folded and stored) per step. A step's backfill costs
+# about the same whatever the number of dates it covers, since its work follows the logs' versions;
+# long steps therefore do less work overall, short steps store more often and resume sooner.
+DEFAULT_CHUNK_DAYS = 92
 
 
 def default_backfill_dates() -> list[dt.date]:
@@ -244,7 +243,7 @@ def history_rebuild(
     first: dt.date = DEFAULT_REBUILD[0],
     last: dt.date = DEFAULT_REBUILD[1],
     store_root: str | None = None,
-    chunk_days: int = DEFAULT_REBUILD_CHUNK_DAYS,
+    chunk_days: int = DEFAULT_CHUNK_DAYS,
 ) -> DataFrame:
     """Replay the daily job for every day of ``[first, last]``, building the history from the logs.
 
