@@ -25,6 +25,7 @@ CASES = [
     (history.top_gmv_days, history.BEST_DAYS_SQL, True),
     (history.gmv_summary, history.SUMMARY_SQL, True),
     (history.restatement_impact, history.RESTATEMENTS_SQL, False),
+    (history.gmv_restatement_lag, history.RESTATEMENT_LAG_SQL, False),
 ]
 
 

@@ -230,6 +230,33 @@ def restatements(history: DataFrame) -> DataFrame:
     )
 
 
+def restatement_lag(history: DataFrame) -> DataFrame:
+    """Per subsidiary and month of reference date: versions stored, keys, keys stated more than
+    once, the first and last knowledge date a version of the month started, and how many days
+    after the month's end that last change came. A null reference date is its own month."""
+    per_key = history.groupBy("subsidiary", "reference_date").agg(
+        F.count(F.lit(1)).alias("_versions"), F.min("valid_from").alias("_first"), F.max("valid_from").alias("_last")
+    )
+    months = per_key.groupBy("subsidiary", month_label("reference_date").alias("month")).agg(
+        F.sum("_versions").cast("long").alias("versions"),
+        F.count(F.lit(1)).cast("long").alias("keys"),
+        F.count_if(F.col("_versions") > 1).cast("long").alias("restated_keys"),
+        F.min("_first").alias("first_stated"),
+        F.max("_last").alias("last_stated"),
+        F.max(F.last_day("reference_date")).alias("_month_end"),
+    )
+    return months.select(
+        "subsidiary",
+        "month",
+        "versions",
+        "keys",
+        "restated_keys",
+        "first_stated",
+        "last_stated",
+        F.datediff("last_stated", "_month_end").cast("int").alias("days_open_after_month_end"),
+    ).orderBy("subsidiary", "month")
+
+
 # ---------------------------------------------------------------------------------------------
 # Queries
 # ---------------------------------------------------------------------------------------------
@@ -351,6 +378,11 @@ def gmv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary(current_versions(_history(spark, tables_dir)))
 
 
+def gmv_restatement_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each subsidiary's months kept being restated after they ended."""
+    return restatement_lag(_history(spark, tables_dir))
+
+
 def restatement_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions inserted and closed, and daily GMV restated, per run date and subsidiary."""
     return restatements(_history(spark, tables_dir))
@@ -510,3 +542,15 @@ SELECT snapshot_date, subsidiary, CAST(SUM(ins) AS BIGINT) AS inserted_rows,
        CAST(SUM(cls) AS BIGINT) AS closed_rows, CAST(SUM(delta) AS DECIMAL(18,2)) AS gmv_daily_change
 FROM e GROUP BY snapshot_date, subsidiary
 """
+
+RESTATEMENT_LAG_SQL = """
+WITH k AS (
+  SELECT subsidiary, reference_date, COUNT(*) AS n, MIN(valid_from) AS f, MAX(valid_from) AS l
+  FROM gmv_history GROUP BY subsidiary, reference_date
+)
+SELECT subsidiary, strftime(reference_date, '%Y-%m') AS month, CAST(SUM(n) AS BIGINT) AS versions,
+       CAST(COUNT(*) AS BIGINT) AS keys, CAST(COUNT(*) FILTER (WHERE n > 1) AS BIGINT) AS restated_keys,
+       MIN(f) AS first_stated, MAX(l) AS last_stated,
+       CAST(MAX(l) - MAX(last_day(reference_date)) AS INTEGER) AS days_open_after_month_end
+FROM k GROUP BY subsidiary, strftime(reference_date, '%Y-%m')
+"""
