@@ -130,3 +130,17 @@ def test_dense_ranks_match_a_single_window(spark, sf001, tmp_path):
             assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_compaction_of_scattered_files_is_exact(spark, sf001, tmp_path):
+    m = 25
+    store = open_store(spark, "x", str(tmp_path / "scatter"))
+    hist = tables_at(spark, sf001).history()
+    store.replace_history(hist, layout=lambda rows: rows.repartition(7))
+    assert len(maintenance.file_ranges(store.current_location(), spark, "reference_date").collect()) > 30
+    store.replace_history(store.read_history(), max_records_per_file=m, layout=maintenance.in_file_groups(m))
+    files = maintenance.file_ranges(store.current_location(), spark, "reference_date").collect()
+    per_partition = hist.groupBy("snapshot_date").count().collect()
+    assert max(f.rows for f in files) <= m
+    assert len(files) == sum(math.ceil(r["count"] / m) for r in per_partition)
+    assert _same_rows(store.read_history(), hist)

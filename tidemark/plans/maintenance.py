@@ -13,7 +13,7 @@ import datetime as dt
 import math
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_lit, zorder_value
@@ -39,14 +39,29 @@ DEFAULT_RETENTION_HORIZON = dt.date(2023, 6, 30)
 # ---------------------------------------------------------------------------------------------
 
 
-def by_partition(rows: DataFrame) -> DataFrame:
-    """Send all rows of one ``snapshot_date`` to one writer task.
+def in_file_groups(rows_per_file: int):
+    """A layout function cutting every ``snapshot_date`` partition into groups of at most
+    ``rows_per_file`` rows, each sent to its own writer task.
 
-    With ``maxRecordsPerFile = m`` the writer then rolls a new file every m rows, so a partition of
-    r rows lands in exactly ceil(r / m) files. A history partition holds one run's versions
-    (days x subsidiaries), which one task writes comfortably.
+    A row's position within its partition is counted without a global sort: rows are numbered
+    inside each (partition, input split) by their order in the split, and each split is offset by
+    the rows of that partition in earlier splits (a window over one count per split). Groups are
+    positions // ``rows_per_file``. With ``maxRecordsPerFile = rows_per_file`` a partition of r rows
+    then lands in exactly ceil(r / rows_per_file) files, and no task holds more than a few groups,
+    however large a partition grows.
     """
-    return rows.repartition("snapshot_date")
+
+    def layout(rows: DataFrame) -> DataFrame:
+        tagged = rows.withColumn("_split", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
+        counts = tagged.groupBy("snapshot_date", "_split").agg(F.count(F.lit(1)).alias("_n"))
+        before = Window.partitionBy("snapshot_date").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select("snapshot_date", "_split", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+        local = F.row_number().over(Window.partitionBy("snapshot_date", "_split").orderBy("_seq")) - 1
+        numbered = tagged.withColumn("_local", local).join(offsets, ["snapshot_date", "_split"])
+        group = F.floor((F.col("_offset") + F.col("_local")) / F.lit(rows_per_file)).alias("_group")
+        return numbered.withColumn("_group", group).repartition("snapshot_date", "_group").select(*HISTORY_COLUMNS)
+
+    return layout
 
 
 def column_ranks(rows: DataFrame, columns: list[str], work_path: str) -> tuple[DataFrame, int]:
@@ -152,7 +167,7 @@ def compact_partitions(
 ) -> DataFrame:
     """Rewrite the history into at most ceil(r / m) files per partition, none above m rows."""
     store = seeded_store(spark, tables_at(spark, tables_dir), "compact", store_root)
-    store.replace_history(store.read_history(), max_records_per_file=rows_per_file, layout=by_partition)
+    store.replace_history(store.read_history(), max_records_per_file=rows_per_file, layout=in_file_groups(rows_per_file))
     return store.read_history()
 
 
