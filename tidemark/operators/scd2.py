@@ -104,7 +104,7 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date: dt.da
     # Each current row, with whether its key's snapshot row carries equal measures.
     cur = current.alias("c")
     snap = s.alias("s")
-    judged = cur.join(snap, key_match(cur, snap), "left").select(
+    assessed = cur.join(snap, key_match(cur, snap), "left").select(
         *[F.col(f"c.{c}") for c in HISTORY_COLUMNS],
         all_equal_null_safe(
             [F.col(f"c.{m}") for m in HISTORY_MEASURES], [F.col(f"s.{m}") for m in HISTORY_MEASURES]
@@ -116,7 +116,7 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date: dt.da
         "is_current": F.when(closing, F.lit(False)).otherwise(F.col("is_current")),
         "updated_at": F.when(closing, ts).otherwise(F.col("updated_at")),
     }
-    judged_rows = judged.select(*[changed.get(c, F.col(c)).alias(c) for c in HISTORY_COLUMNS])
+    assessed_rows = assessed.select(*[changed.get(c, F.col(c)).alias(c) for c in HISTORY_COLUMNS])
 
     # Snapshot rows that no current row already represents.
     full = snapshot.select(*HISTORY_COLUMNS).alias("n")
@@ -127,7 +127,7 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date: dt.da
         & all_equal_null_safe([F.col(f"n.{m}") for m in HISTORY_MEASURES], [F.col(f"c.{m}") for m in HISTORY_MEASURES]),
         "left_anti",
     )
-    return others.unionByName(judged_rows).unionByName(inserted)
+    return others.unionByName(assessed_rows).unionByName(inserted)
 
 
 # ---------------------------------------------------------------------------------------------
