@@ -111,3 +111,44 @@ def test_overlap_count_equals_pairs(spark, spans):
         if pairs:
             want.add((key, len(group), pairs))
     assert got == want
+
+
+purchase_image = st.tuples(
+    st.integers(1, 4),                                     # purchase_id
+    st.integers(0, 9),                                     # half-days after BASE
+    st.one_of(st.none(), st.integers(1, 3)),               # prod_item_id
+    st.sampled_from([None, dt.date(2023, 1, 1), dt.date(2023, 1, 2)]),  # order_date
+    st.booleans(),                                         # released
+)
+item_image = st.tuples(
+    st.integers(1, 3), st.integers(0, 9), st.one_of(st.none(), st.sampled_from(["1.00", "2.50", "0.00"]))
+)
+extra_image = st.tuples(st.integers(1, 5), st.integers(0, 9), st.sampled_from([None, "nacional", "internacional"]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(purchase_image, min_size=1, max_size=10), st.lists(item_image, max_size=6), st.lists(extra_image, max_size=6))
+def test_backfill_equals_one_snapshot_per_date(spark, purchases, items, extras):
+    from tidemark.operators.gmv import build_snapshot
+    from tidemark.operators.scd2 import backfill_snapshots
+    from tidemark.schemas import EXTRA_INFO_SCHEMA, PURCHASE_SCHEMA
+
+    def at(h):
+        ts = BASE + dt.timedelta(hours=12 * h)
+        return ts, ts.date()
+
+    p = spark.createDataFrame(
+        [(*at(h), k, 1, item, order, order if rel else None, 9, None, None) for k, h, item, order, rel in purchases],
+        PURCHASE_SCHEMA,
+    )
+    i = spark.createDataFrame(
+        [(*at(h), k, None, 10 + k, 1, None if v is None else Decimal(v)) for k, h, v in items], PRODUCT_ITEM_SCHEMA
+    )
+    e = spark.createDataFrame([(*at(h), k, None, sub) for k, h, sub in extras], EXTRA_INFO_SCHEMA)
+    dates = [dt.date(2023, 1, 1), dt.date(2023, 1, 2), dt.date(2023, 1, 4), dt.date(2023, 1, 5)]
+    each = [build_snapshot(p, i, e, d, run_timestamp(d)) for d in dates]
+    expected = each[0]
+    for snap in each[1:]:
+        expected = expected.unionByName(snap)
+    got = backfill_snapshots(p, i, e, dates)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
