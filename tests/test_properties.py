@@ -11,6 +11,8 @@ from itertools import combinations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from tidemark.operators.cdc import latest_items
 from tidemark.operators.scd2 import fold_snapshots, merge_snapshot
 from tidemark.plans.quality import overlapping_versions
@@ -152,3 +154,45 @@ def test_backfill_equals_one_snapshot_per_date(spark, purchases, items, extras):
         expected = expected.unionByName(snap)
     got = backfill_snapshots(p, i, e, dates)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(purchase_image, min_size=1, max_size=10),
+    st.lists(item_image, max_size=6),
+    st.lists(extra_image, max_size=6),
+    st.integers(1, 3),
+)
+def test_streamed_series_equals_batch_series(spark, purchases, items, extras, pieces):
+    import os
+    import tempfile
+
+    from tidemark.operators.gmv import gmv_series
+    from tidemark.schemas import EXTRA_INFO_SCHEMA, PURCHASE_SCHEMA
+    from tidemark.streaming import gmv_stream
+
+    def at(h):
+        ts = BASE + dt.timedelta(hours=12 * h)
+        return ts, ts.date()
+
+    logs = {
+        "purchase": spark.createDataFrame(
+            [(*at(h), k, 1, item, order, order if rel else None, 9, None, None) for k, h, item, order, rel in purchases],
+            PURCHASE_SCHEMA,
+        ),
+        "product_item": spark.createDataFrame(
+            [(*at(h), k, None, 10 + k, 1, None if v is None else Decimal(v)) for k, h, v in items], PRODUCT_ITEM_SCHEMA
+        ),
+        "purchase_extra_info": spark.createDataFrame([(*at(h), k, None, sub) for k, h, sub in extras], EXTRA_INFO_SCHEMA),
+    }
+    root = tempfile.mkdtemp(prefix="run-")
+    for name, df in logs.items():
+        # Deliveries in an order unrelated to time: rows spread over pieces by a hash.
+        split = df.withColumn("_piece", (F.abs(F.xxhash64(*df.columns)) % pieces).cast("int"))
+        for piece in range(pieces):
+            split.where(F.col("_piece") == piece).drop("_piece").coalesce(1).write.parquet(os.path.join(root, "in", name, f"d{piece}"))
+    store = os.path.join(root, "store")
+    gmv_stream.start_gmv_stream(spark, os.path.join(root, "in"), store, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    got = sorted(map(tuple, gmv_stream.current_series(spark, store).collect()))
+    want = sorted(map(tuple, gmv_series(logs["purchase"], logs["product_item"], logs["purchase_extra_info"]).collect()))
+    assert got == want
