@@ -131,15 +131,16 @@ def start_gmv_stream(
                 name: batch.where(F.col("_log") == name).select(f"{name}.*") if name in present else _empty(spark, name)
                 for name in LOGS
             }
-            if all(states[name].is_empty(before=batch_id) for name in LOGS):
+            listings = {name: states[name].listing(before=batch_id) for name in LOGS}
+            if not any(listings[name][0] for name in LOGS):
                 # Nothing stored yet: the batch's own latest images are the whole state.
                 first = consolidate_states(*[latest_of(name, new[name]) for name in LOGS])
                 daily_state.commit(apply_changes(daily_state.read_or_empty(before=batch_id), contributions(first, 1)), batch_id)
                 for name in present:
-                    states[name].add(new[name], batch_id)
+                    states[name].add(new[name], batch_id, listings[name])
                 series_state.commit(series_of(daily_state.read_or_empty(before=batch_id + 1)), batch_id)
                 return
-            stored = {name: states[name].rows(before=batch_id) for name in LOGS}
+            stored = {name: states[name].rows(listing=listings[name]) for name in LOGS}
 
             item_ids = new[PRODUCT_ITEM].select("prod_item_id").distinct()
             via_items = (
@@ -168,7 +169,7 @@ def start_gmv_stream(
             daily = apply_changes(daily_state.read_or_empty(before=batch_id), changes)
             daily_state.commit(daily, batch_id)
             for name in present:
-                states[name].add(new[name], batch_id)
+                states[name].add(new[name], batch_id, listings[name])
             series_state.commit(series_of(daily_state.read_or_empty(before=batch_id + 1)), batch_id)
         finally:
             batch.unpersist()

@@ -113,8 +113,11 @@ class LatestState:
         self.compact_every = compact_every
         self.commits = Commits(spark, root)
 
-    def _paths(self, before: int | None) -> tuple[list[str], int]:
-        """Base and later delta locations of batches below ``before``, and the delta count."""
+    def listing(self, before: int | None = None) -> tuple[list[str], int]:
+        """Base and later delta locations of batches below ``before``, and the number of deltas.
+
+        One listing of the commit folder; a micro-batch takes it once and passes it on.
+        """
         entries = self.commits.entries(before)
         bases = sorted(b for (b, k) in entries if k == "base")
         base_id = bases[-1] if bases else -1
@@ -123,11 +126,12 @@ class LatestState:
 
     def is_empty(self, before: int | None = None) -> bool:
         """True when no batch below ``before`` stored anything."""
-        return not self._paths(before)[0]
+        return not self.listing(before)[0]
 
-    def rows(self, before: int | None = None) -> DataFrame:
-        """Stored images (base and deltas, not yet reduced) of batches below ``before``."""
-        paths, _ = self._paths(before)
+    def rows(self, before: int | None = None, listing: tuple[list[str], int] | None = None) -> DataFrame:
+        """Stored images (base and deltas, not yet reduced) of batches below ``before``, or of a
+        listing taken earlier."""
+        paths, _ = listing if listing is not None else self.listing(before)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -136,8 +140,12 @@ class LatestState:
         """One row per key: the newest image stored by batches below ``before``."""
         return latest_of(self.name, self.rows(before))
 
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's newest image per key; compact when enough deltas piled up."""
+    def add(self, batch: DataFrame, batch_id: int, listing: tuple[list[str], int] | None = None) -> None:
+        """Store the batch's newest image per key; compact when enough deltas piled up.
+
+        ``listing`` is the state before this batch, if the caller already took it.
+        """
         self.commits.write(latest_of(self.name, batch), self.columns, batch_id, "delta")
-        if self._paths(batch_id + 1)[1] >= self.compact_every:
+        deltas_before = (listing if listing is not None else self.listing(batch_id))[1]
+        if deltas_before + 1 >= self.compact_every:
             self.commits.write(self.latest(batch_id + 1), self.columns, batch_id, "base")
