@@ -31,6 +31,7 @@ def _dates(text: str) -> list[dt.date]:
 
 
 def parser() -> argparse.ArgumentParser:
+    """Arguments of every command."""
     p = argparse.ArgumentParser(prog="tidemark", description="GMV jobs over change-data-capture logs")
     sub = p.add_subparsers(dest="command", required=True)
 
@@ -60,6 +61,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Run one parsed command and describe what it stored."""
     t, s = args.tables, args.store
     if args.command == "daily-run":
         out = jobs.gmv_daily_run(spark, t, run_day=args.run_day, store_root=s)
@@ -79,6 +81,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> str:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Entry point of ``python -m tidemark``."""
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tidemark-{args.command}").getOrCreate()
     print(run(spark, args))

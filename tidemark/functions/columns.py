@@ -55,10 +55,12 @@ def run_timestamp_col(snapshot_date: Column | str) -> Column:
 
 
 def date_lit(value: dt.date | str | None) -> Column:
+    """A date literal (typed null for None)."""
     return F.lit(None).cast("date") if value is None else F.lit(str(value)).cast("date")
 
 
 def ts_lit(value: dt.datetime) -> Column:
+    """A timestamp literal without zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 

@@ -75,6 +75,7 @@ def lifetime_totals(rows: DataFrame) -> DataFrame:
 
 
 def in_period(rows: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Rows whose reference date lies in ``[lo, hi]``."""
     return rows.where(F.col("reference_date").between(date_lit(lo), date_lit(hi)))
 
 
@@ -202,6 +203,7 @@ def snapshot_date_of_version(history: DataFrame, n: int) -> dt.date | None:
 
 
 def rows_of_version(history: DataFrame, n: int) -> DataFrame:
+    """Rows of the ``n``-th stored snapshot date; none when there are not that many."""
     d = snapshot_date_of_version(history, n)
     if d is None:
         return history.where(F.lit(False))

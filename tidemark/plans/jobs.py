@@ -45,6 +45,7 @@ def default_backfill_dates() -> list[dt.date]:
 
 
 def open_store(spark: SparkSession, purpose: str, store_root: str | None) -> HistoryStore:
+    """The store at ``store_root``, or a fresh one under the session's work folder."""
     configure(spark)
     return HistoryStore(spark, store_root or new_run_folder(spark, purpose))
 

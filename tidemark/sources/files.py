@@ -15,11 +15,13 @@ def hadoop_path(spark: SparkSession, location: str):
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` exists."""
     path, fs = hadoop_path(spark, location)
     return bool(fs.exists(path))
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` exists and is a folder."""
     path, fs = hadoop_path(spark, location)
     return bool(fs.exists(path) and fs.getFileStatus(path).isDirectory())
 
@@ -43,6 +45,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    """The text held by the file ``location``."""
     path, fs = hadoop_path(spark, location)
     stream = fs.open(path)
     try:

@@ -66,6 +66,7 @@ _DDL_COLUMNS = ", ".join(
 
 
 def table_name_for(prefix: str, location: str) -> str:
+    """A catalog table name that is stable for one location."""
     return f"{prefix}_{hashlib.sha1(location.encode()).hexdigest()[:16]}"
 
 

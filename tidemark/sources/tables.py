@@ -55,6 +55,7 @@ class Tables:
         return None if self.root is None else dataset_path(self.spark, self.root, name)
 
     def read(self, name: str) -> DataFrame:
+        """Table ``name`` in its declared schema."""
         schema = TABLE_SCHEMAS[name]
         if self.root is not None:
             return self.spark.read.schema(schema).parquet(dataset_path(self.spark, self.root, name))
@@ -75,6 +76,7 @@ class Tables:
 
 
 def tables_at(spark: SparkSession, root: str) -> Tables:
+    """The tables stored as Parquet datasets in folder ``root``."""
     return Tables(spark, root=root)
 
 

@@ -28,6 +28,7 @@ def fold_into_state(state: DataFrame | None, batch: DataFrame, name: str) -> Dat
 
 
 def state_of(spark: SparkSession, store_root: str, name: str, compact_every: int = DEFAULT_COMPACT_EVERY) -> LatestState:
+    """The latest-state table of log ``name`` under ``store_root``."""
     return LatestState(spark, f"{store_root}/state/{name}", name, compact_every)
 
 

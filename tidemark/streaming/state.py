@@ -32,6 +32,7 @@ class Commits:
         self.folder = f"{self.root}/_commits"
 
     def entries(self, before: int | None = None) -> dict[tuple[int, str], str]:
+        """Committed locations of batches below ``before``, the newest attempt of each."""
         newest: dict[tuple[int, str], tuple[int, str]] = {}
         for name in names_in(self.spark, self.folder):
             parts = name.split("-")
@@ -72,6 +73,7 @@ class BatchState:
         return self.spark.read.schema(self.schema).parquet(entries[max(entries)])
 
     def read_or_empty(self, before: int | None = None) -> DataFrame:
+        """As :meth:`read`, with an empty frame when nothing was committed."""
         df = self.read(before)
         return self.spark.createDataFrame([], self.schema) if df is None else df
 
