@@ -7,7 +7,6 @@ local-mode session with no such setting gets a fresh temporary folder of its own
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,6 +20,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# The temporary folder of each local application that names no shared one. Spark's own settings
+# cannot hold it: `spark.checkpoint.dir` is fixed once a session runs.
+_local_roots: dict[str, str] = {}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`RECOMMENDED_CONF` for every key the session leaves unset."""
@@ -39,10 +42,10 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-    root = tempfile.mkdtemp(prefix="tidemark-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    application = spark.sparkContext.applicationId
+    if application not in _local_roots:
+        _local_roots[application] = tempfile.mkdtemp(prefix="tidemark-")
+    return _local_roots[application]
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
