@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Most labelled rows taken per class; they are fitted on the driver.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1000
 
 
 def held_out(id_column: str = "doc_id") -> Column:

@@ -1,7 +1,7 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Each line of a text is a chain of words that are toxic or not. A word's features are the word and
-its first four and five letters; the field also weighs which state follows which. Only documents
+its first five letters; the field also weighs which state follows which. Only documents
 are labelled, so training words get their labels from them: a feature that occurs after many
 different words in toxic documents, and hardly anywhere else, marks toxic words. Counting different
 contexts keeps copies of one document from passing for evidence.
@@ -15,6 +15,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,9 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def word_features(word: bytes) -> tuple[str, ...]:
-    """The word's letters in lower case, and its first four and five if it is longer."""
+    """The word's letters in lower case, and its first five if it is longer."""
     letters = NOT_LETTERS.sub("", word.decode("utf-8", "replace").lower())
-    return tuple(dict.fromkeys((letters, letters[:5] + "~", letters[:4] + "~"))) if len(letters) > 4 else (letters,)
+    return (letters, letters[:5] + "~") if len(letters) > 5 else (letters,)
 
 
 class Chains:
@@ -70,28 +72,33 @@ def _chance(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -50, 50)))
 
 
+class WordScores(dict):
+    """Log weight for the toxic state by word, worked out when a word is first seen."""
+
+    def __init__(self, weights: dict[str, float], constant: float):
+        super().__init__()
+        self.weights, self.constant = weights, constant
+
+    def __missing__(self, word: bytes) -> float:
+        score = self[word] = self.constant + sum(self.weights.get(f, 0.0) for f in word_features(word))
+        return score
+
+
 class ToxicField:
     """The trained field: weights by feature, a constant, and the weights of state changes."""
 
     def __init__(self, weights: dict[str, float], constant: float, moves: np.ndarray):
-        self.weights, self.constant, self.moves = weights, constant, moves
-        self.scores: dict[bytes, float] = {}
-
-    def score(self, word: bytes) -> float:
-        found = self.scores.get(word)
-        if found is None:
-            if len(self.scores) > KNOWN_WORDS:
-                self.scores.clear()
-            found = self.scores[word] = self.constant + sum(self.weights.get(f, 0.0) for f in word_features(word))
-        return found
+        self.scores, self.moves = WordScores(weights, constant), moves
 
     def marginals(self, texts: list[bytes | None]) -> list[np.ndarray]:
         """The probability of being toxic of every word of every text."""
         lines = [[line.split() for line in (t or b"").split(b"\n")] for t in texts]
         lengths = np.array([len(line) for text in lines for line in text], np.int64)
         chains = Chains(lengths)
+        if len(self.scores) > KNOWN_WORDS:
+            self.scores.clear()
         scores = np.empty(int(lengths.sum()))
-        scores[chains.place] = np.fromiter((self.score(w) for text in lines for line in text for w in line), float, len(scores))
+        scores[chains.place] = np.fromiter(map(self.scores.__getitem__, chain.from_iterable(chain.from_iterable(lines))), float, len(scores))
         ahead, back = chains.log_odds(scores, self.moves)
         chances = _chance(ahead + back)[chains.place]
         return np.split(chances, np.cumsum([sum(map(len, text)) for text in lines])[:-1])
@@ -104,13 +111,14 @@ def toxic_features(texts: list[bytes], labels: list[int], least_evidence: float
     probability q to the power n, whose negative logarithm must reach ``least_evidence``.
     """
     contexts = (defaultdict(set), defaultdict(set))
+    features = lru_cache(maxsize=None)(word_features)
     lengths = [1, 1]
     for text, label in zip(texts, labels):
         before = b""
         words = text.split()
         lengths[label] += len(words)
         for word in words:
-            for feature in word_features(word):
+            for feature in features(word):
                 contexts[label][feature].add(before)
             before = word
     clean, toxic = contexts
@@ -118,7 +126,7 @@ def toxic_features(texts: list[bytes], labels: list[int], least_evidence: float
     return {f for f, seen in toxic.items() if f.strip("~") and len(seen) >= enough and 20 * len(clean.get(f, ())) <= len(seen)}
 
 
-def train_field(texts: list[bytes], labels: list[int], passes: int = 40) -> ToxicField:
+def train_field(texts: list[bytes], labels: list[int], passes: int = 25) -> ToxicField:
     """Fit the field to the words' derived labels by gradient ascent on their likelihood.
 
     Without toxic texts every word scores near 0.
@@ -127,13 +135,15 @@ def train_field(texts: list[bytes], labels: list[int], passes: int = 40) -> Toxi
     lines = [(line.split(), label) for text, label in zip(texts, labels) for line in text.split(b"\n")]
     lines = [(words, label) for words, label in lines if words]
     names: dict[str, int] = {}
+    marks = lru_cache(maxsize=None)(lambda word: any(f in marked for f in word_features(word)))
+    own_features = lru_cache(maxsize=None)(lambda word: [names.setdefault(f, len(names)) for f in word_features(word)])
     owners, features, truth = [], [], []
     for words, label in lines:
         for word in words:
-            own = word_features(word)
-            features.extend(names.setdefault(f, len(names)) for f in own)
+            own = own_features(word)
+            features.extend(own)
             owners.extend([len(truth)] * len(own))
-            truth.append(label == 1 and any(f in marked for f in own))
+            truth.append(label == 1 and marks(word))
     chains = Chains(np.array([len(words) for words, _ in lines], np.int64))
     owners = chains.place[np.array(owners, np.int64)]
     features, n = np.array(features, np.int64), len(truth)
