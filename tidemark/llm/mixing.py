@@ -99,6 +99,12 @@ def in_training_order(mixed: DataFrame) -> DataFrame:
     return copies.repartitionByRange("finish_time").sortWithinPartitions("finish_time")
 
 
+def mixed_corpus(docs: DataFrame, id_column: str = "doc_id", **settings) -> DataFrame:
+    """The mix itself: the rows of ``docs`` as often as the mix takes them, in training order."""
+    packed = docs.select(id_column, "source", count_words(F.col("text")).alias("size"), F.struct("*").alias("document"))
+    return in_training_order(mix_sources(packed, id_column=id_column, **settings)).select("document.*")
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes from every document, with its source's size and target."""
     docs = read_table(spark, tables_dir, "documents")

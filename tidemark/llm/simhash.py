@@ -152,6 +152,18 @@ def near_duplicate_components(
     return prints.join(by_bits, "bits").select(id_column, "bits", "component_id")
 
 
+def without_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, most_bits: int = 4, id_column: str = "doc_id"
+) -> DataFrame:
+    """``docs`` with only the document of least id of each near-duplicate group.
+
+    Rows of equal ids stay or go together; a row without an id stays.
+    """
+    found = near_duplicate_components(docs, shingle_words, most_bits, id_column)
+    others = stored(found.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct(), "near-duplicates")
+    return docs.join(others, id_column, "left_anti")
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicate_components(read_table(spark, tables_dir, "documents"))

@@ -144,9 +144,13 @@ def with_checksums(tokens: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return rows.mapInArrow(check, f"`{id_column}` {kind}, start long, n_tokens long, ids_crc32 long")
 
 
+def tokenizer_path(folder: str | None = None) -> str:
+    """The word-level tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's place, length and checksum in the token files written from the corpus."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = new_run_folder(spark, "tokens")
-    write_tokens(read_table(spark, tables_dir, "documents"), path, tokenizer_file)
+    write_tokens(read_table(spark, tables_dir, "documents"), path, tokenizer_path(tokenizer_dir))
     return with_checksums(read_tokens(spark, path))

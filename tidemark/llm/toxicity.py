@@ -14,13 +14,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.labelled import held_out, training_sample
@@ -185,24 +184,24 @@ def _spans(text: bytes, chances: np.ndarray) -> list[dict[str, int]]:
     return [{"start": len(text[: places[r[0]][0]].decode("utf-8", "replace")), "end": len(text[: places[r[-1]][1]].decode("utf-8", "replace"))} for r in runs]
 
 
-def score_toxicity(docs: DataFrame, field: ToxicField, id_column: str = "doc_id") -> DataFrame:
-    """The id column, ``score`` (0 to 1) and ``spans``, the toxic passages' character offsets.
+def toxicity_of(text: str | Column, field: ToxicField) -> Column:
+    """A struct of ``score`` (0 to 1) and ``spans``, the toxic passages' character offsets.
 
-    A null or blank text scores 0 and has no spans. Every row comes back once.
+    A null or blank text scores 0 and has no spans.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                ids = batch.column(0)[at : at + 2000]
-                texts = batch.column("text")[at : at + 2000].cast(pa.binary()).to_pylist()
-                chances = field.marginals(texts)
-                scores = [float(c.max(initial=0.0)) for c in chances]
-                spans = pa.array([_spans(t or b"", c) for t, c in zip(texts, chances)], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(scores, pa.float64()), spans], names=[id_column, "score", "spans"])
+    @F.arrow_udf("struct<score:double,spans:array<struct<start:int,end:int>>>")
+    def score(batch: pa.Array) -> pa.Array:
+        scores, spans = [], []
+        for at in range(0, len(batch), 2000):
+            texts = batch[at : at + 2000].cast(pa.binary()).to_pylist()
+            chances = field.marginals(texts)
+            scores += [float(c.max(initial=0.0)) for c in chances]
+            spans += [_spans(t or b"", c) for t, c in zip(texts, chances)]
+        places = pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+        return pa.StructArray.from_arrays([pa.array(scores, pa.float64()), places], names=["score", "spans"])
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, "text").mapInArrow(score, f"`{id_column}` {kind}, score double, spans array<struct<start:int,end:int>>")
+    return score(text)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicField:
@@ -210,8 +209,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicField:
     return train_field(*training_sample(docs, labels, "toxic"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without those whose score reaches ``threshold``."""
+    return docs.where(toxicity_of("text", learn_toxicity(docs, labels))["score"] < threshold)
+
+
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score, verdict and offending spans of every document."""
     docs = read_table(spark, tables_dir, "documents")
-    scored = score_toxicity(docs, learn_toxicity(docs, read_table(spark, tables_dir, "labels")))
-    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "spans")
+    field = learn_toxicity(docs, read_table(spark, tables_dir, "labels"))
+    return docs.select("doc_id", held_out().alias("held_out"), toxicity_of("text", field).alias("found")).select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= THRESHOLD).cast("int").alias("predicted"), "found.spans"
+    )
