@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import read_table, split_words, stored
+from tidemark.llm.words import let, read_table, split_words, stored
 
 LEAST_DICE = 0.7
 NOT_WORDS = r"[^\p{L}\p{N}.]+|\.(?!\p{N})"
@@ -41,7 +41,7 @@ def _words(text: Column) -> Column:
 
 def _pairs(words: Column) -> Column:
     """The distinct pairs of adjoining words."""
-    return F.array_distinct(F.transform(F.slice(words, 1, F.size(words) - 1), lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1))))
+    return let(words, lambda all: F.array_distinct(F.transform(F.slice(all, 1, F.size(all) - 1), lambda w, i: F.concat_ws(" ", w, F.get(all, i + 1)))))
 
 
 def find_licenses(

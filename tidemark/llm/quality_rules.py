@@ -8,12 +8,10 @@ Everything runs as built-in expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import read_table, split_words, stored
+from tidemark.llm.words import let, read_table, split_words, stored
 
 BUCKETS = 1 << 16
 REPEAT_WINDOW = 5
@@ -56,11 +54,6 @@ def bucket_log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_column: str =
     return table.select(F.transform("ratios", lambda r: r["ratio"] + F.col("scale")).alias("log_ratios"))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is computed once however often the body uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _covered(hashes: Column) -> Column:
     """How many words the windows cover that have an equal one elsewhere in the text."""
     width = F.lit(REPEAT_WINDOW)
@@ -74,7 +67,7 @@ def _covered(hashes: Column) -> Column:
 
     ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     return F.aggregate(
-        _let(ordered, starts),
+        let(ordered, starts),
         F.struct(F.lit(0).alias("n"), (-width).alias("last")),
         lambda sum, at: F.struct((sum["n"] + F.least(at - sum["last"], width)).alias("n"), at.alias("last")),
         lambda sum: sum["n"],
@@ -84,8 +77,8 @@ def _covered(hashes: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in five-word windows that the text has twice or more."""
     at = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashes = F.transform(at, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(REPEAT_WINDOW)]))
-    repeats = _let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered(h)).otherwise(0))
+    hashes = let(words, lambda w: F.transform(at, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(REPEAT_WINDOW)])))
+    repeats = let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _covered(h)).otherwise(0))
     return F.when(F.size(words) > REPEAT_WINDOW, repeats).otherwise(0)
 
 
@@ -97,7 +90,7 @@ def text_statistics(docs: DataFrame, log_ratios: DataFrame) -> DataFrame:
     Null and blank texts have zero counts and log ratio 0.
     """
     words = F.col("_words")
-    buckets = F.concat(F.transform(words, _word_bucket), F.transform(words, lambda w, i: _pair_bucket(w, F.get(words, i + 1))))
+    buckets = F.concat(F.transform(words, _word_bucket), let(words, lambda all: F.transform(all, lambda w, i: _pair_bucket(w, F.get(all, i + 1)))))
     total = F.aggregate(buckets, F.lit(0.0), lambda sum, bucket: sum + F.get("_log_ratios", bucket))
     lines = F.col("_lines")
     return (

@@ -5,6 +5,8 @@ Words are runs of characters other than ASCII white space, unchanged. A null tex
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def count_words(text: Column) -> Column:
     return F.size(split_words(text)).cast("long")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, computed once per row however often ``body`` uses it.
+
+    A lambda that refers to an outer column would compute that column for every element again if
+    the optimiser replaced the column by its expression.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(spark, tables_dir, name))
 
