@@ -26,34 +26,56 @@ from tidemark.session import new_run_folder
 END_OF_DOCUMENT = 2
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 1_000_000
 
 
 class WordEncoder(dict):
     """Little-endian ids by word, for a tokenizer that drops white space and never merges over it.
 
     Under such a tokenizer a text's ids are its words' ids in a row, so every worker encodes a
-    word once. The table starts over when it holds ``KNOWN_WORDS`` words, which bounds its memory.
+    word once. It must also part letters from punctuation, as tokenizers of words do: a full stop
+    or comma after a letter or digit is then encoded apart, and words of letters alone skip the
+    search for places to part them. The table starts over when it holds ``KNOWN_WORDS`` words,
+    which bounds its memory.
     """
 
     def __init__(self, path: str):
         super().__init__()
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.letters = Tokenizer.from_file(path)
+        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def learn(self, words: Iterable[bytes]) -> None:
         if len(self) > KNOWN_WORDS:
             self.clear()
-        new = [w for w in words if w not in self]
-        if not new:
+        ended, alone = [], set()
+        for word in words:
+            if word in self:
+                continue
+            stem = word.rstrip(b".,")
+            if stem and len(stem) < len(word) and stem.decode("utf-8", "replace")[-1].isalnum():
+                ended.append((word, stem, word[len(stem) :]))
+                alone.update(ended[-1][1:])
+            else:
+                alone.add(word)
+        new = [(word, word.decode("utf-8", "replace")) for word in alone if word not in self]
+        self._encode(self.letters, [pair for pair in new if pair[1].lower().isalpha()])
+        self._encode(self.tokenizer, [pair for pair in new if not pair[1].lower().isalpha()])
+        for word, stem, end in ended:
+            self[word] = self[stem] + self[end]
+
+    def _encode(self, tokenizer, words: list[tuple[bytes, str]]) -> None:
+        if not words:
             return
-        encoded = self.tokenizer.encode([w.decode("utf-8", "replace") for w in new], is_pretokenized=True, add_special_tokens=False)
+        encoded = tokenizer.encode([text for _, text in words], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, "<u4")
         owners = np.array(encoded.word_ids, np.int64)
-        ends = np.searchsorted(owners, np.arange(len(new)), side="right")
+        ends = np.searchsorted(owners, np.arange(len(words)), side="right")
         data, start = ids.tobytes(), 0
-        for word, end in zip(new, ends.tolist()):
+        for (word, _), end in zip(words, ends.tolist()):
             self[word] = data[start : 4 * end]
             start = 4 * end
 
