@@ -41,7 +41,7 @@ def _words(text: Column) -> Column:
 
 def _pairs(words: Column) -> Column:
     """The distinct pairs of adjoining words."""
-    return let(words, lambda all: F.array_distinct(F.transform(F.slice(all, 1, F.size(all) - 1), lambda w, i: F.concat_ws(" ", w, F.get(all, i + 1)))))
+    return let(words, lambda all: F.array_distinct(F.transform(F.slice(all, 1, F.greatest(F.size(all) - 1, F.lit(0))), lambda w, i: F.concat_ws(" ", w, F.get(all, i + 1)))))
 
 
 def find_licenses(
