@@ -7,7 +7,7 @@ from decimal import Decimal
 
 
 from tidemark.functions.columns import run_timestamp
-from tidemark.operators.consolidate import consolidate_purchases
+from tidemark.operators.consolidate import latest_states
 from tidemark.operators.gmv import build_snapshot, daily_gmv, gmv_series, strict_daily_gmv
 from tidemark.operators.scd2 import merge_snapshot
 from tidemark.plans.quality import duplicate_current_keys
@@ -38,7 +38,7 @@ def _logs(spark, purchases, items, extras):
 
 def test_released_purchase_without_item_counts_with_null_gmv(spark):
     p, i, e = _logs(spark, [_purchase(1, 99, D(2023, 1, 5), D(2023, 1, 6))], [], [_extra(1, "nacional")])
-    rows = daily_gmv(consolidate_purchases(p, i, e)).collect()
+    rows = daily_gmv(*latest_states(p, i, e)).collect()
     assert [(r.gmv_daily, r.transaction_count) for r in rows] == [(None, 1)]
 
 
@@ -49,7 +49,7 @@ def test_quantity_never_multiplies_and_large_values_stay_exact(spark):
         [_item(10, "1234567.89", qty=3), _item(11, "0.01", qty=10)],
         [_extra(1, "nacional"), _extra(2, "nacional")],
     )
-    (row,) = daily_gmv(consolidate_purchases(p, i, e)).collect()
+    (row,) = daily_gmv(*latest_states(p, i, e)).collect()
     assert row.gmv_daily == Decimal("1234567.90") and row.transaction_count == 2
 
 
@@ -79,7 +79,7 @@ def test_missing_and_null_subsidiaries(spark):
         [_item(10, "1.00"), _item(11, "2.00"), _item(12, "4.00")],
         [_extra(2, None), _extra(3, "nacional", ts=T(2023, 1, 5, 11)), _extra(3, None, ts=T(2023, 1, 6, 11))],
     )
-    lenient = {(r.subsidiary, r.gmv_daily) for r in daily_gmv(consolidate_purchases(p, i, e)).collect()}
+    lenient = {(r.subsidiary, r.gmv_daily) for r in daily_gmv(*latest_states(p, i, e)).collect()}
     assert lenient == {("nao_informado", Decimal("7.00"))}
     strict = {(r.subsidiary, r.gmv_daily) for r in strict_daily_gmv(p, i, e).collect()}
     assert strict == {(None, Decimal("6.00"))}

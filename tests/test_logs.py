@@ -19,6 +19,7 @@ CASES = [
     (logs.default_subsidiary, logs.DEFAULT_SUBSIDIARY_SQL),
     (logs.consolidate_purchases, logs.CONSOLIDATED_PURCHASES_SQL),
     (logs.gmv_daily, logs.DAILY_GMV_SQL),
+    (logs.producer_gmv_daily, logs.PRODUCER_DAILY_GMV_SQL),
     (logs.gmv_accumulated, logs.RUNNING_GMV_SQL),
     (logs.scd2_stamp, logs.STAMPED_SNAPSHOT_SQL),
     (logs.gmv_inner_join, logs.STRICT_DAILY_GMV_SQL),
@@ -33,6 +34,13 @@ def test_matches_reference_sql(spark, request, where, query, sql):
     assert n > 0
 
 
+def test_producers_add_up_to_subsidiaries(spark, sf001):
+    def per_day(df):
+        return {r[0]: (r[1], r[2]) for r in df.groupBy("reference_date").agg({"gmv_daily": "sum", "transaction_count": "sum"}).collect()}
+
+    assert per_day(logs.producer_gmv_daily(spark, sf001)) == per_day(logs.gmv_daily(spark, sf001))
+
+
 def test_logs_read_by_table_name_match_reads_by_path(spark, sf001):
     from tidemark.sources.tables import Tables, tables_at
 

@@ -57,8 +57,7 @@ def test_reports_read_only_the_columns_they_use(spark, sf001):
 
 
 @pytest.mark.parametrize(
-    "query", [rankings.top_products_per_producer, profiling.cdc_hot_keys, history.top_gmv_days],
-    ids=["products_per_producer", "hot_keys", "top_days"],
+    "query", [rankings.top_products_per_producer, history.top_gmv_days], ids=["products_per_producer", "top_days"]
 )
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001, query):
     plan = _plan(query(spark, sf001))
@@ -67,6 +66,8 @@ def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001, query):
 
 def test_global_top_k_keeps_k_rows_per_task(spark, sf001):
     assert "TakeOrderedAndProject" in _plan(rankings.top_producers(spark, sf001))
+    # One ordered limit per log, also for a k beyond the threshold of Spark's grouped limit.
+    assert _plan(profiling.cdc_hot_keys(spark, sf001, k=2000)).count("TakeOrderedAndProject") >= 3
 
 
 def test_as_of_read_prunes_later_partitions(spark, sf001, tmp_path):

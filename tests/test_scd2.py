@@ -14,7 +14,8 @@ from tidemark.functions.columns import run_timestamp
 from tidemark.operators.gmv import build_snapshot
 from tidemark.operators.scd2 import backfill_snapshots, fold_snapshots, merge_snapshot, visible_as_of
 from tidemark.plans import jobs
-from tidemark.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
+from tidemark.schemas import EXTRA_INFO_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, PRODUCT_ITEM_SCHEMA, PURCHASE_SCHEMA
+from tidemark.sources.store import HistoryStore
 from tidemark.sources.tables import tables_at
 
 
@@ -116,9 +117,9 @@ def test_rebuild_in_chunks_resumes_with_same_result(spark, sf001, tmp_path):
 def test_daily_run_is_idempotent_and_rejects_old_dates(spark, sf001, tmp_path):
     root = str(tmp_path / "store")
     run_ts = dt.datetime(2024, 1, 1, 6)
-    h1 = jobs.gmv_daily_run(spark, sf001, run_day=D(2024, 1, 1), run_ts=run_ts, store_root=root)
+    h1 = jobs.gmv_daily_run(spark, sf001, run_day=D(2024, 1, 2), run_ts=run_ts, store_root=root)
     rows1 = sorted(map(tuple, h1.collect()))
-    h2 = jobs.gmv_daily_run(spark, sf001, run_day=D(2024, 1, 1), run_ts=run_ts, store_root=root)
+    h2 = jobs.gmv_daily_run(spark, sf001, run_day=D(2024, 1, 2), run_ts=run_ts, store_root=root)
     assert rows1 == sorted(map(tuple, h2.collect()))
     with pytest.raises(ValueError):
         jobs.scd2_merge(spark, sf001, snapshot_date=D(2023, 6, 30), run_ts=run_ts, store_root=root)
@@ -138,10 +139,10 @@ def test_command_line_runs_a_daily_run(spark, sf001, tmp_path):
     from tidemark.__main__ import parser, run
 
     root = str(tmp_path / "cli")
-    args = parser().parse_args(["daily-run", "--tables", sf001, "--store", root, "--run-day", "2024-01-01"])
+    args = parser().parse_args(["daily-run", "--tables", sf001, "--store", root, "--run-day", "2024-01-02"])
     line = run(spark, args)
     assert line.startswith("daily-run: ") and root in line
-    assert jobs.open_store(spark, "x", root).last_merged_snapshot() == D(2023, 12, 31)
+    assert jobs.open_store(spark, "x", root).last_merged_snapshot() == D(2024, 1, 1)
 
 
 def test_backfill_with_a_shared_item_whose_value_keeps_changing(spark):
@@ -197,3 +198,39 @@ def test_snapshot_defaults_to_yesterday_and_the_clock(spark, sf001, tmp_path):
     yesterday = dt.date.today() - dt.timedelta(days=1)
     assert rows and all(r.snapshot_date == yesterday and r.valid_from == yesterday for r in rows)
     assert all(before <= r.created_at <= after and r.created_at == r.updated_at for r in rows)
+
+
+def test_merge_into_an_adopted_history_rejects_its_latest_date(spark, sf001, tmp_path):
+    latest = spark.read.parquet(f"{sf001}/gmv_history.parquet").agg({"snapshot_date": "max"}).first()[0]
+    with pytest.raises(ValueError, match="not later"):
+        jobs.scd2_merge(spark, sf001, snapshot_date=latest, store_root=str(tmp_path / "store"))
+
+
+def test_two_switches_to_one_version_conflict(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "store"))
+    store.switch_history(str(tmp_path / "a"), 3)
+    with pytest.raises(Exception, match="exist"):
+        store.switch_history(str(tmp_path / "b"), 3)
+    assert store.current_location() == str(tmp_path / "a")
+
+
+def test_backfill_keeps_the_newest_image_when_an_older_one_is_delivered_late(spark):
+    def at(day):
+        return dt.datetime(2023, 1, day)
+
+    purchase = spark.createDataFrame(
+        [
+            (at(5), dt.date(2023, 1, 5), 1, 1, 10, dt.date(2023, 1, 1), dt.date(2023, 1, 4), 7, None, "complete"),
+            (at(3), dt.date(2023, 1, 20), 1, 1, 10, dt.date(2023, 1, 1), None, 7, None, "waiting_payment"),
+        ],
+        PURCHASE_SCHEMA,
+    )
+    item = spark.createDataFrame([(at(1), dt.date(2023, 1, 1), 10, None, 1, 1, Decimal("5.00"))], PRODUCT_ITEM_SCHEMA)
+    extra = spark.createDataFrame([(at(1), dt.date(2023, 1, 1), 1, None, "nacional")], EXTRA_INFO_SCHEMA)
+    rows = backfill_snapshots(purchase, item, extra, [dt.date(2023, 1, 10), dt.date(2023, 1, 31)]).collect()
+    assert sorted((r.snapshot_date.day, r.gmv_daily) for r in rows) == [(10, Decimal("5.00")), (31, Decimal("5.00"))]
+
+
+def test_no_dates_give_no_snapshots(spark, sf0001):
+    assert jobs.gmv_backfill(spark, sf0001, dates=[]).count() == 0
+    assert jobs.scd2_history(spark, sf0001, dates=[]).count() == 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.cdc import latest_purchases
 from tidemark.operators.gmv import gmv_series
+from tidemark.plans import logs
 from tidemark.schemas import LOG_SCHEMAS
 from tidemark.sources.tables import tables_at
 from tidemark.streaming import cdc_fold, gmv_stream
@@ -96,3 +97,16 @@ def test_gmv_stream_resumes_after_a_stop(spark, sf001, tmp_path):
     gmv_stream.start_gmv_stream(spark, str(src), store).awaitTermination()
     assert partial > 0
     assert _same(gmv_stream.current_series(spark, store), gmv_series(t.purchase(), t.product_item(), t.extra_info()))
+
+
+def test_streams_read_tables_stored_as_folders_of_files(spark, sf0001, tmp_path):
+    for name in ("purchase", "product_item", "purchase_extra_info"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    folded = cdc_fold.cdc_incremental(spark, str(tmp_path))
+    assert folded.count() > 0
+    assert folded.exceptAll(logs.cdc_latest(spark, sf0001)).count() == 0
+    assert logs.cdc_latest(spark, sf0001).exceptAll(folded).count() == 0
+    series = gmv_stream.gmv_streaming(spark, str(tmp_path))
+    columns = series.columns
+    assert series.exceptAll(logs.gmv_accumulated(spark, sf0001).select(*columns)).count() == 0
+    assert series.count() == logs.gmv_accumulated(spark, sf0001).count()

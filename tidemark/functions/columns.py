@@ -68,13 +68,15 @@ def zorder_value(ranks: list[Column], bits: int) -> Column:
     """Interleave the low ``bits`` bits of each non-negative rank into one Z-order value.
 
     Bit ``b`` of column ``i`` lands at position ``b * len(ranks) + (len(ranks) - 1 - i)``, so the
-    first column is the most significant within each bit plane.
+    first column is the most significant within each bit plane. If all bits of all columns don't
+    fit the 63 bits of the value, each column's lowest bits are left out.
     """
     n = len(ranks)
+    kept = min(bits, 63 // n)
     z = F.lit(0).cast("long")
-    for b in range(bits):
+    for b in range(kept):
         for i, r in enumerate(ranks):
-            bit = F.shiftright(r.cast("long"), b).bitwiseAND(F.lit(1))
+            bit = F.shiftright(r.cast("long"), b + bits - kept).bitwiseAND(F.lit(1))
             z = z.bitwiseOR(F.shiftleft(bit, b * n + (n - 1 - i)))
     return z
 

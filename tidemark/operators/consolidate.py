@@ -4,8 +4,10 @@ The purchase and extra-info states both come out of an aggregation on ``purchase
 join reuses that hash partitioning instead of shuffling again; only the item join re-shuffles the
 purchases, on ``prod_item_id``. Both joins are left joins: a purchase is never lost because its
 item or its subsidiary is missing. No side is broadcast by hint, since every state grows with the
-number of purchases; adaptive execution picks a broadcast at run time when a side is small and
-splits a skewed ``prod_item_id`` shared by many purchases.
+number of purchases; adaptive execution picks a broadcast at run time when a side is small.
+Purchases without an item id are spread over all tasks. Reports that only add up values count the
+purchases of an item first (:func:`item_values`), so a widely shared item reaches the join as one row
+per group.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import subsidiary_or_default
 from tidemark.operators.cdc import latest_extra_info, latest_items, latest_purchases
+from tidemark.schemas import MONEY
 
 # Columns each reduction needs: time, key and tie-breaks, plus what the consumers read.
 PURCHASE_COLUMNS = [
@@ -43,8 +46,23 @@ def latest_states(purchase: DataFrame, product_item: DataFrame, extra_info: Data
 
 def attach_items(purchases: DataFrame, items: DataFrame) -> DataFrame:
     """Every purchase with its latest item's product, quantity and value (null when unknown)."""
-    i = items.select("prod_item_id", "product_id", "item_quantity", "purchase_value")
-    return purchases.join(i, "prod_item_id", "left")
+    i = items.select("prod_item_id", "product_id", "item_quantity", "purchase_value", F.lit(0).alias("_spread"))
+    spread = F.when(F.col("prod_item_id").isNull(), F.pmod(F.xxhash64("purchase_id"), F.lit(4096)).cast("int")).otherwise(0)
+    return purchases.withColumn("_spread", spread).join(i, ["prod_item_id", "_spread"], "left").drop("_spread")
+
+
+def item_values(purchases: DataFrame, items: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """``keys``, ``gmv_daily`` and ``transaction_count`` over ``purchases`` by their items' values.
+
+    Purchases are counted per item and group before they meet the items. A purchase whose item or
+    value is unknown counts without adding value (``how="inner"`` leaves out unknown items); a group without any value has a null sum.
+    """
+    counted = purchases.groupBy("prod_item_id", *keys).agg(F.count(F.lit(1)).alias("_purchases"))
+    valued = counted.join(items.select("prod_item_id", "purchase_value"), "prod_item_id", how)
+    return valued.groupBy(*keys).agg(
+        F.sum(F.col("purchase_value") * F.col("_purchases")).cast(MONEY).alias("gmv_daily"),
+        F.sum("_purchases").alias("transaction_count"),
+    )
 
 
 def join_purchase_item(purchase: DataFrame, product_item: DataFrame) -> DataFrame:

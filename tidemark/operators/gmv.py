@@ -15,24 +15,21 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_lit, surrogate_key, ts_lit
 from tidemark.operators.cdc import known_by, released
-from tidemark.operators.consolidate import consolidate_states, latest_states
+from tidemark.operators.consolidate import attach_subsidiary, item_values, latest_states
 from tidemark.schemas import HISTORY_COLUMNS, MONEY
 
 
-def daily_gmv(consolidated: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
-    """``reference_date, subsidiary, gmv_daily, transaction_count`` over released purchases.
+def daily_gmv(purchases: DataFrame, items: DataFrame, extra: DataFrame) -> DataFrame:
+    """``reference_date, subsidiary, gmv_daily, transaction_count`` over released purchases, from the
+    latest states."""
+    sold = attach_subsidiary(released(purchases.select("purchase_id", "prod_item_id", "order_date", "release_date")), extra)
+    return item_values(sold.withColumnRenamed("order_date", "reference_date"), items, ["reference_date", "subsidiary"])
 
-    ``extra_keys`` are grouped on as well (a snapshot date when many snapshots are built at once).
-    """
-    keys = [*(extra_keys or []), F.col("order_date").alias("reference_date"), "subsidiary"]
-    return (
-        released(consolidated)
-        .groupBy(*keys)
-        .agg(
-            F.sum("purchase_value").cast(MONEY).alias("gmv_daily"),
-            F.count(F.lit(1)).alias("transaction_count"),
-        )
-    )
+
+def producer_daily_gmv(purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """``reference_date, producer_id, gmv_daily, transaction_count`` over released purchases."""
+    sold = released(purchases.select("producer_id", "prod_item_id", F.col("order_date").alias("reference_date"), "release_date"))
+    return item_values(sold, items, ["reference_date", "producer_id"])
 
 
 def with_running_gmv(daily: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
@@ -73,8 +70,7 @@ def stamp_snapshot(series: DataFrame, snapshot_date: dt.date | Column, run_ts: d
 
 def gmv_series(purchase: DataFrame, product_item: DataFrame, extra_info: DataFrame) -> DataFrame:
     """The running daily GMV series over the latest state of the three logs."""
-    consolidated = consolidate_states(*latest_states(purchase, product_item, extra_info))
-    return with_running_gmv(daily_gmv(consolidated))
+    return with_running_gmv(daily_gmv(*latest_states(purchase, product_item, extra_info)))
 
 
 def build_snapshot(
@@ -95,11 +91,7 @@ def strict_daily_gmv(purchase: DataFrame, product_item: DataFrame, extra_info: D
     The subsidiary is taken as stored, with no default, so a null subsidiary is its own group.
     """
     p, i, e = latest_states(purchase, product_item, extra_info)
-    joined = (
-        released(p.select("purchase_id", "prod_item_id", "order_date", "release_date"))
-        .join(e.select("purchase_id", "subsidiary"), "purchase_id", "inner")
-        .join(i.select("prod_item_id", "purchase_value"), "prod_item_id", "inner")
-    )
-    return joined.groupBy(F.col("order_date").alias("reference_date"), "subsidiary").agg(
-        F.sum("purchase_value").cast(MONEY).alias("gmv_daily")
+    sold = released(p.select("purchase_id", "prod_item_id", F.col("order_date").alias("reference_date"), "release_date")).join(
+        e.select("purchase_id", "subsidiary"), "purchase_id"
     )
+    return item_values(sold, i, ["reference_date", "subsidiary"], how="inner").drop("transaction_count")

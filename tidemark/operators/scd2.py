@@ -251,14 +251,15 @@ def _image_buckets(
     """
     key = LOG_KEYS[name]
     rows = log.where(F.col("transaction_date") <= date_lit(dates[-1])).select("transaction_date", *columns)
-    late = rows.where(F.col("transaction_date") > date_lit(dates[0])).join(
-        F.broadcast(calendar), "transaction_date", "inner"
-    )
-    early = rows.where(F.col("transaction_date") <= date_lit(dates[0])).withColumn("_bucket", F.lit(0))
-    bucketed = early.unionByName(late).drop("transaction_date")
+    # Days up to the first snapshot are not in the calendar and belong to index 0.
+    bucketed = rows.join(F.broadcast(calendar), "transaction_date", "left").drop("transaction_date")
+    bucketed = bucketed.withColumn("_bucket", F.coalesce("_bucket", F.lit(0)))
     payload = [c for c in columns if c != key]
     order = image_order(bucketed.select(*columns), key, LOG_TIE_BREAKS[name], "transaction_datetime")
-    winners = bucketed.groupBy(key, "_bucket").agg(F.max(F.struct(*order)).alias("_w"))
+    newest = bucketed.groupBy(key, "_bucket").agg(F.max(F.struct(*order)).alias("_w"))
+    # A late delivery may carry an older image, which must not replace the one in force.
+    known = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    winners = newest.withColumn("_w", F.max("_w").over(known))
     return winners.select(key, *[F.col(f"_w.{c}").alias(c) for c in payload], F.col("_bucket").alias("_start"))
 
 

@@ -211,7 +211,7 @@ def gmv_backfill(
     chunk_size: int = DEFAULT_CHUNK_DAYS,
 ) -> DataFrame:
     """Snapshots of many past dates, each from the events known by then, stored and read back."""
-    dates = sorted(set(dates or default_backfill_dates()))
+    dates = sorted(set(default_backfill_dates() if dates is None else dates))
     store = open_store(spark, "backfill", store_root)
     store_backfill(store, tables_at(spark, tables_dir), dates, chunk_size)
     return store.read_snapshots().where(F.col("snapshot_date").isin([date_lit(d) for d in dates]))
@@ -227,8 +227,10 @@ def scd2_history(
 
     The snapshots of ``dates`` are produced by the backfill first when the store lacks them.
     """
-    dates = sorted(set(dates or default_backfill_dates()))
+    dates = sorted(set(default_backfill_dates() if dates is None else dates))
     store = open_store(spark, "history", store_root)
+    if not dates:
+        return store.read_history()
     stored = set(store.recorded_snapshot_dates())
     missing = [d for d in dates if d not in stored]
     if missing:

@@ -96,6 +96,15 @@ SELECT reference_date, subsidiary, gmv_daily,
 FROM ({DAILY_GMV_SQL})
 """
 
+PRODUCER_DAILY_GMV_SQL = f"""
+SELECT order_date AS reference_date, producer_id,
+       CAST(SUM(purchase_value) AS DECIMAL(18,2)) AS gmv_daily,
+       CAST(COUNT(*) AS BIGINT) AS transaction_count
+FROM ({JOIN_PURCHASE_ITEM_SQL})
+WHERE release_date IS NOT NULL
+GROUP BY order_date, producer_id
+"""
+
 STAMPED_SNAPSHOT_SQL = f"""
 SELECT concat_ws('_', strftime(reference_date, '%Y-%m-%d'), subsidiary, '2024-06-30') AS sk_gmv,
        reference_date, subsidiary, gmv_daily, gmv_accumulated, transaction_count,
@@ -180,7 +189,14 @@ def consolidate_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gmv_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily GMV and released-purchase count per order date and subsidiary."""
     t = tables_at(spark, tables_dir)
-    return gmv.daily_gmv(consolidate.consolidate_purchases(t.purchase(), t.product_item(), t.extra_info()))
+    return gmv.daily_gmv(*consolidate.latest_states(t.purchase(), t.product_item(), t.extra_info()))
+
+
+def producer_gmv_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily GMV and released-purchase count per order date and producer, for revenue shares."""
+    t = tables_at(spark, tables_dir)
+    purchases, items, _ = consolidate.latest_states(t.purchase(), t.product_item(), t.extra_info())
+    return gmv.producer_daily_gmv(purchases, items)
 
 
 def gmv_accumulated(spark: SparkSession, tables_dir: str) -> DataFrame:

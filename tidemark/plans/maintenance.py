@@ -150,13 +150,11 @@ def schema_evolution_read(
     t.history().write.mode("errorifexists").partitionBy("snapshot_date").parquet(path)
     snap = build_snapshot(t.purchase(), t.product_item(), t.extra_info(), snapshot_date, run_ts)
     (
-        snap.withColumn("job_version", F.lit(job_version)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path)
+        snap.withColumn("job_version", F.lit(job_version))
+        .write.mode("append").partitionBy("snapshot_date").parquet(path)
     )
     both = spark.read.option("mergeSchema", "true").parquet(path)
-    return both.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields], "job_version").orderBy(
-        F.col("job_version").asc_nulls_first()
-    )
+    return both.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields], "job_version")
 
 
 def compact_partitions(

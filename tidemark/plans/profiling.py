@@ -40,11 +40,13 @@ def hot_keys(logs: list[tuple[str, DataFrame]], k: int) -> DataFrame:
         c = df.groupBy(F.col(key).alias("natural_key")).agg(F.count(F.lit(1)).alias("images")).withColumn(
             "source", F.lit(name)
         )
+        # An ordered limit per log leaves k rows to number, however many keys there are.
+        c = c.orderBy(F.col("images").desc(), F.col("natural_key").asc_nulls_last()).limit(k)
         t = df.agg(F.count(F.lit(1)).alias("_rows")).withColumn("source", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
         totals = t if totals is None else totals.unionByName(t)
     w = Window.partitionBy("source").orderBy(F.col("images").desc(), F.col("natural_key").asc_nulls_last())
-    top = counts.withColumn("key_rank", F.row_number().over(w)).where(F.col("key_rank") <= k)
+    top = counts.withColumn("key_rank", F.row_number().over(w))
     # One row per log: a broadcast whose size is fixed by the number of logs.
     return top.join(F.broadcast(totals), "source").select(
         "source",
@@ -115,6 +117,8 @@ def reassignments(extra_info: DataFrame) -> DataFrame:
     (purchase, time, subsidiary) sit next to each other and never count as a change, so a partial
     aggregate collapses them first.
     """
+    # The day of the image itself: an image may be delivered under another log date.
+    extra_info = extra_info.withColumn("transaction_date", F.to_date("transaction_datetime"))
     distinct_images = extra_info.groupBy("purchase_id", "transaction_date", "transaction_datetime", "subsidiary").agg(
         F.count(F.lit(1)).alias("_n")
     )

@@ -163,10 +163,10 @@ def delivery_metrics(logs: list[tuple[str, DataFrame]], run_date: dt.date) -> Da
     out = None
     for name, df in logs:
         td = F.col("transaction_date")
-        row = df.agg(
+        row = df.where(td <= d).agg(
             F.count_if(td == d).cast("long").alias("rows_in_run"),
-            F.count_if(td <= d).cast("long").alias("rows_known"),
-            F.max(F.when(td <= d, td)).alias("latest_date"),
+            F.count(F.lit(1)).cast("long").alias("rows_known"),
+            F.max(td).alias("latest_date"),
         ).select(
             F.lit(name).alias("source"),
             "rows_in_run",

@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,19 +164,14 @@ class HistoryStore:
 
     # -- history -----------------------------------------------------------------------------
 
-    def _switches(self) -> list[tuple[int, int, str]]:
-        out = []
-        for name in names_in(self.spark, self.switches_path):
-            parts = name.split("-")
-            if len(parts) == 2 and parts[0].isdigit() and parts[1].isdigit():
-                out.append((int(parts[0]), int(parts[1]), name))
-        return sorted(out)
+    def _switches(self) -> list[tuple[int, str]]:
+        return sorted((int(name), name) for name in names_in(self.spark, self.switches_path) if name.isdigit())
 
     def _last_switch(self) -> tuple[str, dt.date | None] | None:
         switches = self._switches()
         if not switches:
             return None
-        location, last = read_text(self.spark, f"{self.switches_path}/{switches[-1][2]}").split("\n")
+        location, last = read_text(self.spark, f"{self.switches_path}/{switches[-1][1]}").split("\n")
         return location, (dt.date.fromisoformat(last) if last else None)
 
     def current_location(self) -> str | None:
@@ -225,10 +219,14 @@ class HistoryStore:
         return location
 
     def switch_history(self, location: str, version: int | None = None, last_snapshot: dt.date | None = None) -> None:
-        """Make ``location`` the history table, recording the latest snapshot date it holds."""
+        """Make ``location`` the history table, recording the date that this store merged last.
+
+        The marker is named by its version alone, so of two runs that made the same version the
+        second fails instead of undoing the first.
+        """
         version = self._next_version() if version is None else version
         text = f"{location}\n{'' if last_snapshot is None else last_snapshot.isoformat()}"
-        write_text(self.spark, f"{self.switches_path}/{version:06d}-{time.time_ns():020d}", text)
+        write_text(self.spark, f"{self.switches_path}/{version:06d}", text)
 
     def register(self, table: str) -> None:
         """Point catalog table ``table`` at the current history, so that SQL users read the table
@@ -258,13 +256,11 @@ class HistoryStore:
 
         The dataset is only read; every later version is written to a new location.
         """
-        top = read_history_dataset(self.spark, location).agg(F.max("snapshot_date")).first()[0]
-        self.switch_history(location, 0, top)
+        self.switch_history(location, 0)
 
     def import_history(self, history: DataFrame) -> str:
         """Store an existing history table as the first version of this store's table."""
-        top = history.agg(F.max("snapshot_date")).first()[0]
-        return self.replace_history(history, last_snapshot=top)
+        return self.replace_history(history)
 
     def latest_stored_snapshot(self) -> dt.date | None:
         """Greatest snapshot date present in the history table."""

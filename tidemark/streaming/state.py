@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tidemark.operators.cdc import latest_of
 from tidemark.schemas import LOG_SCHEMAS
 from tidemark.sources.files import is_folder, names_in, write_text
+from tidemark.sources.tables import dataset_path
 
 
 class Commits:
@@ -85,14 +86,14 @@ class BatchState:
 def log_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of the change log ``name`` with its declared schema.
 
-    New files are picked up anywhere below ``<source_dir>/<name>/`` when that folder exists (an
-    upstream writer may land a whole folder per delivery), otherwise from files called
-    ``<name>.parquet`` directly in ``source_dir``.
+    When the log is a folder, ``<source_dir>/<name>.parquet`` or ``<source_dir>/<name>`` as for
+    batch reads, new files are picked up anywhere below it (an upstream writer may land a whole
+    folder per delivery); otherwise the log is the file ``<name>.parquet``.
     """
     reader = spark.readStream.schema(LOG_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    folder = f"{source_dir.rstrip('/')}/{name}"
+    folder = dataset_path(spark, source_dir, name)
     if is_folder(spark, folder):
         return reader.option("recursiveFileLookup", "true").parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
