@@ -13,7 +13,8 @@ most toxic word, and adjoining words above one half form the offending spans.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from array import array
+from collections import Counter
 from functools import lru_cache
 from itertools import chain
 
@@ -109,20 +110,24 @@ def toxic_features(texts: list[bytes], labels: list[int], least_evidence: float
     How many is enough depends on the share q of toxic text: n words in toxic texts by chance have
     probability q to the power n, whose negative logarithm must reach ``least_evidence``.
     """
-    contexts = (defaultdict(set), defaultdict(set))
     features = lru_cache(maxsize=None)(word_features)
     lengths = [1, 1]
+    counts: Counter[str] = Counter()
     for text, label in zip(texts, labels):
-        before = b""
         words = text.split()
         lengths[label] += len(words)
-        for word in words:
+        if label == 1:
+            counts.update(f for word in words for f in features(word))
+    enough = least_evidence / -np.log(lengths[1] / sum(lengths))
+    contexts = {f: (set(), set()) for f, n in counts.items() if n >= enough and f.strip("~")}
+    for text, label in zip(texts, labels):
+        before = b""
+        for word in text.split():
             for feature in features(word):
-                contexts[label][feature].add(before)
+                if feature in contexts:
+                    contexts[feature][label].add(before)
             before = word
-    clean, toxic = contexts
-    enough = least_evidence / -np.log(lengths[1] / sum(lengths))
-    return {f for f, seen in toxic.items() if f.strip("~") and len(seen) >= enough and 20 * len(clean.get(f, ())) <= len(seen)}
+    return {f for f, (clean, toxic) in contexts.items() if len(toxic) >= enough and 20 * len(clean) <= len(toxic)}
 
 
 def train_field(texts: list[bytes], labels: list[int], passes: int = 25) -> ToxicField:
@@ -136,18 +141,18 @@ def train_field(texts: list[bytes], labels: list[int], passes: int = 25) -> Toxi
     names: dict[str, int] = {}
     marks = lru_cache(maxsize=None)(lambda word: any(f in marked for f in word_features(word)))
     own_features = lru_cache(maxsize=None)(lambda word: [names.setdefault(f, len(names)) for f in word_features(word)])
-    owners, features, truth = [], [], []
+    owners, features, truth = array("i"), array("i"), array("b")
     for words, label in lines:
         for word in words:
             own = own_features(word)
             features.extend(own)
-            owners.extend([len(truth)] * len(own))
+            owners.extend(len(truth) for _ in own)
             truth.append(label == 1 and marks(word))
     chains = Chains(np.array([len(words) for words, _ in lines], np.int64))
-    owners = chains.place[np.array(owners, np.int64)]
+    owners = chains.place[np.frombuffer(owners, np.int32)] if owners else np.zeros(0, np.int64)
     features, n = np.array(features, np.int64), len(truth)
     states = np.zeros(n)
-    states[chains.place] = truth
+    states[chains.place] = np.array(truth)
     follows = np.concatenate([np.zeros(0, np.int64), *[np.arange(a, a + m) for a, m in zip(chains.starts[1:], chains.active[1:])]])
     precedes = np.concatenate([np.zeros(0, np.int64), *[np.arange(a, a + m) for a, m in zip(chains.starts[:-1], chains.active[1:])]])
 
