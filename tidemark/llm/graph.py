@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import stored
 
 
-def _state(edges: DataFrame) -> tuple:
-    return edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node points at one node only, which itself points at none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return nodes.where("out > 1 or (out = 1 and into = 1)").agg(F.count("*")).first()[0] == 0
 
 
 def _to_smallest(directed: DataFrame, keep) -> DataFrame:
@@ -34,11 +39,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges = stored(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    state = _state(edges)
-    while True:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = _to_smallest(both, F.col("b") > F.col("a"))
         edges = stored(_to_smallest(larger, F.col("b") != F.col("root")), "links")
-        before, state = state, _state(edges)
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -8,8 +8,9 @@ tables, and only survivors are compared bit by bit.
 Pairs are looked up by blocks: the 64 bits are cut into blocks, of which at least all but d are
 equal in any pair to be found, so each fingerprint is filed under every choice of that many blocks.
 Copies are collapsed to one row per fingerprint first. A dense group would still give a pair for
-any two members, so each member is first linked to one representative per drawer; drawers whose
-members are then all connected are done, and only links between different groups are searched.
+any two members of a drawer, so each member is first compared with the drawer's head alone. Two
+members close to the head are connected through it; only members far from it are compared with the
+rest of the drawer.
 """
 
 from __future__ import annotations
@@ -94,6 +95,12 @@ def _drawers(most_bits: int, blocks: int) -> Column:
     )
 
 
+def _with_pivot_distances(prints: DataFrame) -> DataFrame:
+    return prints.select(
+        "*", *[F.bit_count(F.col("bits").bitwiseXOR(F.lit(p))).cast("byte").alias(f"to_pivot_{i}") for i, p in enumerate(PIVOTS)]
+    )
+
+
 def _close(most_bits: int) -> Column:
     """Whether ``l`` and ``r`` differ in few bits: pivot tables first, then the bits themselves."""
     close = F.lit(True)
@@ -109,29 +116,26 @@ def fingerprint_groups(prints: DataFrame, most_bits: int = 4, blocks: int | None
     ``blocks`` sets how selective the drawers are, never which links are found: with n blocks a
     fingerprint is filed n over ``most_bits`` times under about 64 (n - most_bits) / n bits.
     """
-    pivots = [F.bit_count(F.col("bits").bitwiseXOR(F.lit(p))).cast("byte").alias(f"to_pivot_{i}") for i, p in enumerate(PIVOTS)]
-    table = stored(prints.select("bits").distinct().select("bits", *pivots), "pivot-distances")
+    table = stored(_with_pivot_distances(prints.select("bits").distinct()), "pivot-distances")
     filed = table.withColumn("drawer", _drawers(most_bits, blocks or most_bits + 2))
 
-    # One representative per drawer, chosen by a hash that differs between drawers.
-    row = F.struct(F.xxhash64("bits", "drawer.choice").alias("order"), *table.columns)
-    heads = filed.groupBy("drawer").agg(F.min(row).alias("head")).select("drawer", "head.*").drop("order")
-    to_heads = filed.alias("l").join(heads.alias("r"), "drawer").where(_close(most_bits))
-    links = stored(to_heads.select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b")).where("a != b").distinct(), "links")
-    roots = component_roots(links)
-
-    # Drawers that hold several groups may hide links between them.
-    grouped = table.join(roots.withColumnRenamed("node", "bits"), "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    filed = grouped.withColumn("drawer", _drawers(most_bits, blocks or most_bits + 2))
-    mixed = filed.groupBy("drawer").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("drawer")
-    filed = filed.join(stored(mixed, "mixed-drawers"), "drawer")
-    between = (
-        filed.alias("l")
-        .join(filed.alias("r"), (F.col("l.drawer") == F.col("r.drawer")) & (F.col("l.root") < F.col("r.root")) & _close(most_bits))
-        .select(F.col("l.root").alias("a"), F.col("r.root").alias("b"))
-        .distinct()
+    # The head is the least fingerprint after flipping bits that differ between choices of blocks,
+    # so that a group gets different heads in different drawers. A drawer of one has no pairs.
+    flips = F.xxhash64("drawer.choice")
+    least = filed.groupBy("drawer").agg(F.min(F.col("bits").bitwiseXOR(flips)).alias("least"), F.count("*").alias("members"))
+    heads = stored(least.where("members > 1").select("drawer", F.col("least").bitwiseXOR(flips).alias("bits")), "drawer-heads")
+    heads = _with_pivot_distances(heads)
+    members = stored(
+        filed.alias("l").join(heads.alias("r"), "drawer").select("l.*", F.col("r.bits").alias("head"), _close(most_bits).alias("near_head")),
+        "drawer-members",
+    )
+    to_heads = members.where("near_head").select(F.col("bits").alias("a"), F.col("head").alias("b"))
+    to_others = (
+        members.where("not near_head").alias("l")
+        .join(members.alias("r"), (F.col("l.drawer") == F.col("r.drawer")) & (F.col("l.bits") != F.col("r.bits")) & _close(most_bits))
+        .select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b"))
     )
-    return component_roots(links.unionByName(between)).select(F.col("node").alias("bits"), "root")
+    return component_roots(to_heads.unionByName(to_others)).withColumnRenamed("node", "bits")
 
 
 def near_duplicate_components(
