@@ -85,6 +85,59 @@ def build_snapshot(
     return stamp_snapshot(gmv_series(*logs), snapshot_date, run_ts)
 
 
+def gmv_changes(
+    purchase: DataFrame, product_item: DataFrame, extra_info: DataFrame, before: dt.date, after: dt.date
+) -> DataFrame:
+    """``reference_date, subsidiary, cause, purchases, gmv_change`` between what was known on two dates.
+
+    A purchase is ``new`` if no image of it was known before, ``released`` or ``withdrawn`` if it counts
+    on one date only, ``moved_out`` of its old group and ``moved_in`` to its new one, or ``revalued``.
+    A group's changes add up to the difference of its daily GMV, a missing value being zero. Purchases
+    are counted per pair of groups and items before they meet the item values.
+    """
+
+    def state(day: dt.date, suffix: str) -> tuple[DataFrame, DataFrame]:
+        purchases, items, extra = latest_states(*[known_by(df, day) for df in (purchase, product_item, extra_info)])
+        grouped = attach_subsidiary(purchases.select("purchase_id", "prod_item_id", "order_date", "release_date"), extra)
+        value = F.col("purchase_value").alias(f"value_{suffix}")
+        return grouped.select(
+            "purchase_id",
+            F.col("prod_item_id").alias(f"item_{suffix}"),
+            F.col("order_date").alias(f"date_{suffix}"),
+            F.col("subsidiary").alias(f"subsidiary_{suffix}"),
+            F.col("release_date").isNotNull().alias(f"sold_{suffix}"),
+        ), items.select(F.col("prod_item_id").alias(f"item_{suffix}"), value)
+
+    (old, old_items), (new, new_items) = state(before, "old"), state(after, "new")
+    both = new.join(old, "purchase_id", "left").where("sold_new or sold_old")
+    counted = both.groupBy(*[c for c in both.columns if c != "purchase_id"]).agg(F.count(F.lit(1)).alias("purchases"))
+    valued = counted.join(old_items, "item_old", "left").join(new_items, "item_new", "left")
+
+    was, now = (F.coalesce(f"value_{suffix}", F.lit(0).cast(MONEY)) for suffix in ("old", "new"))
+
+    def entry(cause: str, suffix: str, change: Column) -> Column:
+        return F.struct(
+            F.col(f"date_{suffix}").alias("reference_date"),
+            F.col(f"subsidiary_{suffix}").alias("subsidiary"),
+            F.lit(cause).alias("cause"),
+            change.cast(MONEY).alias("change"),
+        )
+
+    moved = ~(F.col("date_old").eqNullSafe(F.col("date_new")) & F.col("subsidiary_old").eqNullSafe(F.col("subsidiary_new")))
+    entries = (
+        F.when(F.col("sold_old").isNull(), F.array(entry("new", "new", now)))
+        .when(~F.col("sold_old"), F.array(entry("released", "new", now)))
+        .when(~F.col("sold_new"), F.array(entry("withdrawn", "old", -was)))
+        .when(moved, F.array(entry("moved_out", "old", -was), entry("moved_in", "new", now)))
+        .when(was != now, F.array(entry("revalued", "new", now - was)))
+    )
+    return (
+        valued.select("purchases", F.explode(entries).alias("entry"))
+        .groupBy("entry.reference_date", "entry.subsidiary", "entry.cause")
+        .agg(F.sum("purchases").alias("purchases"), F.sum(F.col("entry.change") * F.col("purchases")).cast(MONEY).alias("gmv_change"))
+    )
+
+
 def strict_daily_gmv(purchase: DataFrame, product_item: DataFrame, extra_info: DataFrame) -> DataFrame:
     """Daily GMV counting only released purchases that have both an item and extra info.
 

@@ -302,3 +302,53 @@ SELECT concat_ws('_', strftime(v.reference_date, '%Y-%m-%d'), v.subsidiary, strf
        CAST(COALESCE(b.d, a.d) + INTERVAL 1 DAY + INTERVAL 6 HOUR AS TIMESTAMP) AS updated_at
 FROM v JOIN dl a ON a.idx = v.first_idx LEFT JOIN dl b ON b.idx = v.last_idx + 1
 """
+
+
+DEFAULT_CHANGE_DATES = (dt.date(2023, 3, 31), dt.date(2023, 6, 30))
+
+
+def gmv_change_causes(
+    spark: SparkSession,
+    tables_dir: str,
+    before: dt.date = DEFAULT_CHANGE_DATES[0],
+    after: dt.date = DEFAULT_CHANGE_DATES[1],
+) -> DataFrame:
+    """Why daily GMV as known on ``after`` differs from that known on ``before``, split by cause."""
+    t = tables_at(spark, tables_dir)
+    return gmv.gmv_changes(t.purchase(), t.product_item(), t.extra_info(), before, after)
+
+
+def _known_purchases_sql(day: dt.date) -> str:
+    """The consolidated purchases from log rows up to ``day``."""
+    logs = ", ".join(
+        f"{name} AS (SELECT * FROM main.{name} WHERE transaction_date <= DATE '{day}')"
+        for name in ("purchase", "product_item", "purchase_extra_info")
+    )
+    return f"WITH {logs} SELECT *, COALESCE(purchase_value, 0) AS v FROM ({CONSOLIDATED_PURCHASES_SQL})"
+
+
+CHANGE_CAUSES_SQL = f"""
+WITH o AS ({_known_purchases_sql(DEFAULT_CHANGE_DATES[0])}),
+n AS ({_known_purchases_sql(DEFAULT_CHANGE_DATES[1])}),
+sold_before AS (SELECT * FROM o WHERE release_date IS NOT NULL),
+sold_after AS (SELECT * FROM n WHERE release_date IS NOT NULL),
+kept AS (
+  SELECT b.order_date AS old_date, b.subsidiary AS old_subsidiary, b.v AS old_v, a.order_date, a.subsidiary, a.v,
+         b.order_date IS DISTINCT FROM a.order_date OR b.subsidiary IS DISTINCT FROM a.subsidiary AS moved
+  FROM sold_before b JOIN sold_after a USING (purchase_id)
+),
+entries AS (
+  SELECT order_date, subsidiary, 'new' AS cause, v FROM sold_after WHERE purchase_id NOT IN (SELECT purchase_id FROM o)
+  UNION ALL
+  SELECT order_date, subsidiary, 'released', v FROM sold_after
+  WHERE purchase_id IN (SELECT purchase_id FROM o WHERE release_date IS NULL)
+  UNION ALL
+  SELECT order_date, subsidiary, 'withdrawn', -v FROM sold_before
+  WHERE purchase_id NOT IN (SELECT purchase_id FROM sold_after)
+  UNION ALL SELECT old_date, old_subsidiary, 'moved_out', -old_v FROM kept WHERE moved
+  UNION ALL SELECT order_date, subsidiary, 'moved_in', v FROM kept WHERE moved
+  UNION ALL SELECT order_date, subsidiary, 'revalued', v - old_v FROM kept WHERE NOT moved AND v <> old_v
+)
+SELECT order_date AS reference_date, subsidiary, cause, COUNT(*) AS purchases, CAST(SUM(v) AS DECIMAL(18,2)) AS gmv_change
+FROM entries GROUP BY ALL
+"""

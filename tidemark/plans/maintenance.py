@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import date_lit, zorder_value
+from tidemark.functions.columns import date_lit, ts_lit, zorder_value
 from tidemark.operators.gmv import build_snapshot
 from tidemark.operators.rank import dense_ranks
 from tidemark.plans.jobs import open_store, seeded_store
@@ -194,6 +194,36 @@ def snapshot_retention(
     return store.read_history()
 
 
+def repaired(history: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """One row per version (key and ``valid_from``), each ending where the next begins at the latest.
+
+    Of a version's rows the last created stays, other columns breaking ties. It ends at the earliest
+    end that any of them has, and is current only if it has none.
+    """
+    key = ["reference_date", "subsidiary", "valid_from"]
+    ranked = ["created_at", "updated_at", "gmv_daily", "gmv_accumulated", "transaction_count", "snapshot_date", "sk_gmv", "valid_to", "is_current"]
+    versions = history.groupBy(*key).agg(F.max(F.struct(*ranked)).alias("row"), F.min("valid_to").alias("first_end"))
+    following = F.lead("valid_from").over(Window.partitionBy("reference_date", "subsidiary").orderBy("valid_from"))
+    ended = versions.withColumn("end", F.least("first_end", following))
+    current = F.col("end").isNull()
+    same = F.col("row.valid_to").eqNullSafe(F.col("end")) & F.col("row.is_current").eqNullSafe(current)
+    changed = {
+        "valid_to": F.col("end"),
+        "is_current": current,
+        "updated_at": F.when(same, F.col("row.updated_at")).otherwise(ts_lit(run_ts)),
+    }
+    return ended.select(*[F.col(c) if c in key else changed.get(c, F.col(f"row.{c}")).alias(c) for c in HISTORY_COLUMNS])
+
+
+def history_repair(
+    spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_WRITE_TS, store_root: str | None = None
+) -> DataFrame:
+    """Make the history pass its integrity checks: write it repaired and switch the table to it."""
+    store = seeded_store(spark, tables_at(spark, tables_dir), "repair", store_root)
+    store.replace_history(repaired(store.read_history(), run_ts))
+    return store.read_history()
+
+
 def file_ranges(location: str, spark: SparkSession, column: Column | str) -> DataFrame:
     """Per data file of a stored history: rows and the minimum and maximum of ``column``."""
     c = F.col(column) if isinstance(column, str) else column
@@ -208,6 +238,24 @@ ALL_HISTORY_SQL = "SELECT * FROM gmv_history"
 
 RETAINED_SQL = "SELECT * FROM gmv_history WHERE valid_to IS NULL OR valid_to > DATE '2023-06-30'"
 
+REPAIRED_SQL = """
+WITH ranked AS (
+  SELECT *, min(valid_to) OVER version AS first_end,
+         row_number() OVER (version ORDER BY created_at DESC, updated_at DESC, gmv_daily DESC NULLS LAST,
+           gmv_accumulated DESC NULLS LAST, transaction_count DESC, snapshot_date DESC, sk_gmv DESC,
+           valid_to DESC NULLS LAST, is_current DESC) AS place
+  FROM gmv_history WINDOW version AS (PARTITION BY reference_date, subsidiary, valid_from)
+), ended AS (
+  SELECT *, least(first_end, lead(valid_from) OVER (PARTITION BY reference_date, subsidiary ORDER BY valid_from)) AS ends
+  FROM ranked WHERE place = 1
+)
+SELECT sk_gmv, reference_date, subsidiary, gmv_daily, gmv_accumulated, transaction_count, snapshot_date, valid_from,
+       ends AS valid_to, ends IS NULL AS is_current, created_at,
+       CASE WHEN valid_to IS NOT DISTINCT FROM ends AND is_current = (ends IS NULL) THEN updated_at
+            ELSE TIMESTAMP '2024-01-01 06:00:00' END AS updated_at
+FROM ended
+"""
+
 SNAPSHOT_WRITE_SQL = f"""
 SELECT * FROM gmv_history WHERE snapshot_date <> DATE '2023-12-31'
 UNION ALL
