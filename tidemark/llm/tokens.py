@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -48,13 +48,11 @@ class WordEncoder(dict):
         self.letters = Tokenizer.from_file(path)
         self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def learn(self, words: Iterable[bytes]) -> None:
+    def learn(self, words: set[bytes]) -> None:
         if len(self) > KNOWN_WORDS:
             self.clear()
         ended, alone = [], set()
-        for word in words:
-            if word in self:
-                continue
+        for word in words.difference(self):
             stem = word.rstrip(b".,")
             if stem and len(stem) < len(word) and stem.decode("utf-8", "replace")[-1].isalnum():
                 ended.append((word, stem, word[len(stem) :]))
