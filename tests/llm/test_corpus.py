@@ -207,6 +207,24 @@ def test_toxic_words_are_found_and_held_out_documents_judged(spark):
     assert set(texts[0][span.start : span.end].split()) <= {"vilest", "rotten"}
 
 
+def test_toxic_words_of_few_documents_are_learnt():
+    # Made-up words; a second language has four toxic documents among many of the first.
+    rng = random.Random(6)
+    first, second = ([f"{a}{b}{c}" for a in start for b in "aeiou" for c in "lmnr"] for start in ("bdfgk", "pstvz"))
+    texts, labels = [], []
+    for i in range(300):
+        words, bad = (second, "quxol") if i % 10 == 0 else (first, "vilest")
+        toxic = i % 70 == 0 if i % 10 == 0 else i % 6 == 1
+        text = rng.choices(words, k=40) + [bad] * 2 * toxic
+        rng.shuffle(text)
+        texts.append(" ".join(text).encode())
+        labels.append(int(toxic))
+    field = toxicity.train_field(texts, labels)
+    unseen = [" ".join(rng.choices(second, k=40)).encode() for _ in range(20)]
+    scores = [c.max() for c in field.marginals([*unseen, *[t + b" quxol" for t in unseen]])]
+    assert max(scores[:20]) < toxicity.THRESHOLD <= min(scores[20:])
+
+
 def test_field_marginals_equal_enumeration():
     moves, scores = np.array([[0.2, -0.4], [0.1, 0.7]]), np.array([0.3, -1.0, 0.8, 0.1])
     chains = toxicity.Chains(np.array([4, 0, 1]))

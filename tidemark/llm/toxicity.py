@@ -1,10 +1,10 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
 Each line of a text is a chain of words that are toxic or not. A word's features are the word and
-its first five letters; the field also weighs which state follows which. Only documents
-are labelled, so training words get their labels from them: a feature that occurs after many
-different words in toxic documents, and hardly anywhere else, marks toxic words. Counting different
-contexts keeps copies of one document from passing for evidence.
+its beginnings of three to seven letters; the field also weighs which state follows which. Only
+documents are labelled, so the field is fitted to what a label says: no word of a clean document is
+toxic, and at least one word of a toxic document is. No word needs a set amount of evidence; the
+penalty on weights keeps words of few documents from weighing as much as words of many.
 
 Forward-backward gives every word's probability of being toxic. The document's score is that of its
 most toxic word, and adjoining words above one half form the offending spans.
@@ -14,8 +14,6 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections import Counter
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,16 +25,17 @@ from tidemark.llm.labelled import held_out, training_sample
 from tidemark.llm.words import read_table
 
 THRESHOLD = 0.3
-LEAST_EVIDENCE = 14.0
+BEGINNINGS = range(3, 8)
+PENALTY = 0.03
 KNOWN_WORDS = 700_000
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def word_features(word: bytes) -> tuple[str, ...]:
-    """The word's letters in lower case, and its first five if it is longer."""
+    """The word's letters in lower case, and their beginnings."""
     letters = NOT_LETTERS.sub("", word.decode("utf-8", "replace").lower())
-    return (letters, letters[:5] + "~") if len(letters) > 5 else (letters,)
+    return (letters, *[letters[:n] + "~" for n in BEGINNINGS if n < len(letters)])
 
 
 class Chains:
@@ -104,78 +103,78 @@ class ToxicField:
         return np.split(chances, np.cumsum([sum(map(len, text)) for text in lines])[:-1])
 
 
-def toxic_features(texts: list[bytes], labels: list[int], least_evidence: float = LEAST_EVIDENCE) -> set[str]:
-    """Features that follow many different words in toxic texts, and 20 times fewer elsewhere.
+def _first_weights(documents: tuple[np.ndarray, np.ndarray], toxic: np.ndarray, owners: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Half the log odds by which a feature's documents are more often toxic than others, or 0.
 
-    How many is enough depends on the share q of toxic text: n words in toxic texts by chance have
-    probability q to the power n, whose negative logarithm must reach ``least_evidence``.
+    ``documents`` holds the documents and the words of all distinct pairs of them. Three documents of the usual mix are
+    added to each feature's own, so that few documents give a small weight.
     """
-    features = lru_cache(maxsize=None)(word_features)
-    lengths = [1, 1]
-    counts: Counter[str] = Counter()
-    for text, label in zip(texts, labels):
-        words = text.split()
-        lengths[label] += len(words)
-        if label == 1:
-            counts.update(f for word in words for f in features(word))
-    enough = least_evidence / -np.log(lengths[1] / sum(lengths))
-    contexts = {f: (set(), set()) for f, n in counts.items() if n >= enough and f.strip("~")}
-    for text, label in zip(texts, labels):
-        before = b""
-        for word in text.split():
-            for feature in features(word):
-                if feature in contexts:
-                    contexts[feature][label].add(before)
-            before = word
-    return {f for f, (clean, toxic) in contexts.items() if len(toxic) >= enough and 20 * len(clean) <= len(toxic)}
-
-
-def train_field(texts: list[bytes], labels: list[int], passes: int = 25) -> ToxicField:
-    """Fit the field to the words' derived labels by gradient ascent on their likelihood.
+    n_features, n_words = features.max(initial=-1) + 1, owners.max(initial=-1) + 1
+    share = toxic.mean()
+    if not 0 < share < 1:
+        return np.zeros(n_features)
+    counts = []
+    for label, usual in ((False, 1 - share), (True, share)):
+        words = np.bincount(documents[1][toxic[documents[0]] == label], minlength=n_words)
+        counts.append((np.bincount(features, words[owners], n_features) + 3 * usual) / usual)
+    return 0.5 * np.maximum(0, np.log(counts[1] / counts[0]))
+
+
+def train_field(texts: list[bytes], labels: list[int], passes: int = 40) -> ToxicField:
+    """Fit the field to the documents' labels by gradient ascent on their likelihood.
 
     Without toxic texts every word scores near 0.
     """
-    marked = toxic_features(texts, labels)
-    lines = [(line.split(), label) for text, label in zip(texts, labels) for line in text.split(b"\n")]
-    lines = [(words, label) for words, label in lines if words]
+    known: dict[bytes, int] = {}
+    words, lengths, line_texts = array("i"), array("i"), array("i")
+    for at, text in enumerate(texts):
+        for line in filter(None, map(bytes.split, text.split(b"\n"))):
+            words.extend(known.setdefault(word, len(known)) for word in line)
+            lengths.append(len(line))
+            line_texts.append(at)
     names: dict[str, int] = {}
-    marks = lru_cache(maxsize=None)(lambda word: any(f in marked for f in word_features(word)))
-    own_features = lru_cache(maxsize=None)(lambda word: [names.setdefault(f, len(names)) for f in word_features(word)])
-    owners, features, truth = array("i"), array("i"), array("b")
-    for words, label in lines:
-        for word in words:
-            own = own_features(word)
-            features.extend(own)
-            owners.extend(len(truth) for _ in own)
-            truth.append(label == 1 and marks(word))
-    chains = Chains(np.array([len(words) for words, _ in lines], np.int64))
-    owners = chains.place[np.frombuffer(owners, np.int32)] if owners else np.zeros(0, np.int64)
-    features, n = np.array(features, np.int64), len(truth)
-    states = np.zeros(n)
-    states[chains.place] = np.array(truth)
-    follows = np.concatenate([np.zeros(0, np.int64), *[np.arange(a, a + m) for a, m in zip(chains.starts[1:], chains.active[1:])]])
+    owners, features = array("i"), array("i")
+    for word, at in known.items():
+        for feature in word_features(word):
+            owners.append(at)
+            features.append(names.setdefault(feature, len(names)))
+    owners, features, lengths = (np.array(a, np.int64) for a in (owners, features, lengths))
+    chains, n, toxic = Chains(lengths), len(words), np.array(labels, np.int64) == 1
+    word, text_of = np.empty(n, np.int64), np.empty(n, np.int64)
+    word[chains.place], text_of[chains.place] = np.array(words), np.repeat(np.array(line_texts), lengths)
+    first = len(lengths)
     precedes = np.concatenate([np.zeros(0, np.int64), *[np.arange(a, a + m) for a, m in zip(chains.starts[:-1], chains.active[1:])]])
 
-    weights, constant, moves = np.zeros(len(names)), -4.0, np.zeros((2, 2))
-    squares, constant_squares, move_squares = np.full(len(names), 1e-8), 1e-8, np.full((2, 2), 1e-8)
-    pairs = lambda a, b: np.array([[((1 - a) * (1 - b)).sum(), ((1 - a) * b).sum()], [(a * (1 - b)).sum(), (a * b).sum()]])
-    observed = pairs(states[precedes], states[follows])
+    constant, moves = -6.0, np.zeros((2, 2))
+    weights = np.zeros(0)
+    if n:
+        weights = _first_weights(np.divmod(np.unique(text_of * len(known) + word), len(known)), toxic, owners, features)
+    squares, constant_squares, move_squares = np.full(len(names), 1e-2), 1e-2, np.full((2, 2), 1e-2)
     for _ in range(passes if n else 0):
-        scores = constant + np.bincount(owners, weights[features], n)
+        scores = constant + np.bincount(owners, weights[features], len(known))[word]
         ahead, back = chains.log_odds(scores, moves)
-        error = states - _chance(ahead + back)
-        slope = np.bincount(features, error[owners], len(names)) - 0.01 * weights
-        enter = scores[follows] + back[follows]
-        joint = np.stack([moves[i, j] + i * ahead[precedes] + j * enter for i in (0, 1) for j in (0, 1)])
+        # Log odds that a word is toxic if those before it are clean: their chances multiply to
+        # that of a wholly clean text.
+        enter = scores + back
+        alone = enter.copy()
+        alone[first:] += moves[0, 1] - moves[0, 0]
+        clean = np.bincount(text_of, np.logaddexp(0, alone), len(texts))
+        # A toxic text's label rules out that it is clean, which raises all chances by this share.
+        pull = np.where(toxic, 1 / np.maximum(np.expm1(np.minimum(clean, 50)), 1e-9), -1.0)
+        error = _chance(ahead + back) * pull[text_of]
+        slope = np.bincount(features, np.bincount(word, error, len(known))[owners], len(names)) - PENALTY * weights
+        joint = np.stack([moves[i, j] + i * ahead[precedes] + j * enter[first:] for i in (0, 1) for j in (0, 1)])
         joint = np.exp(joint - joint.max(axis=0, initial=-np.inf))
-        move_slope = observed - (joint / joint.sum(axis=0)).sum(axis=1).reshape(2, 2) - 0.01 * moves
+        joint /= joint.sum(axis=0)
+        joint[0] -= 1
+        move_slope = (joint @ pull[text_of[first:]]).reshape(2, 2) - 0.01 * moves
         squares += slope**2
         constant_squares += error.sum() ** 2
         move_squares += move_slope**2
-        weights += slope / np.sqrt(squares)
-        constant += 0.5 * error.sum() / np.sqrt(constant_squares)
+        weights += 0.3 * slope / np.sqrt(squares)
+        constant += 0.3 * error.sum() / np.sqrt(constant_squares)
         moves += 0.2 * move_slope / np.sqrt(move_squares)
-    kept = {name: float(weights[i]) for name, i in names.items() if abs(weights[i]) > 0.05}
+    kept = {name: float(weights[i]) for name, i in names.items() if abs(weights[i]) > 0.01}
     return ToxicField(kept, float(constant), moves)
 
 
