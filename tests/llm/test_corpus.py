@@ -129,6 +129,17 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_letters_that_normalise_to_letter_and_mark():
+    from tokenizers import Tokenizer
+
+    path = tokens.tokenizer_path()
+    words = ["TOKİ.", "TOKİ", "पढ\u095c", "\u095eल", "ब\u095cा,", "\ufb2aלום", "ש\ufb2a.", "Évian.", "e\u0301,", "x².", "ⅷ.", "東京."]
+    encoder, tokenizer = tokens.WordEncoder(path), Tokenizer.from_file(path)
+    encoder.learn({word.encode() for word in words})
+    for word in words:
+        assert np.frombuffer(encoder[word.encode()], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(2)
     sources = {i: rng.choice(["a", "a", "a", "b", "c", "é", None]) for i in range(600)}

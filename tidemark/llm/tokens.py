@@ -35,7 +35,8 @@ class WordEncoder(dict):
     Under such a tokenizer a text's ids are its words' ids in a row, so every worker encodes a
     word once. It must also part letters from punctuation, as tokenizers of words do: a full stop
     or comma after a letter or digit is then encoded apart, and words of letters alone skip the
-    search for places to part them. The table starts over when it holds ``KNOWN_WORDS`` words,
+    search for places to part them. Both are judged by the word as the tokenizer normalises it,
+    which can turn one letter into a letter and a mark. The table starts over when it holds ``KNOWN_WORDS`` words,
     which bounds its memory.
     """
 
@@ -54,17 +55,24 @@ class WordEncoder(dict):
         ended, alone = [], set()
         for word in words.difference(self):
             stem = word.rstrip(b".,")
-            if stem and len(stem) < len(word) and stem.decode("utf-8", "replace")[-1].isalnum():
+            if stem and len(stem) < len(word) and self._normal(stem.decode("utf-8", "replace"))[-1:].isalnum():
                 ended.append((word, stem, word[len(stem) :]))
                 alone.update(ended[-1][1:])
             else:
                 alone.add(word)
         new = [(word, word.decode("utf-8", "replace")) for word in alone if word not in self]
-        self._encode(self.letters, [pair for pair in new if pair[1].lower().isalpha()])
-        self._encode(self.tokenizer, [pair for pair in new if not pair[1].lower().isalpha()])
+        split: tuple[list, list] = ([], [])
+        for pair in new:
+            split[self._normal(pair[1]).isalpha()].append(pair)
+        self._encode(self.tokenizer, split[0])
+        self._encode(self.letters, split[1])
         for word, stem, end in ended:
             self[word] = self[stem] + self[end]
 
+    def _normal(self, text: str) -> str:
+        normalizer = self.tokenizer.normalizer
+        return text if normalizer is None or text.isascii() else normalizer.normalize_str(text)
+
     def _encode(self, tokenizer, words: list[tuple[bytes, str]]) -> None:
         if not words:
             return
