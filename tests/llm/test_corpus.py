@@ -172,6 +172,18 @@ def test_quality_rules(spark, docs):
     assert got[0].size_note == "x"
 
 
+def test_clean_documents_outside_the_trusted_set_are_kept(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    quality = dict(spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality").collect())
+    langs = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").collect())
+    found = [r for r in quality_rules.documents_by_rules(spark, folder).collect() if not r.base_failed]
+    for lang in ("de", "en", "es", "fr"):
+        clean = [r.kept for r in found if langs[r.doc_id] == lang and r.doc_id not in quality and r.n_symbols == 0]
+        assert sum(clean) >= 0.98 * len(clean), lang
+    poor = [r.kept for r in found if quality.get(r.doc_id) == 0]
+    assert sum(poor) <= 0.1 * len(poor)
+
+
 def test_licences(spark):
     texts = ["intro words\nReleased under  the MIT license\nrest", "Licensed under the Apache License, Version 2.0.", "nothing here", None, ""]
     found = licenses.find_licenses(spark.createDataFrame(rows(texts), DOCS), spark.createDataFrame(licenses.TEMPLATES, "license string, text string"))

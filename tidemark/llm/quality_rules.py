@@ -2,7 +2,8 @@
 
 Words and word pairs are hashed into buckets. One multinomial over the buckets is fitted to trusted
 documents and one to the whole corpus; a text's score is the mean over its n-grams of the log ratio
-of the two. Every document is then kept or dropped by a fixed threshold, without random draws.
+of the two. N-grams too rare to be expected in trusted text score near 0, so the scale of the score
+does not hang on how much trusted text there is. Every document is then kept or dropped by a fixed threshold, without random draws.
 Everything runs as built-in expressions.
 """
 
@@ -18,6 +19,7 @@ REPEAT_WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 LEAST_SCORE = -0.2
+SMOOTHING = 5.0
 
 
 def _pair_bucket(word: Column, following: Column) -> Column:
@@ -32,8 +34,10 @@ def _word_bucket(word: Column) -> Column:
 def bucket_log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One row with ``log_ratios``: per bucket the log of its trusted over its corpus probability.
 
-    Counts cover all texts; each bucket gets one n-gram of smoothing on both sides. The counts leave
-    each task as one row per bucket. Without trusted documents every ratio is near 0.
+    Counts cover all texts. A bucket's trusted count is compared with the one expected from its share
+    of the corpus, with ``SMOOTHING`` added to both: a bucket says little until some trusted n-grams
+    are expected in it. The counts leave each task as one row per bucket. Without trusted documents
+    every ratio is 0.
     """
     words = docs.join(trusted_ids.select(id_column, F.lit(1).alias("trusted")).distinct(), id_column, "left").select(
         F.coalesce("trusted", F.lit(0)).alias("trusted"), split_words(F.col("text")).alias("words")
@@ -46,12 +50,13 @@ def bucket_log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_column: str =
         .agg(F.count("*").alias("n"), F.sum("trusted").alias("n_trusted"))
     )
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    filled = every.join(counts, "bucket", "left").select("bucket", *[(F.coalesce(c, F.lit(0)) + 1).alias(c) for c in ("n", "n_trusted")])
+    filled = every.join(counts, "bucket", "left").select("bucket", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "n_trusted")])
     table = filled.agg(
-        F.sort_array(F.collect_list(F.struct("bucket", F.log(F.col("n_trusted") / F.col("n")).alias("ratio")))).alias("ratios"),
-        F.log(F.sum("n") / F.sum("n_trusted")).alias("scale"),
+        F.sort_array(F.collect_list(F.struct("bucket", "n", "n_trusted"))).alias("counts"),
+        F.coalesce(F.try_divide(F.sum("n_trusted"), F.sum("n")), F.lit(0.0)).alias("share"),
     )
-    return table.select(F.transform("ratios", lambda r: r["ratio"] + F.col("scale")).alias("log_ratios"))
+    ratio = lambda c: F.log((c["n_trusted"] + SMOOTHING) / (c["n"] * F.col("share") + SMOOTHING))
+    return table.select(F.transform("counts", ratio).alias("log_ratios"))
 
 
 def _covered(hashes: Column) -> Column:
