@@ -1,6 +1,6 @@
 """File-system metadata through Hadoop's FileSystem API, so that local folders, HDFS and object
-stores behave alike. These calls run on the driver and start no Spark job; they only ever touch
-small marker files and listings, never data."""
+stores behave alike. These calls run on the driver and start no Spark job. They read and write small
+marker files and listings only; data is never read here, but folders of it can be deleted."""
 
 from __future__ import annotations
 
@@ -52,3 +52,12 @@ def read_text(spark: SparkSession, location: str) -> str:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def delete(spark: SparkSession, location: str) -> bool:
+    """Delete the file or folder ``location`` with all it holds; False if there was none.
+
+    Callers pass only what their own job or store wrote.
+    """
+    path, fs = hadoop_path(spark, location)
+    return bool(fs.delete(path, True))
