@@ -20,6 +20,8 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 LEAST_SCORE = -0.2
 SMOOTHING = 5.0
+# Most trusted documents that the trusted multinomial is fitted to; their ids are broadcast.
+TRUSTED_SAMPLE = 10_000
 
 
 def _pair_bucket(word: Column, following: Column) -> Column:
@@ -31,15 +33,19 @@ def _word_bucket(word: Column) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BUCKETS // 2)).cast("int")
 
 
-def bucket_log_ratios(docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+def bucket_log_ratios(
+    docs: DataFrame, trusted_ids: DataFrame, id_column: str = "doc_id", trusted_sample: int = TRUSTED_SAMPLE
+) -> DataFrame:
     """One row with ``log_ratios``: per bucket the log of its trusted over its corpus probability.
 
-    Counts cover all texts. A bucket's trusted count is compared with the one expected from its share
+    The corpus side counts all texts, the trusted side the texts of up to ``trusted_sample`` of the
+    trusted ids, chosen by a hash of them. A bucket's trusted count is compared with the one expected from its share
     of the corpus, with ``SMOOTHING`` added to both: a bucket says little until some trusted n-grams
     are expected in it. The counts leave each task as one row per bucket. Without trusted documents
     every ratio is 0.
     """
-    words = docs.join(trusted_ids.select(id_column, F.lit(1).alias("trusted")).distinct(), id_column, "left").select(
+    trusted = trusted_ids.select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(trusted_sample)
+    words = docs.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), id_column, "left").select(
         F.coalesce("trusted", F.lit(0)).alias("trusted"), split_words(F.col("text")).alias("words")
     )
     placed = words.select("trusted", "words", F.posexplode("words").alias("at", "word"))
