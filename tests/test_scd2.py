@@ -15,6 +15,7 @@ from tidemark.operators.gmv import build_snapshot
 from tidemark.operators.scd2 import backfill_snapshots, fold_snapshots, merge_snapshot, visible_as_of
 from tidemark.plans import jobs
 from tidemark.schemas import EXTRA_INFO_SCHEMA, HISTORY_COLUMNS, HISTORY_SCHEMA, PRODUCT_ITEM_SCHEMA, PURCHASE_SCHEMA
+from tidemark.sources.copies import Copy
 from tidemark.sources.store import HistoryStore
 from tidemark.sources.tables import tables_at
 
@@ -208,9 +209,9 @@ def test_merge_into_an_adopted_history_rejects_its_latest_date(spark, sf001, tmp
 
 def test_two_switches_to_one_version_conflict(spark, tmp_path):
     store = HistoryStore(spark, str(tmp_path / "store"))
-    store.switch_history(str(tmp_path / "a"), 3)
+    store.copies.publish(Copy(3, str(tmp_path / "a")))
     with pytest.raises(Exception, match="exist"):
-        store.switch_history(str(tmp_path / "b"), 3)
+        store.copies.publish(Copy(3, str(tmp_path / "b")))
     assert store.current_location() == str(tmp_path / "a")
 
 

@@ -130,11 +130,34 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, snapshot_date: dt.da
     return others.unionByName(assessed_rows).unionByName(inserted)
 
 
+def without_runs_since(history: DataFrame, first_faulty: dt.date) -> DataFrame:
+    """``history`` as it was before the run of ``first_faulty``.
+
+    Rows inserted by runs from that date on are left out, and versions that those runs closed are open
+    again, last changed when they were created.
+    """
+    d = date_lit(first_faulty)
+    earlier = history.where(F.coalesce(F.col("snapshot_date") < d, F.lit(True))).select(*HISTORY_COLUMNS)
+    reopened = F.coalesce(F.col("valid_to") >= d, F.lit(False))
+    changed = {
+        "valid_to": F.when(~reopened, F.col("valid_to")),
+        "is_current": reopened | F.col("is_current"),
+        "updated_at": F.when(reopened, F.col("created_at")).otherwise(F.col("updated_at")),
+    }
+    return earlier.select(*[changed.get(c, F.col(c)).alias(c) for c in HISTORY_COLUMNS])
+
+
 # ---------------------------------------------------------------------------------------------
 # Folding many snapshots at once (gaps and islands)
 # ---------------------------------------------------------------------------------------------
 
 
+# Of each current row of a history, what its key and measures don't tell.
+_STORED_ROWS = (
+    "array<struct<sk_gmv:string,valid_from:date,created_at:timestamp_ntz,updated_at:timestamp_ntz,snapshot_date:date>>"
+)
+
+
 def _dates_array(dates: list[dt.date]) -> Column:
     return F.array(*[date_lit(d) for d in dates])
 
@@ -147,8 +170,8 @@ def fold_snapshots(
     """History after merging the snapshots of ``dates`` (ascending, distinct) one by one.
 
     ``snapshots`` holds rows of all those dates (``snapshot_date`` tells which) with one row per key
-    and date. ``history``, if given, must be clean (at most one current row per key) and older than
-    every date. A key opens a version where it first appears, and again wherever its measures
+    and date. ``history``, if given, must be older than every date, and a key's current rows must
+    agree in their measures, as they do after any merge; repeated ones end together. A key opens a version where it first appears, and again wherever its measures
     differ from the previous date's or it returns after an absence; a version ends at the first
     date that does not continue it. ``created_at`` is the run time of the opening date and
     ``updated_at`` that of the closing date.
@@ -162,19 +185,16 @@ def fold_snapshots(
     idx_of = F.array_position(arr, F.col("snapshot_date")).cast("int") - 1
 
     points = snapshots.select(
-        *HISTORY_KEY, *HISTORY_MEASURES, idx_of.alias("_idx"), F.lit(None).cast("string").alias("_sk"),
-        F.lit(None).cast("date").alias("_from"), F.lit(None).cast("timestamp_ntz").alias("_created"),
-        F.lit(None).cast("timestamp_ntz").alias("_updated"), F.lit(None).cast("date").alias("_snap"),
+        *HISTORY_KEY, *HISTORY_MEASURES, idx_of.alias("_idx"), F.array().cast(_STORED_ROWS).alias("_stored")
     )
     passthrough = None
     if history is not None:
         h = history.select(*HISTORY_COLUMNS)
         open_rows = h.where(F.col("is_current"))
         passthrough = h.where(~F.col("is_current") | F.col("is_current").isNull())
-        points = open_rows.select(
-            *HISTORY_KEY, *HISTORY_MEASURES, F.lit(-1).alias("_idx"), F.col("sk_gmv").alias("_sk"),
-            F.col("valid_from").alias("_from"), F.col("created_at").alias("_created"),
-            F.col("updated_at").alias("_updated"), F.col("snapshot_date").alias("_snap"),
+        stored = F.struct("sk_gmv", "valid_from", "created_at", "updated_at", "snapshot_date")
+        points = open_rows.groupBy(*HISTORY_KEY, *HISTORY_MEASURES).agg(
+            F.lit(-1).alias("_idx"), F.collect_list(stored).cast(_STORED_ROWS).alias("_stored")
         ).unionByName(points)
 
     w = Window.partitionBy(*HISTORY_KEY).orderBy("_idx")
@@ -189,23 +209,23 @@ def fold_snapshots(
         .otherwise(0),
     )
     islands = starts.withColumn("_island", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    first = F.min_by(F.struct(*HISTORY_MEASURES, "_sk", "_from", "_created", "_updated", "_snap"), F.col("_idx"))
+    first = F.min_by(F.struct(*HISTORY_MEASURES, "_stored"), F.col("_idx"))
     versions = islands.groupBy(*HISTORY_KEY, "_island").agg(
         F.min("_idx").alias("_first"), F.max("_idx").alias("_last"), first.alias("_v")
-    )
+    ).withColumn("_old", F.explode_outer("_v._stored"))
 
     end_idx = F.col("_last") + 1
     valid_to = F.when(end_idx < n, F.element_at(arr, end_idx + 1))
     opened_here = F.col("_first") >= 0
-    valid_from = F.when(opened_here, F.element_at(arr, F.col("_first") + 1)).otherwise(F.col("_v._from"))
-    created = F.when(opened_here, run_timestamp_col(valid_from)).otherwise(F.col("_v._created"))
-    snap = F.when(opened_here, valid_from).otherwise(F.col("_v._snap"))
+    valid_from = F.when(opened_here, F.element_at(arr, F.col("_first") + 1)).otherwise(F.col("_old.valid_from"))
+    created = F.when(opened_here, run_timestamp_col(valid_from)).otherwise(F.col("_old.created_at"))
+    snap = F.when(opened_here, valid_from).otherwise(F.col("_old.snapshot_date"))
     updated = (
         F.when(valid_to.isNotNull(), run_timestamp_col(valid_to))
         .when(opened_here, created)
-        .otherwise(F.col("_v._updated"))
+        .otherwise(F.col("_old.updated_at"))
     )
-    sk = F.when(opened_here, surrogate_key("reference_date", "subsidiary", valid_from)).otherwise(F.col("_v._sk"))
+    sk = F.when(opened_here, surrogate_key("reference_date", "subsidiary", valid_from)).otherwise(F.col("_old.sk_gmv"))
     result = versions.select(
         sk.alias("sk_gmv"),
         "reference_date",

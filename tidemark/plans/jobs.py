@@ -12,18 +12,21 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import date_lit
+from tidemark.functions.columns import date_lit, run_timestamp
 from tidemark.operators.gmv import build_snapshot
-from tidemark.operators.scd2 import backfill_snapshots, fold_snapshots, merge_snapshot
+from tidemark.operators.scd2 import backfill_snapshots, fold_snapshots, merge_snapshot, without_runs_since
 from tidemark.plans.logs import dates_values, islands_sql, snapshots_sql
 from tidemark.plans.quality import duplicate_current_keys
 from tidemark.session import configure, new_run_folder
 from tidemark.schemas import HISTORY, HISTORY_COLUMNS
-from tidemark.sources.store import HistoryStore, table_name_for
+from tidemark.sources.runs import RunLog, read_run_log
+from tidemark.sources.store import HistoryStore, read_history_dataset, table_name_for, write_history_dataset
 from tidemark.sources.store import history_table_ddl as ddl_for_history
 from tidemark.sources.tables import Tables, tables_at
 
@@ -32,6 +35,8 @@ log = logging.getLogger(__name__)
 DEFAULT_MERGE_DATE = dt.date(2024, 6, 30)
 DEFAULT_MERGE_TS = dt.datetime(2024, 7, 1, 6, 0)
 DEFAULT_REBUILD = (dt.date(2023, 1, 1), dt.date(2023, 3, 31))
+DEFAULT_RUN_DATES = (dt.date(2024, 1, 31), dt.date(2024, 1, 15), dt.date(2024, 2, 29))
+DEFAULT_FAULTY = dt.date(2023, 6, 30)
 # Snapshot dates computed (and, in a rebuild, folded and stored) per step. A step's backfill costs
 # about the same whatever the number of dates it covers, since its work follows the logs' versions;
 # long steps therefore do less work overall, short steps store more often and resume sooner.
@@ -75,12 +80,14 @@ def _chunks(dates: list[dt.date], size: int) -> list[list[dt.date]]:
 # ---------------------------------------------------------------------------------------------
 
 
-def store_snapshot(
-    store: HistoryStore, tables: Tables, snapshot_date: dt.date, run_ts: dt.datetime
-) -> DataFrame:
-    """Build the snapshot of ``snapshot_date`` from the logs, replace its partition, read it back."""
+def store_snapshot(store: HistoryStore, tables: Tables, snapshot_date: dt.date, run_ts: dt.datetime) -> int:
+    """Build the snapshot of ``snapshot_date`` from the logs and replace its partition; its number of rows."""
     snap = build_snapshot(tables.purchase(), tables.product_item(), tables.extra_info(), snapshot_date, run_ts)
-    store.write_snapshot(snap, snapshot_date)
+    return store.write_snapshot(snap, snapshot_date)
+
+
+def stored_snapshot(store: HistoryStore, snapshot_date: dt.date) -> DataFrame:
+    """The stored snapshot of ``snapshot_date``."""
     return store.read_snapshots().where(F.col("snapshot_date") == date_lit(snapshot_date))
 
 
@@ -95,7 +102,8 @@ def gmv_snapshot(
     run_ts = run_ts or dt.datetime.now()
     snapshot_date = snapshot_date or (dt.date.today() - dt.timedelta(days=1))
     store = open_store(spark, "snapshots", store_root)
-    return store_snapshot(store, tables_at(spark, tables_dir), snapshot_date, run_ts)
+    store_snapshot(store, tables_at(spark, tables_dir), snapshot_date, run_ts)
+    return stored_snapshot(store, snapshot_date)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -103,28 +111,27 @@ def gmv_snapshot(
 # ---------------------------------------------------------------------------------------------
 
 
+class RejectedRun(ValueError):
+    """A run for a date that is not later than every date already in the history."""
+
+
 def already_merged(store: HistoryStore, snapshot_date: dt.date) -> bool:
-    """True for a retry of the date merged last; raises for any other date not later than every
-    stored snapshot."""
-    if store.last_merged_snapshot() == snapshot_date:
+    """True for a retry of the date merged last; any other date not later than every stored snapshot
+    and every merged one is rejected."""
+    merged = store.last_merged_snapshot()
+    if merged == snapshot_date:
         return True
-    latest = store.latest_stored_snapshot()
+    latest = max((d for d in (merged, store.latest_stored_snapshot()) if d is not None), default=None)
     if latest is not None and snapshot_date <= latest:
-        raise ValueError(f"snapshot {snapshot_date} is not later than the stored {latest}")
+        raise RejectedRun(f"snapshot {snapshot_date} is not later than the stored {latest}")
     return False
 
 
-def merge_into_store(store: HistoryStore, snapshot: DataFrame, snapshot_date: dt.date, run_ts: dt.datetime) -> DataFrame:
-    """Merge a snapshot into the store's history, write the result anew and switch to it.
-
-    A date not later than every stored snapshot is rejected, except a retry of the date merged
-    last, which leaves the table as it is.
-    """
-    if already_merged(store, snapshot_date):
-        return store.read_history()
-    merged = merge_snapshot(store.read_history(), snapshot, snapshot_date, run_ts)
-    store.replace_history(merged, last_snapshot=snapshot_date)
-    return store.read_history()
+def merge_into_store(store: HistoryStore, snapshot_date: dt.date, run_ts: dt.datetime) -> int:
+    """Merge the stored snapshot of ``snapshot_date`` into the history, write the result anew and
+    switch to it; the number of rows that the history then has."""
+    merged = merge_snapshot(store.read_history(), stored_snapshot(store, snapshot_date), snapshot_date, run_ts)
+    return store.replace_history(merged, last_snapshot=snapshot_date).rows
 
 
 def scd2_merge(
@@ -141,10 +148,31 @@ def scd2_merge(
     """
     tables = tables_at(spark, tables_dir)
     store = seeded_store(spark, tables, "merge", store_root)
-    if already_merged(store, snapshot_date):
-        return store.read_history()
-    snap = store_snapshot(store, tables, snapshot_date, run_ts)
-    return merge_into_store(store, snap, snapshot_date, run_ts)
+    if not already_merged(store, snapshot_date):
+        store_snapshot(store, tables, snapshot_date, run_ts)
+        merge_into_store(store, snapshot_date, run_ts)
+    return store.read_history()
+
+
+def run_daily(store: HistoryStore, tables: Tables, snapshot_date: dt.date, run_ts: dt.datetime) -> None:
+    """Snapshot, merge and check one day, and log every step in the store's run log.
+
+    A run that is rejected or fails is logged up to the step that did not succeed. A retry of the date
+    merged last only repeats the check.
+    """
+    with RunLog(store, snapshot_date) as run:
+        with run.step("check_date"):
+            merged = already_merged(store, snapshot_date)
+        if not merged:
+            with run.step("snapshot") as step:
+                step.row_count = store_snapshot(store, tables, snapshot_date, run_ts)
+            with run.step("merge") as step:
+                step.row_count = merge_into_store(store, snapshot_date, run_ts)
+        with run.step("check") as step:
+            report = duplicate_current_keys(store.read_history())
+            step.row_count = store.write_check("duplicate_current", report, snapshot_date)
+    if step.row_count:
+        log.warning("history has %d keys with more than one current version after %s", step.row_count, snapshot_date)
 
 
 def gmv_daily_run(
@@ -160,17 +188,23 @@ def gmv_daily_run(
     snapshot_date = run_day - dt.timedelta(days=1)
     tables = tables_at(spark, tables_dir)
     store = seeded_store(spark, tables, "daily", store_root)
-    if already_merged(store, snapshot_date):
-        history = store.read_history()
-    else:
-        snap = store_snapshot(store, tables, snapshot_date, run_ts)
-        history = merge_into_store(store, snap, snapshot_date, run_ts)
-    report = duplicate_current_keys(history)
-    store.write_check("duplicate_current", report, snapshot_date)
-    duplicates = report.count()
-    if duplicates:
-        log.warning("history has %d keys with more than one current version after %s", duplicates, snapshot_date)
-    return history
+    run_daily(store, tables, snapshot_date, run_ts)
+    return store.read_history()
+
+
+def run_log(
+    spark: SparkSession, tables_dir: str, dates: Sequence[dt.date] = DEFAULT_RUN_DATES, store_root: str | None = None
+) -> DataFrame:
+    """Do the daily run of each of ``dates`` in turn and return the run log: time, rows and outcome of
+    every step. A rejected run changes nothing, and the next still goes ahead."""
+    tables = tables_at(spark, tables_dir)
+    store = seeded_store(spark, tables, "runs", store_root)
+    for snapshot_date in dates:
+        try:
+            run_daily(store, tables, snapshot_date, run_timestamp(snapshot_date))
+        except RejectedRun as rejected:
+            log.warning("%s", rejected)
+    return read_run_log(store)
 
 
 def history_table_ddl(
@@ -179,15 +213,18 @@ def history_table_ddl(
     table: str | None = None,
     store_root: str | None = None,
 ) -> DataFrame:
-    """Create the partitioned history table with its data dictionary if missing, load the given
-    history into it when it is new, and return the table."""
+    """Create the partitioned history table with its data dictionary if missing, over the given
+    history, and return the table.
+
+    The rows are written first, to a new folder, so a load that fails leaves no table behind.
+    """
     store = open_store(spark, "table", store_root)
-    location = f"{store.root}/table"
-    table = table or table_name_for("gmv_history", location)
+    table = table or table_name_for("gmv_history", f"{store.root}/table")
     if not spark.catalog.tableExists(table):
+        location = f"{store.root}/table/{uuid.uuid4().hex[:12]}"
+        write_history_dataset(tables_at(spark, tables_dir).history(), location)
         spark.sql(ddl_for_history(table, location))
-        rows = tables_at(spark, tables_dir).history()
-        rows.select(*[c for c in HISTORY_COLUMNS if c != "snapshot_date"], "snapshot_date").write.insertInto(table)
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table).select(*HISTORY_COLUMNS)
 
 
@@ -267,6 +304,35 @@ def history_rebuild(
     return store.read_history()
 
 
+def history_reprocess(
+    spark: SparkSession, tables_dir: str, first_faulty: dt.date = DEFAULT_FAULTY, store_root: str | None = None
+) -> DataFrame:
+    """Undo every run from ``first_faulty`` on and replay those runs from the change logs.
+
+    The replayed dates are the history's own snapshot dates. Their snapshots are recomputed in one
+    backfill and replace the stored ones; other stored snapshots stay. What earlier runs wrote keeps
+    its values, repeated rows included. The first replayed date is merged by itself, since earlier runs
+    can have left a key's current rows in disagreement; the others are folded in one pass. The table
+    is switched once, at the end, and readable as it was until then.
+    """
+    tables = tables_at(spark, tables_dir)
+    store = seeded_store(spark, tables, "reprocess", store_root)
+    history = store.read_history()
+    # One row per run.
+    dates = [r[0] for r in history.where(F.col("snapshot_date") >= date_lit(first_faulty)).select("snapshot_date").distinct().collect()]
+    dates.sort()
+    restored = without_runs_since(history, first_faulty)
+    if dates:
+        store_backfill(store, tables, dates, DEFAULT_CHUNK_DAYS)
+        merged = merge_snapshot(restored, stored_snapshot(store, dates[0]), dates[0], run_timestamp(dates[0]))
+        first = f"{store.root}/replay/{uuid.uuid4().hex[:12]}"
+        write_history_dataset(merged, first)
+        snapshots = store.read_snapshots().where(F.col("snapshot_date").isin([date_lit(d) for d in dates[1:]]))
+        restored = fold_snapshots(snapshots, dates[1:], read_history_dataset(spark, first)) if dates[1:] else read_history_dataset(spark, first)
+    store.replace_history(restored, last_snapshot=dates[-1] if dates else None)
+    return store.read_history()
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the default parameters
 # ---------------------------------------------------------------------------------------------

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import date_lit, ts_lit, zorder_value
 from tidemark.operators.gmv import build_snapshot
 from tidemark.operators.rank import dense_ranks
-from tidemark.plans.jobs import open_store, seeded_store
+from tidemark.plans.jobs import default_backfill_dates, open_store, seeded_store
 from tidemark.plans.logs import dates_values, snapshots_sql
 from tidemark.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
+from tidemark.sources.copies import Copies
 from tidemark.sources.store import HistoryStore, read_history_dataset
 from tidemark.sources.tables import tables_at
 
@@ -32,6 +34,9 @@ DEFAULT_EVOLUTION_TS = dt.datetime(2024, 7, 1, 6, 0)
 DEFAULT_ROWS_PER_FILE = 100_000
 DEFAULT_ZORDER_COLUMNS = ("reference_date", "subsidiary")
 DEFAULT_RETENTION_HORIZON = dt.date(2023, 6, 30)
+DEFAULT_PUBLISHED = tuple(default_backfill_dates()[:12])
+DEFAULT_TODAY = dt.date(2023, 12, 31)
+DEFAULT_AGE_DAYS = 90
 
 
 # ---------------------------------------------------------------------------------------------
@@ -194,6 +199,33 @@ def snapshot_retention(
     return store.read_history()
 
 
+def storage_expiry(
+    spark: SparkSession,
+    tables_dir: str,
+    published_on: Sequence[dt.date] = DEFAULT_PUBLISHED,
+    today: dt.date = DEFAULT_TODAY,
+    age_days: int = DEFAULT_AGE_DAYS,
+) -> DataFrame:
+    """Store the history as retained on each of ``published_on``, then delete the copies that were
+    superseded more than ``age_days`` before ``today``; one row per copy.
+
+    The newest copy is the table and always stays. Each copy's rows are counted when it is written.
+    """
+    store, history = open_store(spark, "expiry", None), tables_at(spark, tables_dir).history()
+    for day in published_on:
+        store.replace_history(retained(history, day), published_on=day)
+    store.copies.expire(today, age_days)
+    return copy_report(spark, store.copies)
+
+
+def copy_report(spark: SparkSession, copies: Copies) -> DataFrame:
+    """One row per copy ever published, deleted ones included."""
+    found = copies.all()
+    superseded = [copy.published_on for copy in found[1:]] + [None]
+    rows = [(c.number + 1, c.published_on, end, c.rows, copies.is_deleted(c)) for c, end in zip(found, superseded)]
+    return spark.createDataFrame(rows, "copy_number bigint, published_on date, superseded_on date, row_count bigint, deleted boolean")
+
+
 def repaired(history: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """One row per version (key and ``valid_from``), each ending where the next begins at the latest.
 
@@ -256,6 +288,17 @@ SELECT sk_gmv, reference_date, subsidiary, gmv_daily, gmv_accumulated, transacti
 FROM ended
 """
 
+EXPIRED_COPIES_SQL = """
+WITH copies AS (
+  SELECT row_number() OVER (ORDER BY day) AS copy_number, day AS published_on, lead(day) OVER (ORDER BY day) AS superseded_on
+  FROM (SELECT CAST(last_day(m) AS DATE) AS day FROM generate_series(DATE '2023-01-01', DATE '2023-12-01', INTERVAL 1 MONTH) AS months(m))
+)
+SELECT copy_number, published_on, superseded_on,
+       (SELECT count(*) FROM gmv_history WHERE valid_to IS NULL OR valid_to > published_on) AS row_count,
+       coalesce(superseded_on < DATE '2023-12-31' - 90, FALSE) AS deleted
+FROM copies
+"""
+
 SNAPSHOT_WRITE_SQL = f"""
 SELECT * FROM gmv_history WHERE snapshot_date <> DATE '2023-12-31'
 UNION ALL

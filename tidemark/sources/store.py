@@ -6,15 +6,13 @@ Two datasets live under one store folder:
   a snapshot replaces only its own partition, so rerunning a date is idempotent; an empty snapshot
   clears its partition and no other. Every written date is also recorded in ``_snapshot_dates/``.
 * ``history/``: the type 2 table. Each rewrite goes to a new location under ``history/``; the
-  table becomes that location only when a switch file naming it is created in ``_switches/``.
-  Until then readers keep seeing the previous version, and a failed rewrite leaves no trace in the
-  table.
+  table becomes that location only when a switch file naming it is created in ``_switches/``
+  (:class:`tidemark.sources.copies.Copies`). Until then readers keep seeing the previous version, and
+  a failed rewrite leaves no trace in the table.
 
 Plain Parquet has no transactional log, so switches (and written snapshot dates) are small marker
-files, listed through the file system without running Spark jobs. The
-snapshot dataset is also registered as a session catalog table so that a single partition can be
-replaced with ``INSERT OVERWRITE ... PARTITION``, which clears the partition even when the new
-snapshot is empty.
+files, listed through the file system without running Spark jobs. A single partition is replaced by
+overwriting its own folder, which clears it even when the new rows are none.
 """
 
 from __future__ import annotations
@@ -23,12 +21,13 @@ import datetime as dt
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import date_lit
 from tidemark.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
-from tidemark.sources.files import exists, names_in, read_text, write_text
+from tidemark.sources.copies import Copies, Copy
+from tidemark.sources.files import exists, names_in, write_text
 
 # Data dictionary of the history table, carried as column comments by its DDL.
 HISTORY_COMMENTS = {
@@ -59,22 +58,21 @@ def history_table_ddl(table: str, location: str) -> str:
     )
 
 
-_DDL_COLUMNS = ", ".join(
-    f"`{f.name}` {f.dataType.simpleString()}" for f in HISTORY_SCHEMA.fields if f.name != "snapshot_date"
-)
-
-
 def table_name_for(prefix: str, location: str) -> str:
     """A catalog table name that is stable for one location."""
     return f"{prefix}_{hashlib.sha1(location.encode()).hexdigest()[:16]}"
 
 
-def write_history_dataset(df: DataFrame, location: str, max_records_per_file: int | None = None) -> None:
-    """Write history rows as Snappy Parquet partitioned by ``snapshot_date`` to a new location."""
-    writer = df.select(*HISTORY_COLUMNS).write.mode("errorifexists").option("compression", "snappy")
+def write_history_dataset(df: DataFrame, location: str, max_records_per_file: int | None = None) -> int:
+    """Write history rows as Snappy Parquet partitioned by ``snapshot_date`` to a new location; the
+    number of rows, counted as they are written."""
+    written = Observation()
+    rows = df.select(*HISTORY_COLUMNS).observe(written, F.count(F.lit(1)).alias("rows"))
+    writer = rows.write.mode("errorifexists").option("compression", "snappy")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.partitionBy("snapshot_date").parquet(location)
+    return written.get["rows"]
 
 
 def read_history_dataset(spark: SparkSession, location: str) -> DataFrame:
@@ -91,35 +89,24 @@ class HistoryStore:
         self.snapshots_path = f"{self.root}/snapshots"
         self.snapshot_dates_path = f"{self.root}/_snapshot_dates"
         self.history_path = f"{self.root}/history"
-        self.switches_path = f"{self.root}/_switches"
+        self.copies = Copies(spark, f"{self.root}/_switches")
 
     # -- snapshots ---------------------------------------------------------------------------
 
-    def _snapshot_table(self) -> str:
-        name = table_name_for("tidemark_snapshots", self.snapshots_path)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({_DDL_COLUMNS}, snapshot_date date) USING parquet "
-            f"OPTIONS (compression 'snappy') PARTITIONED BY (snapshot_date) LOCATION '{self.snapshots_path}'"
-        )
-        return name
-
-    def write_snapshot(self, snapshot: DataFrame, snapshot_date: dt.date) -> None:
-        """Replace partition ``snapshot_date`` with the rows of ``snapshot`` (possibly none)."""
-        table = self._snapshot_table()
-        view = f"_tidemark_snapshot_{uuid.uuid4().hex[:12]}"
-        rows = snapshot.where(F.col("snapshot_date") == date_lit(snapshot_date)).select(
-            *[c for c in HISTORY_COLUMNS if c != "snapshot_date"]
-        )
-        rows.createOrReplaceTempView(view)
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (snapshot_date = DATE'{snapshot_date.isoformat()}') "
-                f"SELECT * FROM {view}"
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
-        self.spark.sql(f"REFRESH TABLE {table}")
+    def write_snapshot(self, snapshot: DataFrame, snapshot_date: dt.date) -> int:
+        """Replace partition ``snapshot_date`` with the rows of ``snapshot`` (possibly none); their number."""
+        rows = snapshot.where(F.col("snapshot_date") == date_lit(snapshot_date))
+        count = self._replace_partition(rows.select(*HISTORY_COLUMNS), self.snapshots_path, snapshot_date)
         self._record_snapshots([snapshot_date])
+        return count
+
+    @staticmethod
+    def _replace_partition(rows: DataFrame, dataset: str, snapshot_date: dt.date) -> int:
+        written = Observation()
+        rows = rows.drop("snapshot_date").observe(written, F.count(F.lit(1)).alias("rows"))
+        folder = f"{dataset}/snapshot_date={snapshot_date.isoformat()}"
+        rows.write.mode("overwrite").option("compression", "snappy").parquet(folder)
+        return written.get["rows"]
 
     def write_snapshots(self, snapshots: DataFrame, dates: list[dt.date]) -> None:
         """Replace the partitions of ``dates`` with the matching rows of ``snapshots``.
@@ -164,29 +151,15 @@ class HistoryStore:
 
     # -- history -----------------------------------------------------------------------------
 
-    def _switches(self) -> list[tuple[int, str]]:
-        return sorted((int(name), name) for name in names_in(self.spark, self.switches_path) if name.isdigit())
-
-    def _last_switch(self) -> tuple[str, dt.date | None] | None:
-        switches = self._switches()
-        if not switches:
-            return None
-        location, last = read_text(self.spark, f"{self.switches_path}/{switches[-1][1]}").split("\n")
-        return location, (dt.date.fromisoformat(last) if last else None)
-
     def current_location(self) -> str | None:
         """Location the history table points at, or None before the first switch."""
-        last = self._last_switch()
-        return None if last is None else last[0]
+        newest = self.copies.newest()
+        return None if newest is None else newest.location
 
     def last_merged_snapshot(self) -> dt.date | None:
         """Snapshot date recorded with the last switch: the latest date folded into the table."""
-        last = self._last_switch()
-        return None if last is None else last[1]
-
-    def _next_version(self) -> int:
-        switches = self._switches()
-        return switches[-1][0] + 1 if switches else 0
+        newest = self.copies.newest()
+        return None if newest is None else newest.up_to
 
     def read_history(self) -> DataFrame:
         """The history table as of its last switch; empty before any."""
@@ -201,32 +174,22 @@ class HistoryStore:
         max_records_per_file: int | None = None,
         layout=None,
         last_snapshot: dt.date | None = None,
-    ) -> str:
-        """Write ``rows`` to a new location, then switch the table to it; return the location.
+        published_on: dt.date | None = None,
+    ) -> Copy:
+        """Write ``rows`` to a new location, then switch the table to it; return the new copy.
 
         ``layout`` optionally rearranges rows before the write (repartition, sort) without
         changing them.
         """
-        version = self._next_version()
-        location = f"{self.history_path}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        number = self.copies.next_number()
+        location = f"{self.history_path}/v{number:06d}-{uuid.uuid4().hex[:8]}"
         out = rows.select(*HISTORY_COLUMNS)
         if layout is not None:
             out = layout(out)
-        write_history_dataset(out, location, max_records_per_file)
-        if last_snapshot is None:
-            last_snapshot = self.last_merged_snapshot()
-        self.switch_history(location, version, last_snapshot)
-        return location
-
-    def switch_history(self, location: str, version: int | None = None, last_snapshot: dt.date | None = None) -> None:
-        """Make ``location`` the history table, recording the date that this store merged last.
-
-        The marker is named by its version alone, so of two runs that made the same version the
-        second fails instead of undoing the first.
-        """
-        version = self._next_version() if version is None else version
-        text = f"{location}\n{'' if last_snapshot is None else last_snapshot.isoformat()}"
-        write_text(self.spark, f"{self.switches_path}/{version:06d}", text)
+        count = write_history_dataset(out, location, max_records_per_file)
+        copy = Copy(number, location, last_snapshot or self.last_merged_snapshot(), published_on, count)
+        self.copies.publish(copy, written_here=True)
+        return copy
 
     def register(self, table: str) -> None:
         """Point catalog table ``table`` at the current history, so that SQL users read the table
@@ -243,22 +206,19 @@ class HistoryStore:
         self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {table}")
 
-    def write_check(self, check: str, rows: DataFrame, snapshot_date: dt.date) -> None:
-        """Store the result of check ``check`` for a run, replacing an earlier result of that run."""
-        (
-            rows.withColumn("snapshot_date", date_lit(snapshot_date))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("snapshot_date").parquet(f"{self.root}/checks/{check}")
-        )
+    def write_check(self, check: str, rows: DataFrame, snapshot_date: dt.date) -> int:
+        """Store the result of check ``check`` for a run, replacing an earlier result of that run; its
+        number of rows."""
+        return self._replace_partition(rows, f"{self.root}/checks/{check}", snapshot_date)
 
     def adopt_history(self, location: str) -> None:
         """Make an existing history dataset the first version of this store's table, in place.
 
         The dataset is only read; every later version is written to a new location.
         """
-        self.switch_history(location, 0)
+        self.copies.publish(Copy(0, location))
 
-    def import_history(self, history: DataFrame) -> str:
+    def import_history(self, history: DataFrame) -> Copy:
         """Store an existing history table as the first version of this store's table."""
         return self.replace_history(history)
 
