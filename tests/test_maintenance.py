@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import date_lit
+from tidemark.functions.columns import date_lit, zorder_value
 from tidemark.operators.gmv import build_snapshot
 from tidemark.plans import maintenance
 from tidemark.plans.jobs import open_store
@@ -144,3 +145,17 @@ def test_compaction_of_scattered_files_is_exact(spark, sf001, tmp_path):
     assert max(f.rows for f in files) <= m
     assert len(files) == sum(math.ceil(r["count"] / m) for r in per_partition)
     assert _same_rows(store.read_history(), hist)
+
+
+def test_zorder_value_keeps_every_bit_of_wide_columns(spark):
+    bits, rng = 17, random.Random(5)
+    rows = [tuple(rng.getrandbits(bits) for _ in range(4)) for _ in range(60)]
+    rows += [(r[0], r[1], r[2] ^ 1, r[3]) for r in rows] + [(r[0], r[1], r[2], r[3] ^ 1) for r in rows]
+    df = spark.createDataFrame(rows, "a long, b long, c long, d long")
+
+    def whole(row):
+        return int("".join(str(v >> b & 1) for b in reversed(range(bits)) for v in row), 2)
+
+    ordered = df.orderBy(zorder_value([F.col(c) for c in df.columns], bits)).collect()
+    assert [whole(r) for r in ordered] == sorted(whole(r) for r in rows)
+    assert df.select(zorder_value([F.col(c) for c in df.columns], bits).alias("z")).distinct().count() == len(set(rows))

@@ -7,12 +7,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidemark.operators.cdc import latest_purchases
+from tidemark.operators.cdc import latest_extra_info, latest_items, latest_purchases
 from tidemark.operators.gmv import gmv_series
 from tidemark.plans import logs
 from tidemark.schemas import LOG_SCHEMAS
 from tidemark.sources.tables import tables_at
 from tidemark.streaming import cdc_fold, gmv_stream
+from tidemark.streaming.state import LatestState
 
 
 def _split(spark, table, folder, pieces, seed):
@@ -69,13 +70,24 @@ def test_gmv_stream_equals_batch_series(spark, sf001, tmp_path):
     assert set(LOG_SCHEMAS) == {"purchase", "product_item", "purchase_extra_info"}
 
 
-def test_fold_with_frequent_compaction(spark, sf001, tmp_path):
-    purchase = tables_at(spark, sf001).purchase()
-    src = tmp_path / "src"
-    _split(spark, purchase, str(src / "purchase"), 5, 11)
-    store = str(tmp_path / "st")
-    cdc_fold.start_fold(spark, str(src), "purchase", store, max_files_per_trigger=1, compact_every=2).awaitTermination()
-    assert _same(cdc_fold.state_of(spark, store, "purchase").latest(), latest_purchases(purchase))
+def test_stored_state_survives_compaction_and_retries(spark, sf0001, tmp_path):
+    purchase = tables_at(spark, sf0001).purchase()
+    state = LatestState(spark, str(tmp_path / "state"), "purchase", compact_every=2)
+    for i, path in enumerate(_split(spark, purchase, str(tmp_path / "src"), 4, 11)):
+        for _ in range(2):
+            state.add(spark.read.parquet(path), i)
+    assert _same(state.latest(), latest_purchases(purchase))
+
+
+def test_no_state_before_the_first_file(spark, tmp_path):
+    (tmp_path / "in" / "purchase").mkdir(parents=True)
+    assert cdc_fold.cdc_incremental(spark, str(tmp_path / "in"), store_root=str(tmp_path / "store")).count() == 0
+
+
+def test_items_and_subsidiaries_fold_alike(spark, odd):
+    t = tables_at(spark, odd)
+    for name, whole in (("product_item", latest_items(t.product_item())), ("purchase_extra_info", latest_extra_info(t.extra_info()))):
+        assert _same(cdc_fold.cdc_incremental(spark, odd, name), whole)
 
 
 def test_gmv_stream_resumes_after_a_stop(spark, sf001, tmp_path):

@@ -65,20 +65,19 @@ def ts_lit(value: dt.datetime) -> Column:
 
 
 def zorder_value(ranks: list[Column], bits: int) -> Column:
-    """Interleave the low ``bits`` bits of each non-negative rank into one Z-order value.
+    """The Z-order value that interleaves the low ``bits`` bits of each non-negative rank.
 
-    Bit ``b`` of column ``i`` lands at position ``b * len(ranks) + (len(ranks) - 1 - i)``, so the
-    first column is the most significant within each bit plane. If all bits of all columns don't
-    fit the 63 bits of the value, each column's lowest bits are left out.
+    Bits go from the highest plane down, the first column ahead within each plane. The value is a
+    struct of as many longs as all bits need, 63 to each, which compares like the whole number.
     """
-    n = len(ranks)
-    kept = min(bits, 63 // n)
-    z = F.lit(0).cast("long")
-    for b in range(kept):
-        for i, r in enumerate(ranks):
-            bit = F.shiftright(r.cast("long"), b + bits - kept).bitwiseAND(F.lit(1))
-            z = z.bitwiseOR(F.shiftleft(bit, b * n + (n - 1 - i)))
-    return z
+    planes = [(rank, b) for b in reversed(range(bits)) for rank in ranks]
+    words = []
+    for start in range(0, len(planes), 63):
+        word = F.lit(0).cast("long")
+        for rank, b in planes[start : start + 63]:
+            word = F.shiftleft(word, 1).bitwiseOR(F.shiftright(rank.cast("long"), b).bitwiseAND(F.lit(1).cast("long")))
+        words.append(word.alias(f"z{start // 63}"))
+    return F.struct(*words)
 
 
 def _col(c: Column | str) -> Column:

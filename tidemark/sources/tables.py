@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.schemas import EXTRA_INFO, HISTORY, PRODUCT_ITEM, PURCHASE, TABLE_SCHEMAS
-from tidemark.sources.files import exists
+from tidemark.schemas import EXTRA_INFO, HISTORY, LOG_SCHEMAS, PRODUCT_ITEM, PURCHASE, TABLE_SCHEMAS
+from tidemark.sources.files import exists, is_folder
 
 
 def dataset_path(spark: SparkSession, root: str, name: str) -> str:
@@ -80,6 +80,17 @@ def tables_at(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root=root)
 
 
-def scan_logs(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three change logs, every row kept, in declared schemas: purchase, item, extra info."""
-    return tables.purchase(), tables.product_item(), tables.extra_info()
+def log_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of the change log ``name`` with its declared schema.
+
+    When the log is a folder, ``<source_dir>/<name>.parquet`` or ``<source_dir>/<name>`` as for
+    batch reads, new files are picked up anywhere below it (an upstream writer may land a whole
+    folder per delivery); otherwise the log is the file ``<name>.parquet``.
+    """
+    reader = spark.readStream.schema(LOG_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    folder = dataset_path(spark, source_dir, name)
+    if is_folder(spark, folder):
+        return reader.option("recursiveFileLookup", "true").parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)

@@ -1,35 +1,27 @@
-"""Incremental latest state of a change log, folded batch by batch from a file stream.
+"""Incremental latest state of a change log, kept by Spark as the state of a streaming aggregation.
 
-Folding is ``latest(state ∪ batch)`` with the same ordering as the batch reduction, so the result
-never depends on arrival order or batch boundaries: an older image arriving late loses to the
-newer one already stored, and an exact copy changes nothing. Each micro-batch stores only its own
-reduced rows as a delta (:class:`tidemark.streaming.state.LatestState`), so its cost follows the
-batch size; the state is compacted every few batches. Progress lives in the stream checkpoint, so
-a stopped fold resumes where it left off without losing or repeating a file.
+The aggregation is the one that reduces a whole log, so the state never depends on arrival order or
+batch boundaries: an older image arriving late loses to the newer one already kept, and an exact copy
+changes nothing. Files read and state reached live together in the stream's checkpoint, which makes
+a retried batch harmless and lets a stopped fold resume where it left off. There is no watermark, so
+no key is ever forgotten. The state is read back from the checkpoint as a table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.cdc import latest_of
-from tidemark.schemas import PURCHASE
+from tidemark.schemas import LOG_KEYS, LOG_SCHEMAS, PURCHASE
 from tidemark.session import configure, new_run_folder
-from tidemark.streaming.state import LatestState, log_stream
+from tidemark.sources.files import exists
+from tidemark.sources.tables import log_stream
 
-DEFAULT_COMPACT_EVERY = 8
 
-
-def fold_into_state(state: DataFrame | None, batch: DataFrame, name: str) -> DataFrame:
-    """Latest images of ``state`` plus the new ``batch`` rows of log ``name``."""
-    rows = batch if state is None else state.unionByName(batch)
-    return latest_of(name, rows)
-
-
-def state_of(spark: SparkSession, store_root: str, name: str, compact_every: int = DEFAULT_COMPACT_EVERY) -> LatestState:
-    """The latest-state table of log ``name`` under ``store_root``."""
-    return LatestState(spark, f"{store_root}/state/{name}", name, compact_every)
+def _checkpoint(store_root: str, name: str) -> str:
+    return f"{store_root}/checkpoints/{name}"
 
 
 def start_fold(
@@ -39,26 +31,25 @@ def start_fold(
     store_root: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start folding new files of log ``name`` into its latest-state table under ``store_root``."""
-    state = state_of(spark, store_root, name, compact_every)
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        state.add(batch, batch_id)
+    """Start folding new files of log ``name`` into its latest state under ``store_root``.
 
-    writer = (
-        log_stream(spark, source_dir, name, max_files_per_trigger)
-        .writeStream.foreachBatch(fold)
-        .option("checkpointLocation", f"{store_root}/checkpoints/{name}")
-    )
+    The state itself is the result, so the changes of each batch go nowhere else.
+    """
+    newest = latest_of(name, log_stream(spark, source_dir, name, max_files_per_trigger))
+    writer = newest.writeStream.outputMode("update").format("noop").option("checkpointLocation", _checkpoint(store_root, name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def latest_state(spark: SparkSession, store_root: str, name: str) -> DataFrame:
-    """The folded latest state of log ``name``."""
-    return state_of(spark, store_root, name).latest()
+    """The latest image per key of log ``name``, as of the last finished batch; empty before any."""
+    schema, key = LOG_SCHEMAS[name], LOG_KEYS[name]
+    checkpoint = _checkpoint(store_root, name)
+    if not exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], schema)
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(*[F.col(f"key.{c}" if c == key else f"value.max.{c}").alias(c) for c in schema.names])
 
 
 def cdc_incremental(
@@ -71,6 +62,5 @@ def cdc_incremental(
     """Fold every file of log ``name`` available now into its latest state and return the state."""
     configure(spark)
     store_root = store_root or new_run_folder(spark, "incremental")
-    query = start_fold(spark, tables_dir, name, store_root, max_files_per_trigger)
-    query.awaitTermination()
+    start_fold(spark, tables_dir, name, store_root, max_files_per_trigger).awaitTermination()
     return latest_state(spark, store_root, name)

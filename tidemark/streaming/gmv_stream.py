@@ -26,8 +26,8 @@ from tidemark.operators.consolidate import consolidate_states
 from tidemark.operators.gmv import with_running_gmv
 from tidemark.schemas import EXTRA_INFO, LOG_SCHEMAS, MONEY, PRODUCT_ITEM, PURCHASE
 from tidemark.session import configure, new_run_folder
-from tidemark.streaming.cdc_fold import DEFAULT_COMPACT_EVERY, state_of
-from tidemark.streaming.state import BatchState, log_stream
+from tidemark.sources.tables import log_stream
+from tidemark.streaming.state import BatchState, LatestState
 
 SERIES_SCHEMA = T.StructType(
     [
@@ -51,6 +51,7 @@ DAILY_SCHEMA = T.StructType(
 )
 
 LOGS = [PURCHASE, PRODUCT_ITEM, EXTRA_INFO]
+DEFAULT_COMPACT_EVERY = 8
 
 
 def _tagged(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -119,7 +120,7 @@ def start_gmv_stream(
     compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start keeping the GMV series under ``store_root`` up to date with the logs' new files."""
-    states = {name: state_of(spark, store_root, name, compact_every) for name in LOGS}
+    states = {name: LatestState(spark, f"{store_root}/state/{name}", name, compact_every) for name in LOGS}
     daily_state = BatchState(spark, f"{store_root}/daily", DAILY_SCHEMA)
     series_state = BatchState(spark, f"{store_root}/series", SERIES_SCHEMA)
 

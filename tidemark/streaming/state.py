@@ -1,4 +1,4 @@
-"""Batch-versioned state for ``foreachBatch`` folds, and file-stream sources of the change logs.
+"""Batch-versioned state for the ``foreachBatch`` fold of the GMV series.
 
 A fold keeps its state as Parquet. Micro-batch ``n`` writes to a fresh folder
 ``<root>/<kind>/batch=<n>/<attempt>`` and then creates an empty marker file
@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 
 from tidemark.operators.cdc import latest_of
 from tidemark.schemas import LOG_SCHEMAS
-from tidemark.sources.files import is_folder, names_in, write_text
-from tidemark.sources.tables import dataset_path
+from tidemark.sources.files import names_in, write_text
 
 
 class Commits:
@@ -83,22 +82,6 @@ class BatchState:
         self.commits.write(df, [f.name for f in self.schema.fields], batch_id, "state")
 
 
-def log_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of the change log ``name`` with its declared schema.
-
-    When the log is a folder, ``<source_dir>/<name>.parquet`` or ``<source_dir>/<name>`` as for
-    batch reads, new files are picked up anywhere below it (an upstream writer may land a whole
-    folder per delivery); otherwise the log is the file ``<name>.parquet``.
-    """
-    reader = spark.readStream.schema(LOG_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    folder = dataset_path(spark, source_dir, name)
-    if is_folder(spark, folder):
-        return reader.option("recursiveFileLookup", "true").parquet(folder)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
-
-
 class LatestState:
     """Latest images of one change log, kept as a base plus one delta per micro-batch.
 
@@ -127,10 +110,6 @@ class LatestState:
         deltas = [entries[(b, k)] for (b, k) in sorted(entries) if k == "delta" and b > base_id]
         return ([entries[(base_id, "base")]] if bases else []) + deltas, len(deltas)
 
-    def is_empty(self, before: int | None = None) -> bool:
-        """True when no batch below ``before`` stored anything."""
-        return not self.listing(before)[0]
-
     def rows(self, before: int | None = None, listing: tuple[list[str], int] | None = None) -> DataFrame:
         """Stored images (base and deltas, not yet reduced) of batches below ``before``, or of a
         listing taken earlier."""
