@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -133,11 +134,10 @@ def test_letters_that_normalise_to_letter_and_mark():
     from tokenizers import Tokenizer
 
     path = tokens.tokenizer_path()
-    words = ["TOKİ.", "TOKİ", "पढ\u095c", "\u095eल", "ब\u095cा,", "\ufb2aלום", "ש\ufb2a.", "Évian.", "e\u0301,", "x².", "ⅷ.", "東京."]
+    words = ["TOKİ.", "TOKİ", "पढ\u095c", "\u095eल", "ब\u095cा,", "\ufb2aלום", "ש\ufb2a.", "Évian.", "e\u0301,", "x².", "ⅷ.", "東京.", "J\u030c.", "a\u2003B.", "\u00a0", "a<|endoftext|>.", "<|ENDOFTEXT|>", "...", "", "é.,."]
     encoder, tokenizer = tokens.WordEncoder(path), Tokenizer.from_file(path)
-    encoder.learn({word.encode() for word in words})
-    for word in words:
-        assert np.frombuffer(encoder[word.encode()], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+    for word, ids in zip(words, encoder.encode_words(pa.array(words)).to_pylist()):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
 
 
 def test_mix_reaches_its_targets(spark):

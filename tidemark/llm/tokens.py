@@ -1,7 +1,7 @@
 """Write a corpus as token ids in Parquet, and read parts of it back.
 
 One row per document: its id, its place in the token stream, and its ids as a list column, in
-ascending document order over all files. The ids are dictionary-encoded (two bytes for a vocabulary
+a set order over all files, by default that of the document ids. The ids are dictionary-encoded (two bytes for a vocabulary
 of 50,000), row groups and pages have set sizes, and every file carries Parquet's page index, so a
 reader that selects documents by id skips the other pages, and one that needs only the metadata
 columns never touches the ids.
@@ -10,80 +10,97 @@ columns never touches the ids.
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import read_table
+from tidemark.llm.words import read_table, runs_of_texts
 from tidemark.session import new_run_folder
 
 END_OF_DOCUMENT = 2
 ROW_GROUP_BYTES = 64 << 20
 PAGE_BYTES = 256 << 10
-KNOWN_WORDS = 1_000_000
+KNOWN_PIECES = 200_000
+PIECES_AT_ONCE = 20_000
+TEXT_BYTES = 4 << 20
 
 
 class WordEncoder(dict):
-    """Little-endian ids by word, for a tokenizer that drops white space and never merges over it.
-
-    Under such a tokenizer a text's ids are its words' ids in a row, so every worker encodes a
-    word once. It must also part letters from punctuation, as tokenizers of words do: a full stop
-    or comma after a letter or digit is then encoded apart, and words of letters alone skip the
-    search for places to part them. Both are judged by the word as the tokenizer normalises it,
-    which can turn one letter into a letter and a mark. The table starts over when it holds ``KNOWN_WORDS`` words,
-    which bounds its memory.
+    """Encodes words with a tokenizer that drops white space and never merges over it.
+
+    Under such a tokenizer a text's ids are its words' ids in a row, so each distinct word is encoded
+    once. Words are normalised and parted from the full stops and commas after them; of the pieces
+    that are left, this table remembers the little-endian ids. New pieces of letters alone are encoded
+    in one run and told apart by the marked ends of their last tokens. All this asks for a tokenizer
+    that lowers ASCII letters and keeps other ASCII characters, parts letters from punctuation and marks the
+    ends of words. A word that holds one of its added tokens is left to it whole. The table starts
+    over when it holds ``KNOWN_PIECES``, which bounds its memory.
     """
 
     def __init__(self, path: str):
         super().__init__()
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.letters = Tokenizer.from_file(path)
-        self.letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self) > KNOWN_WORDS:
+        model = self.tokenizer.model
+        self.pieces, self.letters = Tokenizer(model), Tokenizer(model)
+        self.pieces.pre_tokenizer = self.tokenizer.pre_tokenizer
+        self.letters.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.added = "|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values())
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(model.end_of_word_suffix)]] = True
+
+    def encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of every word, as little-endian 32-bit integers."""
+        normal, other = pc.ascii_lower(words), pc.invert(pc.string_is_ascii(words))
+        normal = pc.replace_with_mask(normal, other, pa.array(self._normalised(words.filter(other).to_pylist()), pa.string()))
+        parted = pc.extract_regex(normal, r"(?s)^(?P<stem>.*[\pL\pN])(?P<end>[.,]+)$")
+        stems, ends = pc.struct_field(parted, "stem"), pc.struct_field(parted, "end")
+        codes = pc.binary_join_element_wise(self._codes(pc.coalesce(stems, normal)), self._codes(pc.fill_null(ends, "")), b"")
+        if self.added:
+            whole = pc.match_substring_regex(words, self.added)
+            kept = [self._ids(found) for found in self.tokenizer.encode_batch_fast(words.filter(whole).to_pylist(), add_special_tokens=False)]
+            codes = pc.replace_with_mask(codes, whole, pa.array(kept, pa.binary()))
+        return codes
+
+    def _normalised(self, words: list[str]) -> list[str]:
+        text, normalizer = " ".join(words), self.tokenizer.normalizer
+        # Other white space than ASCII can lie within a word, which then has to be treated alone.
+        if not words or re.search(r"[^\S ]", text):
+            return [normalizer.normalize_str(word) for word in words]
+        return normalizer.normalize_str(text).split(" ")
+
+    @staticmethod
+    def _ids(found) -> bytes:
+        return np.array(found.ids, "<u4").tobytes()
+
+    def _codes(self, pieces: pa.StringArray) -> pa.BinaryArray:
+        pieces = pieces.dictionary_encode()
+        distinct = pieces.dictionary.to_pylist()
+        if len(self) > KNOWN_PIECES:
             self.clear()
-        ended, alone = [], set()
-        for word in words.difference(self):
-            stem = word.rstrip(b".,")
-            if stem and len(stem) < len(word) and self._normal(stem.decode("utf-8", "replace"))[-1:].isalnum():
-                ended.append((word, stem, word[len(stem) :]))
-                alone.update(ended[-1][1:])
-            else:
-                alone.add(word)
-        new = [(word, word.decode("utf-8", "replace")) for word in alone if word not in self]
-        split: tuple[list, list] = ([], [])
-        for pair in new:
-            split[self._normal(pair[1]).isalpha()].append(pair)
-        self._encode(self.tokenizer, split[0])
-        self._encode(self.letters, split[1])
-        for word, stem, end in ended:
-            self[word] = self[stem] + self[end]
-
-    def _normal(self, text: str) -> str:
-        normalizer = self.tokenizer.normalizer
-        return text if normalizer is None or text.isascii() else normalizer.normalize_str(text)
-
-    def _encode(self, tokenizer, words: list[tuple[bytes, str]]) -> None:
-        if not words:
-            return
-        encoded = tokenizer.encode([text for _, text in words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4")
-        owners = np.array(encoded.word_ids, np.int64)
-        ends = np.searchsorted(owners, np.arange(len(words)), side="right")
+        new = [piece for piece in distinct if piece not in self]
+        letters, rest = [p for p in new if p.isalpha()], [p for p in new if not p.isalpha()]
+        self.update(zip(rest, map(self._ids, self.pieces.encode_batch_fast(rest, add_special_tokens=False))))
+        for at in range(0, len(letters), PIECES_AT_ONCE):
+            self._learn_letters(letters[at : at + PIECES_AT_ONCE])
+        return pa.array([self[piece] for piece in distinct], pa.binary()).take(pieces.indices)
+
+    def _learn_letters(self, pieces: list[str]) -> None:
+        ids = np.array(self.letters.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
         data, start = ids.tobytes(), 0
-        for (word, _), end in zip(words, ends.tolist()):
-            self[word] = data[start : 4 * end]
-            start = 4 * end
+        for piece, end in zip(pieces, (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist(), strict=True):
+            self[piece] = data[start:end]
+            start = end
 
 
 @lru_cache(maxsize=1)
@@ -91,46 +108,56 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _chunks(batch: pa.RecordBatch, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows with about ``most_bytes`` of text each."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)) // most_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
-    for start, end in zip(cuts, cuts[1:]):
-        if end > start:
-            yield batch.slice(start, end - start)
+def encode_texts(encoder: WordEncoder, texts: pa.Array, end_id: int) -> pa.ListArray:
+    """The ids of every text, each list closed by ``end_id``; a null text has no other."""
+    # Arrow splits at ASCII white space alone, as every tokenizer would. Each distinct word is
+    # encoded once, and its ids are put in place by index.
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words = split.flatten().dictionary_encode()
+    placed = encoder.encode_words(words.dictionary).take(words.indices)
+    places = np.frombuffer(placed.buffers()[1], np.int32, len(placed) + 1) // 4
+    bounds = places[split.offsets.to_numpy()]
+    ids = np.frombuffer(placed.buffers()[2] or b"", "<i4", int(places[-1]))
+    closed = np.insert(ids, bounds[1:], end_id)
+    return pa.ListArray.from_arrays(pa.array(bounds + np.arange(len(bounds)), pa.int32()), pa.array(closed, pa.int32()))
 
 
 def write_tokens(
-    docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_OF_DOCUMENT, id_column: str = "doc_id"
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str,
+    end_id: int = END_OF_DOCUMENT,
+    id_column: str = "doc_id",
+    order: Sequence[Column] = (),
 ) -> None:
     """Encode ``docs`` (the id column and ``text``) and write them to the new folder ``path``.
 
+    Documents follow each other in ascending ``order``, by default that of their ids.
     ``tokenizer_file`` must drop white space (see :class:`WordEncoder`). Every document ends with
     ``end_id``; a null or empty text has only that. Rows with equal ids stay side by side, each a
     document of its own. An empty table gives an empty dataset.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
         written = 0
         for batch in batches:
-            for rows in _chunks(batch):
-                # Splitting bytes splits at ASCII white space alone, as every tokenizer would.
-                texts = [(t or b"").split() for t in rows.column("text").cast(pa.binary()).to_pylist()]
-                encoder.learn(set().union(*texts))
-                coded = [b"".join(map(encoder.__getitem__, words)) + end for words in texts]
-                lengths = np.array([len(c) // 4 for c in coded], np.int64)
-                offsets = np.concatenate([[0], np.cumsum(lengths)])
-                ids = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(coded))])
+            for first, last in runs_of_texts(batch.column("text"), TEXT_BYTES):
+                rows = batch.slice(first, last - first)
+                tokens = encode_texts(encoder, rows.column("text"), end_id)
+                offsets = tokens.offsets.to_numpy().astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(written + offsets[:-1]), pa.array(lengths), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)],
+                    [rows.column(0), pa.array(written + offsets[:-1]), pa.array(np.diff(offsets)), tokens],
                     names=[id_column, "start_in_shard", "n_tokens", "tokens"],
                 )
                 written += int(offsets[-1])
+        # The worker process outlives the task; what the task's texts took goes back to the system.
+        pa.default_memory_pool().release_unused()
 
     kind = docs.schema[id_column].dataType.simpleString()
-    in_order = docs.select(id_column, "text").repartitionByRange(id_column).sortWithinPartitions(id_column)
+    places = {f"_order_{i}": column for i, column in enumerate(order or [F.col(id_column)])}
+    placed = docs.select(id_column, "text", *[column.alias(name) for name, column in places.items()])
+    in_order = placed.repartitionByRange(*places).sortWithinPartitions(*places).select(id_column, "text")
     encoded = in_order.mapInArrow(encode, f"`{id_column}` {kind}, start_in_shard long, n_tokens long, tokens array<int>")
     (
         encoded.withColumn("shard", F.spark_partition_id())

@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.labelled import held_out, training_sample
-from tidemark.llm.words import read_table
+from tidemark.llm.words import read_table, runs_of_texts
 
 THRESHOLD = 0.3
 BEGINNINGS = range(3, 8)
 PENALTY = 0.03
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 100_000
+TEXT_BYTES = 512 << 10
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -197,8 +198,8 @@ def toxicity_of(text: str | Column, field: ToxicField) -> Column:
     @F.arrow_udf("struct<score:double,spans:array<struct<start:int,end:int>>>")
     def score(batch: pa.Array) -> pa.Array:
         scores, spans = [], []
-        for at in range(0, len(batch), 2000):
-            texts = batch[at : at + 2000].cast(pa.binary()).to_pylist()
+        for first, last in runs_of_texts(batch, TEXT_BYTES):
+            texts = batch[first:last].cast(pa.binary()).to_pylist()
             chances = field.marginals(texts)
             scores += [float(c.max(initial=0.0)) for c in chances]
             spans += [_spans(t or b"", c) for t, c in zip(texts, chances)]

@@ -5,8 +5,11 @@ Words are runs of characters other than ASCII white space, unchanged. A null tex
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def runs_of_texts(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
+    """Start and end of runs of ``texts`` with about ``most_bytes`` each; a longer text is a run of its own."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)) // most_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+    return ((start, end) for start, end in zip(cuts, cuts[1:]) if end > start)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(spark, tables_dir, name))
 
