@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import all_equal_null_safe, date_lit, run_timestamp
 from tidemark.operators.cdc import latest_purchases
+from tidemark.operators.consolidate import shared_items, spread_over_items
 from tidemark.operators.gmv import build_snapshot
 from tidemark.operators.scd2 import current_versions, key_match
 from tidemark.plans.logs import dates_values, snapshots_sql
@@ -140,7 +141,7 @@ def orphan_references(purchase: DataFrame, product_item: DataFrame, extra_info:
     known_items = product_item.select("prod_item_id").distinct()
     missing_items = (
         latest.where(F.col("prod_item_id").isNotNull())
-        .join(known_items, "prod_item_id", "left_anti")
+        .transform(lambda named: spread_over_items(named, known_items, shared_items(purchase), "left_anti"))
         .select(F.lit("purchase_item").alias("relation"), "purchase_id", "prod_item_id")
     )
     known_purchases = purchase.select("purchase_id").distinct()
