@@ -85,6 +85,17 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, id_column: str = "doc_
     return docs.select(id_column, "text").mapInArrow(sign, f"`{id_column}` {kind}, bits long")
 
 
+def blocks_for(prints: int, most_bits: int) -> int:
+    """The fewest blocks whose drawers tell eight times ``prints`` fingerprints apart.
+
+    Unrelated fingerprints then seldom share a drawer, however large the table is.
+    """
+    blocks = most_bits + 2
+    while 64 * (blocks - most_bits) // blocks < (8 * prints).bit_length() - 1:
+        blocks += 1
+    return blocks
+
+
 def _drawers(most_bits: int, blocks: int) -> Column:
     """The keys a fingerprint is filed under: each choice of ``blocks - most_bits`` of its blocks."""
     cuts = [64 * i // blocks for i in range(blocks + 1)]
@@ -114,10 +125,11 @@ def fingerprint_groups(prints: DataFrame, most_bits: int = 4, blocks: int | None
     the smallest reachable from it over steps of at most ``most_bits`` differing bits.
 
     ``blocks`` sets how selective the drawers are, never which links are found: with n blocks a
-    fingerprint is filed n over ``most_bits`` times under about 64 (n - most_bits) / n bits.
+    fingerprint is filed n over ``most_bits`` times under about 64 (n - most_bits) / n bits. By default
+    it follows from the number of distinct fingerprints.
     """
     table = stored(_with_pivot_distances(prints.select("bits").distinct()), "pivot-distances")
-    filed = table.withColumn("drawer", _drawers(most_bits, blocks or most_bits + 2))
+    filed = table.withColumn("drawer", _drawers(most_bits, blocks or blocks_for(table.count(), most_bits)))
 
     # The head is the least fingerprint after flipping bits that differ between choices of blocks,
     # so that a group gets different heads in different drawers. A drawer of one has no pairs.
