@@ -34,6 +34,8 @@ LEAST_SHARED_BYTES = 1000
 LINES_PER_BLOCK = 3000
 CAPTURED_AT = "1970-01-01T00:00:00Z"
 LINK_FIELDS = "key string, page_id long, file string, offset long, length long"
+LINK_NAMES = ["key", "page_id", "file", "offset", "length"]
+LINK_TYPES = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
 
 
 def sort_key(url: str | None) -> str:
@@ -114,7 +116,7 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = CAPTURED_AT
                 out.write(member)
                 rows.append({"key": sort_key(url), "page_id": page_id, "file": name, "offset": offset, "length": len(member)})
                 offset += len(member)
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("key", pa.string()), ("page_id", pa.int64()), ("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]))
+            yield pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(LINK_NAMES, LINK_TYPES))))
         if out is not None:
             out.close()
 
@@ -123,37 +125,42 @@ def write_archives(pages: DataFrame, folder: str, captured_at: str = CAPTURED_AT
 
 
 def read_archives(captures: DataFrame, folder: str) -> DataFrame:
-    """Read every record back: its headers, and length and digest of the payload found in it."""
+    """Fetch the record of every capture: its headers, and length and digest of the payload found in it.
+
+    ``captures`` has ``file``, ``offset`` and ``length``. Tasks get neighbouring records in order, so each
+    archive is read from front to back.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
+        name, archive = None, None
         for batch in batches:
-            for name in batch.column("file").to_pylist():
-                rows = []
-                with system.open_input_stream(f"{root}/{name}", compression=None) as raw, gzip.GzipFile(fileobj=raw) as members:
-                    while line := members.readline():
-                        head = [line]
-                        while head[-1] != b"\r\n":
-                            head.append(members.readline())
-                        size = int(next(h for h in head if h.lower().startswith(b"content-length:")).partition(b":")[2])
-                        headers, payload = parse_record(b"".join(head) + members.read(size))
-                        members.read(4)
-                        response = headers["warc-type"] == "response"
-                        rows.append(
-                            {
-                                "page_id": _page_of(headers["warc-record-id"]),
-                                "payload_bytes": len(payload) if response else int(headers["x-payload-length"]),
-                                "payload_digest": hashlib.sha1(payload).hexdigest() if response else headers["warc-payload-digest"].removeprefix("sha1:"),
-                                "record_type": headers["warc-type"],
-                                "refers_to": _page_of(headers.get("warc-refers-to")),
-                            }
-                        )
-                yield pa.RecordBatch.from_pylist(rows, schema)
+            rows = []
+            for file, offset, length in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "length"))):
+                if file != name:
+                    if archive is not None:
+                        archive.close()
+                    name, archive = file, system.open_input_file(f"{root}/{file}")
+                headers, payload = parse_record(gzip.decompress(archive.read_at(length, offset)))
+                response = headers["warc-type"] == "response"
+                rows.append(
+                    {
+                        "page_id": _page_of(headers["warc-record-id"]),
+                        "payload_bytes": len(payload) if response else int(headers["x-payload-length"]),
+                        "payload_digest": hashlib.sha1(payload).hexdigest() if response else headers["warc-payload-digest"].removeprefix("sha1:"),
+                        "record_type": headers["warc-type"],
+                        "refers_to": _page_of(headers.get("warc-refers-to")),
+                    }
+                )
+            yield pa.RecordBatch.from_pylist(rows, schema)
+        if archive is not None:
+            archive.close()
 
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
-    files = stored(captures.select("file").distinct(), "archives")
-    tasks = files.repartition(max(1, files.count()), "file")
-    return tasks.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    places = stored(captures.select("file", "offset", "length"), "record-places")
+    files = places.select("file").distinct().count()
+    in_order = places.repartitionByRange(max(1, files), "file", "offset").sortWithinPartitions("file", "offset")
+    return in_order.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def write_index(captures: DataFrame, folder: str, lines_per_block: int = LINES_PER_BLOCK) -> None:
@@ -191,6 +198,24 @@ def write_index(captures: DataFrame, folder: str, lines_per_block: int = LINES_P
     in_order.mapInArrow(write, "first_key string, name string").write.parquet(f"{folder}/files")
 
 
+def indexed_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the index, read block by block from the places that its directories name."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for name in batch.column("name").to_pylist():
+                with system.open_input_file(f"{root}/{name}.directory") as places:
+                    directory = json.loads(places.read())
+                with system.open_input_file(f"{root}/{name}.blocks") as blocks:
+                    for _, offset, length in directory:
+                        lines = [json.loads(line) for line in gzip.decompress(blocks.read_at(length, offset)).splitlines()]
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*lines), LINK_TYPES)], names=LINK_NAMES)
+
+    files = spark.read.parquet(f"{folder}/files").select("name")
+    return files.repartition(max(1, files.count())).mapInArrow(read, LINK_FIELDS)
+
+
 class CaptureIndex:
     """Looks up captures by URL, reading a directory, a run of blocks and the records asked for."""
 
@@ -230,9 +255,9 @@ class CaptureIndex:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive and index all pages, then read every record back."""
+    """Archive and index all pages, then fetch every record from the place that the index gives."""
     folder = new_run_folder(spark, "warc")
     folder = folder if "://" in folder else f"file://{folder}"
     captures = write_archives(read_table(spark, tables_dir, "pages"), f"{folder}/archives")
     write_index(captures, f"{folder}/index")
-    return read_archives(captures, f"{folder}/archives")
+    return read_archives(indexed_captures(spark, f"{folder}/index"), f"{folder}/archives")
