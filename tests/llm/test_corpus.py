@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import xxhash
 
 from tidemark.llm import decontaminate, graph, labelled, licenses, mixing, quality_model, quality_rules, simhash, substring, tokens, toxicity, warc
@@ -92,12 +93,17 @@ def test_simhash_groups(docs):
     assert kept == set(group)
 
 
-def test_links_between_dense_groups(spark):
+def test_drawers_grow_more_selective_with_the_table():
+    assert [simhash.blocks_for(n, 4) for n in (0, 100_000, 10**7, 10**9)] == [6, 6, 7, 8]
+
+
+@pytest.mark.parametrize("blocks", [None, 8])
+def test_links_between_dense_groups(spark, blocks):
     rng = random.Random(5)
     prints = [rng.getrandbits(63) for _ in range(4)]
     for _ in range(400):
         prints.append(rng.choice(prints) ^ sum(1 << b for b in rng.sample(range(63), rng.randint(1, 5))))
-    found = {r.bits: r.root for r in simhash.fingerprint_groups(spark.createDataFrame([(p,) for p in prints], "bits long")).collect()}
+    found = {r.bits: r.root for r in simhash.fingerprint_groups(spark.createDataFrame([(p,) for p in prints], "bits long"), blocks=blocks).collect()}
     group = {p: p for p in prints}
     for i, a in enumerate(prints):
         for b in prints[:i]:
@@ -184,10 +190,35 @@ def test_clean_documents_outside_the_trusted_set_are_kept(spark, data_root):
     assert sum(poor) <= 0.1 * len(poor)
 
 
+def license_pairs(text):
+    words = [w for w in regex.split(licenses.NOT_WORDS, text.lower()) if w]
+    return list(zip(words, words[1:]))
+
+
 def test_licences(spark):
-    texts = ["intro words\nReleased under  the MIT license\nrest", "Licensed under the Apache License, Version 2.0.", "nothing here", None, ""]
-    found = licenses.find_licenses(spark.createDataFrame(rows(texts), DOCS), spark.createDataFrame(licenses.TEMPLATES, "license string, text string"))
-    assert {(r.doc_id, r.license) for r in found.collect()} == {(0, "MIT"), (1, "Apache-2.0")}
+    """Texts made up around licence texts, against every window of every template of that licence."""
+    full = {name: text for name, text in reversed(licenses.TEMPLATES)}
+    prose = "the results of the survey are shown in the table and in the notes to it " * 20
+    planted = {
+        f"{prose}{full['MIT']} {prose}": {"MIT"},
+        f"{prose}\n{full['BSD-3-Clause']}\n{full['GPL-3.0']}": {"BSD-3-Clause", "GPL-3.0"},
+        full["BSD-2-Clause"].replace("code", "text"): {"BSD-2-Clause"},
+        "Copyright 2021 Foo Bar and contributors. Released under  the MIT license. More follows": {"MIT"},
+        "Licensed under CC BY-SA 4.0.": {"CC-BY-SA-4.0"},
+        "This work is licensed under the GNU General Public License, version 2.\n" * 50: {"GPL-2.0"},
+        prose: set(), "": set(), "license": set(),
+    }
+    docs = spark.createDataFrame([*rows([*planted, None]), *rows(list(planted)[:1])], DOCS)
+    found = {(r.doc_id, r.license): r.dice for r in licenses.find_licenses(docs).collect()}
+    assert set(found) == {(i, name) for i, names in enumerate(planted.values()) for name in names}
+    for (i, name), dice in found.items():
+        pairs, best = license_pairs(list(planted)[i]), 0
+        for template in (license_pairs(text) for known, text in licenses.TEMPLATES if known == name):
+            for start in range(len(pairs)):
+                window = set(pairs[start : start + len(template)])
+                best = max(best, 2 * len(window & set(template)) / (len(window) + len(set(template))))
+        assert dice == pytest.approx(best)
+    assert licenses.find_licenses(docs, []).count() == 0 and licenses.find_licenses(docs.limit(0)).count() == 0
 
 
 def test_archives_and_index(spark, tmp_path):
@@ -202,6 +233,7 @@ def test_archives_and_index(spark, tmp_path):
         assert (got[page_id].payload_bytes, got[page_id].payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
     assert {i: r.refers_to for i, r in got.items()} == {1: 5, 3: 5, 4: None, 5: None, 6: None, 7: None}
     warc.write_index(captures, index, lines_per_block=2)
+    assert sorted(warc.indexed_captures(spark, index).collect()) == sorted(captures.collect())
     lookup = warc.CaptureIndex(spark, index, archives)
     assert [c[0] for c in lookup.captures("http://a.example.com/x?q=1")] == [1, 4]
     assert lookup.read("https://b.example.com/")[0][1] == big.encode()
