@@ -115,6 +115,28 @@ def test_rebuild_in_chunks_resumes_with_same_result(spark, sf001, tmp_path):
     assert whole.exceptAll(direct).count() == 0 and direct.exceptAll(whole).count() == 0
 
 
+def test_stopped_rebuild_resumes_after_the_last_stored_day(spark, sf0001, tmp_path, monkeypatch):
+    first, last, stop = D(2023, 1, 1), D(2023, 1, 6), D(2023, 1, 4)
+    merge = jobs.merge_into_store
+
+    def merge_until_stop(store, day, run_ts):
+        if day == stop:
+            raise RuntimeError("stopped")
+        return merge(store, day, run_ts)
+
+    root = str(tmp_path / "stopped")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(jobs, "merge_into_store", merge_until_stop)
+        jobs.history_rebuild(spark, sf0001, first, last, store_root=root)
+    store = HistoryStore(spark, root)
+    assert store.last_merged_snapshot() == D(2023, 1, 3)
+    resumed = jobs.history_rebuild(spark, sf0001, first, last, store_root=root)
+    assert [copy.up_to for copy in store.copies.all()] == _days(first, last)
+    whole = jobs.history_rebuild(spark, sf0001, first, last, store_root=str(tmp_path / "whole"))
+    assert whole.count() > 0
+    assert whole.exceptAll(resumed).count() == 0 and resumed.exceptAll(whole).count() == 0
+
+
 def test_daily_run_is_idempotent_and_rejects_old_dates(spark, sf001, tmp_path):
     root = str(tmp_path / "store")
     run_ts = dt.datetime(2024, 1, 1, 6)

@@ -49,7 +49,7 @@ def parser() -> argparse.ArgumentParser:
     c = command("rebuild", "replay every day of a range into the type 2 history")
     c.add_argument("--first", type=_date, default=jobs.DEFAULT_REBUILD[0])
     c.add_argument("--last", type=_date, default=jobs.DEFAULT_REBUILD[1])
-    c.add_argument("--chunk", type=int, default=jobs.DEFAULT_CHUNK_DAYS, help="days stored per step")
+    c.add_argument("--chunk", type=int, default=jobs.DEFAULT_CHUNK_DAYS, help="dates per backfill")
     c = command("compact", "rewrite the history into fewer, larger files")
     c.add_argument("--rows-per-file", type=int, default=maintenance.DEFAULT_ROWS_PER_FILE)
     command("zorder", "lay the history out by Z-order of reference date and subsidiary")

@@ -37,9 +37,8 @@ DEFAULT_MERGE_TS = dt.datetime(2024, 7, 1, 6, 0)
 DEFAULT_REBUILD = (dt.date(2023, 1, 1), dt.date(2023, 3, 31))
 DEFAULT_RUN_DATES = (dt.date(2024, 1, 31), dt.date(2024, 1, 15), dt.date(2024, 2, 29))
 DEFAULT_FAULTY = dt.date(2023, 6, 30)
-# Snapshot dates computed (and, in a rebuild, folded and stored) per step. A step's backfill costs
-# about the same whatever the number of dates it covers, since its work follows the logs' versions;
-# long steps therefore do less work overall, short steps store more often and resume sooner.
+# Snapshot dates computed per backfill. A backfill costs about the same whatever the number of dates it
+# covers, since its work follows the logs' versions, so fewer and longer ones do less work overall.
 DEFAULT_CHUNK_DAYS = 92
 
 
@@ -129,9 +128,13 @@ def already_merged(store: HistoryStore, snapshot_date: dt.date) -> bool:
 
 def merge_into_store(store: HistoryStore, snapshot_date: dt.date, run_ts: dt.datetime) -> int:
     """Merge the stored snapshot of ``snapshot_date`` into the history, write the result anew and
-    switch to it; the number of rows that the history then has."""
+    switch to it; the number of rows that the history then has.
+
+    Rows are rebalanced by partition before the write: small partitions get one file each, large ones are
+    split over tasks.
+    """
     merged = merge_snapshot(store.read_history(), stored_snapshot(store, snapshot_date), snapshot_date, run_ts)
-    return store.replace_history(merged, last_snapshot=snapshot_date).rows
+    return store.replace_history(merged.hint("rebalance", "snapshot_date"), last_snapshot=snapshot_date).rows
 
 
 def scd2_merge(
@@ -287,10 +290,10 @@ def history_rebuild(
 ) -> DataFrame:
     """Replay the daily job for every day of ``[first, last]``, building the history from the logs.
 
-    Days are processed in chunks of ``chunk_days``: a chunk's daily snapshots are computed in one
-    backfill job and folded into the history in order, and the history is stored (and the table
-    switched) after every chunk. ``chunk_days=1`` stores it after every day. A rerun with the same
-    store resumes after the last day stored, with the same result.
+    The snapshots of ``chunk_days`` days at a time are computed in one backfill and stored. They are then
+    merged day by day, and the history is stored (and the table switched) after every day. A rerun with
+    the same store resumes after the last day merged, with the same result, and computes no stored
+    snapshot again.
     """
     tables = tables_at(spark, tables_dir)
     store = open_store(spark, "rebuild", store_root)
@@ -298,9 +301,10 @@ def history_rebuild(
     start = first if done is None else max(first, done + dt.timedelta(days=1))
     days = [start + dt.timedelta(days=i) for i in range((last - start).days + 1)]
     for chunk in _chunks(days, max(1, chunk_days)):
-        snaps = backfill_snapshots(tables.purchase(), tables.product_item(), tables.extra_info(), chunk)
-        prior = store.read_history() if store.current_location() is not None else None
-        store.replace_history(fold_snapshots(snaps, chunk, prior), last_snapshot=chunk[-1])
+        stored = set(store.recorded_snapshot_dates())
+        store_backfill(store, tables, [d for d in chunk if d not in stored], len(chunk))
+        for day in chunk:
+            merge_into_store(store, day, run_timestamp(day))
     return store.read_history()
 
 
