@@ -146,6 +146,19 @@ def test_letters_that_normalise_to_letter_and_mark():
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
 
 
+def test_a_word_of_several_runs_of_texts_is_encoded_once(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path, asked = tokens.tokenizer_path(), []
+    encoder, tokenizer = tokens.WordEncoder(path), Tokenizer.from_file(path)
+    encode = encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: asked.extend(words.to_pylist()) or encode(words))
+    runs = [["one Été, one", None], [None, ""], ["Été, three"]]
+    found = tokens.encode_texts(encoder, [tokens.split_texts(pa.array(texts, pa.string())) for texts in runs], 2)
+    assert [run.to_pylist() for run in found] == [[tokenizer.encode(text or "").ids + [2] for text in texts] for texts in runs]
+    assert sorted(filter(None, asked)) == ["one", "three", "Été,"]
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(2)
     sources = {i: rng.choice(["a", "a", "a", "b", "c", "é", None]) for i in range(600)}
