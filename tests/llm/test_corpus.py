@@ -16,8 +16,10 @@ import pyarrow as pa
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
 from tidemark.llm import decontaminate, graph, labelled, licenses, mixing, quality_model, quality_rules, simhash, substring, tokens, toxicity, warc
+from tidemark.llm.words import read_table
 
 DOCS = "doc_id long, text string, source string, size_note string, score double"
 
@@ -159,6 +161,18 @@ def test_a_word_of_several_runs_of_texts_is_encoded_once(monkeypatch):
     assert sorted(filter(None, asked)) == ["one", "three", "Été,"]
 
 
+def test_long_texts_reach_python_in_small_batches(spark, tmp_path):
+    long = spark.range(6).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 400_000).alias("text"))
+    long.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def rows_of(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    found = [row.n for row in read_table(spark, str(tmp_path), "documents").mapInArrow(rows_of, "n long").collect()]
+    assert sum(found) == 6 and max(found) <= 3
+
+
 def test_mix_reaches_its_targets(spark):
     rng = random.Random(2)
     sources = {i: rng.choice(["a", "a", "a", "b", "c", "é", None]) for i in range(600)}

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import new_run_folder
+from tidemark.session import configure, new_run_folder
 from tidemark.sources.tables import dataset_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -46,7 +46,7 @@ def runs_of_texts(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(dataset_path(spark, tables_dir, name))
+    return configure(spark).read.parquet(dataset_path(spark, tables_dir, name))
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
