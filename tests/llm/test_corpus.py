@@ -161,6 +161,34 @@ def test_a_word_of_several_runs_of_texts_is_encoded_once(monkeypatch):
     assert sorted(filter(None, asked)) == ["one", "three", "Été,"]
 
 
+def test_many_pieces_are_encoded_some_at_a_time(monkeypatch):
+    encoder, asked = tokens.WordEncoder(tokens.tokenizer_path()), []
+    words = pa.array([f"{i}-{i}" for i in range(25)])
+    at_once = encoder.encode_words(words)
+
+    class Watched:
+        def encode_batch_fast(self, pieces, **settings):
+            asked.append(len(pieces))
+            return whole.encode_batch_fast(pieces, **settings)
+
+    whole, encoder.pieces = encoder.pieces, Watched()
+    monkeypatch.setattr(tokens, "PIECES_AT_ONCE", 10)
+    assert encoder.encode_words(words).equals(at_once)
+    assert max(asked) == 10 and sum(asked) >= 25
+
+
+def test_the_tokenizer_of_a_task_starts_no_threads(spark, tmp_path):
+    def threads(batches):
+        for batch in batches:
+            encoder = tokens.word_encoder(path)
+            before = len(os.listdir("/proc/self/task"))
+            encoder.encode_words(pa.array([f"{i}-{i}" for i in range(1000)]))
+            yield pa.RecordBatch.from_arrays([pa.array([len(os.listdir("/proc/self/task")) - before])], names=["started"])
+
+    path = tokens.tokenizer_path()
+    assert [row.started for row in spark.range(1).repartition(1).mapInArrow(threads, "started long").collect()] == [0]
+
+
 def test_long_texts_reach_python_in_small_batches(spark, tmp_path):
     long = spark.range(6).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 400_000).alias("text"))
     long.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))

@@ -91,8 +91,12 @@ class WordEncoder:
 
     @staticmethod
     def _each(tokenizer, pieces: pa.StringArray) -> pa.BinaryArray:
-        found = tokenizer.encode_batch_fast(_strings(pieces), add_special_tokens=False)
-        return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in (f.ids for f in found)], pa.binary())
+        codes = []
+        # What the tokenizer returns takes many times the memory of the ids, so only some pieces' is held at once.
+        for at in range(0, max(1, len(pieces)), PIECES_AT_ONCE):
+            found = tokenizer.encode_batch_fast(_strings(pieces[at : at + PIECES_AT_ONCE]), add_special_tokens=False)
+            codes.append(pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in (f.ids for f in found)], pa.binary()))
+        return pa.concat_arrays(codes)
 
     def _codes(self, pieces: pa.StringArray) -> pa.BinaryArray:
         pieces = pieces.dictionary_encode()
@@ -116,6 +120,11 @@ class WordEncoder:
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a worker process, which works on its task's core alone.
+
+    The tokenizer would otherwise start a thread for each core of the machine, and each keeps memory.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(path)
 
 
